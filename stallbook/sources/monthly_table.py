@@ -1,0 +1,94 @@
+"""A Parquet table, partitioned by month, in which single months can be replaced safely."""
+
+import datetime
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stallbook.sources import files
+from stallbook.sources.marketplace import table_path
+
+Month = datetime.date | None
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """The table ``name`` in ``folder``, partitioned by the date column ``month``.
+
+    Overwriting several partitions is not atomic, and the new rows are usually computed from the
+    old ones. So they are first written next to the table, with a note of the months that they
+    replace. If the overwrite is stopped, the next ``read`` finds the note and finishes it. One
+    job at a time may change the table.
+    """
+
+    spark: SparkSession
+    folder: str
+    name: str
+    month: str
+
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return files.read_note(self.spark, self._journal("schema.json")) is not None
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the starting content."""
+        self._write(rows, "static")
+        files.write_note(self.spark, self._journal("schema.json"), rows.schema.jsonValue())
+
+    def read(self, months: Collection[Month] | None = None) -> DataFrame:
+        """The current rows, or those of some months only; None among them is the null month."""
+        self._finish_replacement()
+        schema = self._schema()
+        rows = self.spark.read.schema(schema).parquet(self._path).select(*schema.names)
+        if months is None:
+            return rows
+        month = F.col(self.month)
+        dated = month.isin([one for one in months if one is not None])
+        return rows.where(dated | month.isNull() if None in months else dated)
+
+    def replace_months(self, months: Collection[Month], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``months``. Files of other months are not touched."""
+        if not months:
+            return
+        self._finish_replacement()
+        staged = files.store(rows, self._journal("rows"))
+        emptied = set(months) - distinct_months(staged, self.month)
+        note = {"emptied": [str(month or _NULL_PARTITION) for month in emptied]}
+        files.write_note(self.spark, self._journal("pending.json"), note)
+        self._finish_replacement()
+
+    def _finish_replacement(self) -> None:
+        pending = files.read_note(self.spark, self._journal("pending.json"))
+        if pending is None:
+            return
+        staged = self.spark.read.schema(self._schema()).parquet(self._journal("rows"))
+        self._write(staged, "dynamic")
+        # A dynamic overwrite passes over the months that have no rows left.
+        for month in pending["emptied"]:
+            nothing = staged.drop(self.month).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self._path}/{self.month}={month}")
+        files.write_note(self.spark, self._journal("pending.json"), None)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(files.read_note(self.spark, self._journal("schema.json")))
+
+    def _journal(self, entry: str) -> str:
+        return f"{self.folder}/_journal/{self.name}/{entry}"
+
+    @property
+    def _path(self) -> str:
+        return table_path(self.folder, self.name)
+
+
+def distinct_months(table: DataFrame, month: str) -> set[Month]:
+    """The months that occur in a column. The calendar bounds how many there can be."""
+    return {row[0] for row in table.select(month).distinct().collect()}
