@@ -8,14 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.columns import column
 from stallbook.functions.numbers import or_zero
-from stallbook.session import is_local
+from stallbook.session import is_local, scratch_folder
+from stallbook.sources.files import qualified
 
 SETTING_PREFIX = "spark.stallbook.jdbc."
 
-# Derby ships with Spark and needs no server, but only its own process can see it.
-EMBEDDED_URL = "jdbc:derby:memory:stallbook;create=true"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -34,20 +33,18 @@ class Database:
     def from_session(cls, spark: SparkSession) -> Database:
         """The database named by ``spark.stallbook.jdbc.url``, ``.user`` and ``.password``.
 
-        A local session without these settings gets an embedded database for trying things out.
+        A local session without these settings gets a new embedded database for a trial.
         """
         settings = {
             name: value
             for name in ("url", "user", "password")
             if (value := spark.conf.get(SETTING_PREFIX + name, None))
         }
-        if "url" not in settings and not is_local(spark):
-            raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
-        return cls(settings.pop("url", EMBEDDED_URL), settings)
+        return cls(settings.pop("url", None) or _trial_url(spark), settings)
 
     def check_connection(self, spark: SparkSession) -> None:
         """Run a trivial query from an executor, raising the database's error if that fails."""
-        one_row = " FROM SYSIBM.SYSDUMMY1" if self.url.startswith("jdbc:derby:") else ""
+        one_row = " FROM SYSIBM.SYSDUMMY1" if self._is_derby else ""
         self._query(spark, f"SELECT 1 AS reachable{one_row}").first()
 
     def replace(self, name: str, table: DataFrame) -> None:
@@ -55,6 +52,8 @@ class Database:
 
         Each task inserts its rows in one transaction, so a task that dies leaves none behind.
         """
+        if self._is_derby:
+            table = _non_finite_as_text(table)
         writer = table.write.options(batchsize=10_000, numPartitions=self.connections)
         writer.jdbc(self.url, self._qualified(name), "overwrite", dict(self.options))
 
@@ -92,3 +91,27 @@ class Database:
 
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{name}"
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+
+def _trial_url(spark: SparkSession) -> str:
+    """Derby ships with Spark and needs no server, but only its own process can see it."""
+    folder = qualified(spark, scratch_folder(spark))
+    if not (is_local(spark) and folder.startswith("file:")):
+        raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
+    return f"jdbc:derby:{folder.removeprefix('file:')};create=true"
+
+
+def _non_finite_as_text(table: DataFrame) -> DataFrame:
+    """Derby has no NaN or infinity, so a column that holds one goes there as text."""
+    doubles = {name: column(name) for name, kind in table.dtypes if kind == "double"}
+    return table.withColumns(
+        {
+            name: value.cast("string")
+            for name, value in doubles.items()
+            if not table.where(F.isnan(value - value)).isEmpty()
+        }
+    )

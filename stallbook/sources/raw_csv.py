@@ -192,7 +192,8 @@ def _check(
     values = {name: csv_text.parse_strictly(column(name), kind) for name, kind in kinds.items()}
     misfits = (
         F.when(
-            column(name).isNotNull() & values[name].isNull(), f"{name} is no {kind.simpleString()}"
+            column(name).isNotNull() & values[name].isNull(),
+            f"{name} is not a valid {kind.simpleString()}",
         )
         for name, kind in kinds.items()
         if kind != TEXT
