@@ -60,7 +60,7 @@ def _part(chart: str, label: Column, amount: str, weight: str | None = None) ->
 
 
 def _category_parts(market: Marketplace) -> DataFrame:
-    figures = {"units": F.lit(1), "score_sum": F.col("score_sum"), "scores": F.col("scored_reviews")}
+    figures = {"units": F.lit(1), "score_sum": "score_sum", "scores": "scored_reviews"}
     categories = (
         lookup(market["order_items"], review_totals(market), "order_id")
         .groupBy("product_id")

@@ -113,8 +113,9 @@ def leaders_and_laggards(
         .groupBy(F.col(CATEGORY).alias("name"), F.lit(None).cast("string").alias("state"))
         .agg(total_or_zero("revenue").alias("amount"))
     )
+    paid = sliced_orders(market, slicers, "customer_city", "customer_state", "payment_total")
     cities = (
-        measures.by_city(sliced_orders(market, slicers, "customer_city", "customer_state", "payment_total"))
+        measures.by_city(paid)
         .agg(measures.sales().alias("amount"))
         .withColumnRenamed("city", "name")
     )

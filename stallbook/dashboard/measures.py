@@ -26,7 +26,7 @@ def by_city(facts: DataFrame, *more: str) -> GroupedData:
 def per_month_and_overall(
     facts: DataFrame, figures: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Figures per ``period``: each month as ``yyyy-MM``, and ``all``, which has undated rows too."""
+    """Figures per ``period``: each month as ``yyyy-MM``, and ``all`` with undated rows too."""
     month = "purchase_month"
     period = F.when(F.grouping(month) == 1, "all").otherwise(year_month(month))
     grouped = facts.groupingSets([[month, *by], list(by)], month, *by)

@@ -40,7 +40,8 @@ def sales_analysis_page(
         F.sum("orders").alias("orders"),
         *(F.count_if(_first_visit(grain)).alias(f"first_in_{grain}") for grain in times.GRAINS),
     )
-    calendar = calendar_days(market).toDF("day").where(slicers.selects_month(times.month_start("day")))
+    is_selected = slicers.selects_month(times.month_start("day"))
+    calendar = calendar_days(market).toDF("day").where(is_selected)
     periods = (
         {
             "grain": grain,
@@ -138,5 +139,5 @@ def order_table_view(
 
 def _first_visit(grain: str) -> Column:
     """The row is a known person's first purchase day in its period."""
-    before = F.col("day_before")
-    return F.col(PERSON).isNotNull() & (before.isNull() | (before < times.period_start("day", grain)))
+    before, start = F.col("day_before"), times.period_start("day", grain)
+    return F.col(PERSON).isNotNull() & (before.isNull() | (before < start))

@@ -9,7 +9,7 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.model.dimensions import CATEGORY, product_categories
+from stallbook.model.dimensions import ENGLISH_CATEGORY, translate
 from stallbook.model.orders import order_facts
 from stallbook.operators.joins import lookup
 from stallbook.sources.marketplace import Marketplace
@@ -76,6 +76,7 @@ def sliced_orders(market: Marketplace, slicers: Slicers, *columns: str) -> DataF
 
 def orders_with(market: Marketplace, categories: Sequence[str]) -> DataFrame:
     """The distinct ids of orders that have an item in one of the categories."""
-    products = product_categories(market).where(F.col(CATEGORY).isin(*categories))
-    items = lookup(market["order_items"], products, "product_id", "left_semi")
+    products = translate(market, market["products"])
+    chosen = products.where(F.col(ENGLISH_CATEGORY).isin(*categories)).select("product_id")
+    items = lookup(market["order_items"], chosen.distinct(), "product_id", "left_semi")
     return items.select("order_id").distinct()

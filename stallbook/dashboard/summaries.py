@@ -1,47 +1,66 @@
 """Precomputed summaries that let a dashboard answer a change of slicers without the orders."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.dashboard import measures
+from stallbook.functions.numbers import total
 from stallbook.functions.orders import PERSON
 from stallbook.functions.sketches import distinct_sketch
 from stallbook.functions.times import period_start, year_month
 from stallbook.model.dimensions import CATEGORY, product_categories
 from stallbook.model.orders import order_facts
 from stallbook.operators.joins import lookup
-from stallbook.operators.reshape import stack
+from stallbook.operators.ranking import position, smallest_first
+from stallbook.operators.reshape import RowSpec, stack
 from stallbook.sources.marketplace import Marketplace, Source
 from stallbook.sources.warehouse import Output, Warehouse
 
+ADDITIVE = (measures.sales, measures.orders, measures.delivered_orders)
+
+# Which of the month and state slicers are set. The first needs the only shuffle of the four.
+SLICER_CHOICES = {
+    "neither": (),
+    "month_only": ("month",),
+    "both": ("month", "state"),
+    "state_only": ("state",),
+}
+
 
 def slicer_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The core measures for every single choice of month, state and category.
 
     Null means that the slicer is unset. An order counts whole in each of its categories, so
     categories do not add up to the unset row.
+
+    Persons cannot be added up over months or states either. Marking one of a person's rows for
+    each way of unsetting those two makes them additive, so that only the finished cells, and
+    not the orders, are copied four times.
     """
-    market = Marketplace.open(spark, source)
-    # An order's set is no larger than the list of translated categories.
-    categories = (
-        lookup(market["order_items"], product_categories(market), "product_id", "inner")
-        .where(F.col(CATEGORY).isNotNull())
-        .groupBy("order_id")
-        .agg(F.collect_set(CATEGORY).alias("categories"))
+    names = [measure.__name__ for measure in ADDITIVE]
+    per_person = (
+        _orders_by_category(Marketplace.open(spark, source))
+        .groupBy(PERSON, CATEGORY, "month", "state")
+        .agg(*measures.named(*ADDITIVE))
     )
-    columns = ("order_id", PERSON, "customer_state", "order_status", "purchase_month", "payment_total")
-    cells = (
-        order_facts(market, columns)
-        .join(categories, "order_id", "left")
-        .withColumn("year_month", _each_and_unset(F.array("purchase_month")))
-        .withColumn("state", _each_and_unset(F.array("customer_state")))
-        .withColumn(CATEGORY, _each_and_unset(F.coalesce("categories", F.array())))
+    for choice, chosen in SLICER_CHOICES.items():
+        first = position(smallest_first("month", "state"), by=[PERSON, CATEGORY, *chosen]) == 1
+        per_person = per_person.withColumn(choice, first & F.col(PERSON).isNotNull())
+    cells = per_person.groupBy(CATEGORY, "month", "state").agg(
+        *(F.sum(name).alias(name) for name in names),
+        *(F.count_if(choice).alias(choice) for choice in SLICER_CHOICES),
     )
-    core = (measures.sales, measures.orders, measures.delivered_orders, measures.customers)
     return (
-        cells.groupBy("year_month", "state", CATEGORY)
-        .agg(*measures.named(*core))
-        .withColumn("year_month", year_month("year_month"))
+        stack(cells, map(_cube_row, SLICER_CHOICES), keep=[CATEGORY, *names])
+        .where("matches")
+        .groupBy(year_month("month").alias("year_month"), "state", CATEGORY)
+        .agg(
+            total("sales").alias("sales"),
+            *(F.sum(name).alias(name) for name in ("orders", "delivered_orders", "customers")),
+        )
     )
 
 
@@ -82,6 +101,34 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _orders_by_category(market: Marketplace) -> DataFrame:
+    """Every order once for each of its categories, and once with a null category."""
+    # An order's set is no larger than the list of translated categories.
+    categories = (
+        lookup(market["order_items"], product_categories(market), "product_id", "inner")
+        .where(F.col(CATEGORY).isNotNull())
+        .groupBy("order_id")
+        .agg(F.collect_set(CATEGORY).alias("categories"))
+    )
+    slicers = {"purchase_month": "month", "customer_state": "state"}
+    return (
+        order_facts(market, ("order_id", PERSON, "order_status", "payment_total", *slicers))
+        .withColumnsRenamed(slicers)
+        .join(categories, "order_id", "left")
+        .withColumn(CATEGORY, _each_and_unset(F.coalesce("categories", F.array())))
+    )
+
+
+def _cube_row(choice: str) -> RowSpec:
+    """A cell under one choice of slicers. It matches only if it has a value for each set one."""
+    chosen = SLICER_CHOICES[choice]
+    return {
+        **{name: F.col(name) if name in chosen else None for name in ("month", "state")},
+        "customers": F.col(choice),
+        "matches": reduce(operator.and_, map(F.isnotnull, chosen), F.lit(True)),
+    }
+
+
 def _each_and_unset(values: Column) -> Column:
     """Generate a row for each non-null value, and exactly one with null."""
     return F.explode(F.array_union(values, F.array(F.lit(None))))

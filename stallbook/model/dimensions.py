@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stallbook.functions import times
 from stallbook.functions.orders import PURCHASED_AT
-from stallbook.operators.joins import collapse_copies
 from stallbook.sources.marketplace import Marketplace, Source
 
 SOURCE_CATEGORY = "product_category_name"
@@ -17,8 +16,8 @@ def dim_products(spark: SparkSession, source: Source) -> DataFrame:
     """Every product row with its English category name, null where there is no translation."""
     market = Marketplace.open(spark, source)
     leading = ["product_id", SOURCE_CATEGORY, ENGLISH_CATEGORY]
-    translated = _translate(market, market["products"])
-    return translated.select(*leading, *(name for name in translated.columns if name not in leading))
+    translated = translate(market, market["products"])
+    return translated.select(*leading, *translated.drop(*leading).columns)
 
 
 def dim_date(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,13 +46,19 @@ def calendar_days(market: Marketplace) -> DataFrame:
 
 
 def product_categories(market: Marketplace) -> DataFrame:
-    """One row per product: its source category, ``product_category`` and ``product_copies``."""
-    products = collapse_copies(
-        market["products"], "product_id", SOURCE_CATEGORY, count_as="product_copies"
+    """Each product with its source category, ``product_category`` and ``product_copies``.
+
+    Should a raw delivery list one id under two categories, it gets a row for each.
+    """
+    products = (
+        market["products"]
+        .groupBy("product_id", SOURCE_CATEGORY)
+        .agg(F.count("*").alias("product_copies"))
     )
-    return _translate(market, products).withColumnRenamed(ENGLISH_CATEGORY, CATEGORY)
+    return translate(market, products).withColumnRenamed(ENGLISH_CATEGORY, CATEGORY)
 
 
-def _translate(market: Marketplace, products: DataFrame) -> DataFrame:
+def translate(market: Marketplace, products: DataFrame) -> DataFrame:
+    """Add the English name of each row's source category, null where there is none."""
     names = market["category_translation"].select(SOURCE_CATEGORY, ENGLISH_CATEGORY)
     return products.join(names, SOURCE_CATEGORY, "left")

@@ -52,6 +52,8 @@ def _small_star(downward: DataFrame) -> DataFrame:
 
 def _only_stars(downward: DataFrame) -> bool:
     """Whether every node that has an edge downward has no other edge."""
-    ends = stack(downward, ({"end": F.col(end), "upper": end == "node"} for end in ("node", "root")))
+    ends = stack(
+        downward, ({"end": F.col(end), "upper": end == "node"} for end in ("node", "root"))
+    )
     unfinished = F.bool_or("upper") & (F.count("*") > 1)
     return ends.groupBy("end").agg(unfinished.alias("unfinished")).where("unfinished").isEmpty()

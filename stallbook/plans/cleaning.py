@@ -88,7 +88,7 @@ def write_checks(warehouse: Warehouse, market: Marketplace) -> dict[str, DataFra
 
 
 def rejected_records(spark: SparkSession, source: RawSource) -> DataFrame:
-    """Every bad record of a delivery with its file, place and reason, to send back to its source."""
+    """Every bad record of a delivery with its file, place and reason."""
     return all_rejected(spark, read_delivery(spark, source))
 
 

@@ -27,10 +27,11 @@ def build_star_schema(spark: SparkSession, source: Source, output: Output = None
             "dim_date": dim_date(spark, market),
         }
     )
-    compared = {"order_items": market["order_items"], "fact_order_items": stored["fact_order_items"]}
+    fact = stored["fact_order_items"]
+    compared = {"order_items": market["order_items"], "fact_order_items": fact}
     sizes = {name: table.agg(F.count("*").alias("row_count")) for name, table in compared.items()}
     warehouse.report("star_schema").replace("row_counts", union_labelled("table_name", sizes))
-    return stored["fact_order_items"]
+    return fact
 
 
 def build_order_facts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

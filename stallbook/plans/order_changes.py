@@ -41,7 +41,8 @@ def upsert_order_updates(spark: SparkSession, source: Source, output: Output = N
             "merge_action": F.lit("kept"),
             "purchase_month": purchase_month(),
         }
-        table.create(market["market_orders"].select(*ORDER_COLUMNS).distinct().withColumns(unchanged))
+        orders = market["market_orders"].select(*ORDER_COLUMNS).distinct()
+        table.create(orders.withColumns(unchanged))
     merge_updates(table, market["order_updates"])
     return table.read().select(*ORDER_COLUMNS, "merge_action")
 

@@ -29,7 +29,10 @@ COMPARED = {
 def duplicate_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Surplus rows of each table by whole row and by key: three equal rows give 2."""
     market = Marketplace.open(spark, source)
-    counts = {name: surplus_report(market[name], *sets) for name, sets in COMPARED.items()}
+    counts = {
+        name: surplus_report(market.whole(name) if WHOLE_ROW in sets else market[name], *sets)
+        for name, sets in COMPARED.items()
+    }
     return union_labelled("table_name", counts)
 
 
@@ -79,7 +82,8 @@ def repeat_customers(spark: SparkSession, source: Source, k: int = 20) -> DataFr
 
 def multi_payment_orders(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     """The ``k`` orders with the most payment rows, and how many orders have several."""
-    orders = _orders_with_several(Marketplace.open(spark, source)["order_payments"], "payment_count")
+    payments = Marketplace.open(spark, source)["order_payments"]
+    orders = _orders_with_several(payments, "payment_count")
     return top_k(orders, k, largest_first("payment_count", "order_id")).withColumn(
         "orders_with_multiple_payments", orders.agg(F.count("*")).scalar()
     )

@@ -13,7 +13,7 @@ from stallbook.operators.duplicates import distinct_combinations
 from stallbook.operators.reshape import RowSpec, metric_report, summarise, union_all, union_labelled
 from stallbook.quality.duplicates import multi_payment_orders, multi_review_orders, repeat_customers
 from stallbook.quality.profiles import table_previews
-from stallbook.quality.relationships import LINKS, ORDERS_REVIEWS, link_report
+from stallbook.quality.relationships import LINKS, ORDERS_REVIEWS, Link, link_report
 from stallbook.schemas import SCHEMAS
 from stallbook.sources.marketplace import Marketplace, Source
 from stallbook.sources.warehouse import Output, Warehouse
@@ -102,7 +102,9 @@ def data_overview_report(spark: SparkSession, source: Source, output: Output = N
             {
                 "Total Reviews": F.count("*"),
                 "Unique Orders with Reviews": F.count_distinct("order_id"),
-                "Average Review Score": rounded_mean(F.sum("review_score"), F.count("review_score")),
+                "Average Review Score": rounded_mean(
+                    F.sum("review_score"), F.count("review_score")
+                ),
             },
         ),
     }
@@ -119,12 +121,9 @@ def data_quality_report(spark: SparkSession, source: Source, output: Output = No
     report = Warehouse.open(spark, output).report("quality")
     report.replace_all({query.__name__: query(spark, market) for query in lists})
 
-    unmatched = (
-        (link, _check(link.table, "unmatched", link.other, keys.orphan_keys(link.table, link.other)))
-        for link in MATCH_CHECKS
-    )
+    unmatched = link_report(market, ((link, _match_check(link)) for link in MATCH_CHECKS))
     within_tables = (summarise(market[table], _table_checks(table)) for table in NULL_CHECKS)
-    return union_all([*within_tables, link_report(market, unmatched)])
+    return union_all([*within_tables, unmatched])
 
 
 def _orders_overview(market: Marketplace) -> DataFrame:
@@ -154,5 +153,9 @@ def _table_checks(table: str) -> Iterator[RowSpec]:
         yield _check(table, "distinct_keys", key, distinct_combinations(key.split(",")))
 
 
+def _match_check(link: Link) -> RowSpec:
+    return _check(link.table, "unmatched", link.other, keys.orphan_keys(link.table, link.other))
+
+
 def _check(table: str, name: str, subject: str, result: Column) -> RowSpec:
     return {"table_name": table, "check_name": name, "subject": subject, "result": result}

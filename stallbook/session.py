@@ -19,8 +19,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Joined rows here are narrow, so a hot key hurts long before the default of 256 MB.
+    # Skew is judged by bytes, and the narrow rows of one hot key compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hash, without sorting, wherever every measured partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,8 +49,8 @@ def scratch_folder(spark: SparkSession) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="stallbook-")
-        spark.sparkContext.setCheckpointDir(shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/stallbook/run_{uuid.uuid4().hex[:16]}"
 
 

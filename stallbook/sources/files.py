@@ -4,6 +4,9 @@ import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from stallbook.operators.reshape import no_rows
 
 
 def store(table: DataFrame, path: str) -> DataFrame:
@@ -12,6 +15,14 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The given columns of a Parquet table, without rows if it has not been written yet."""
+    columns = StructType.fromDDL(schema)
+    if not exists(spark, path):
+        return no_rows(spark, columns)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches the path, which may hold wildcards."""
     file_system, location = _resolve(spark, pattern)

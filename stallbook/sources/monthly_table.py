@@ -75,8 +75,8 @@ class MonthlyTable:
         files.write_note(self.spark, self._journal("pending.json"), None)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
+        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month).mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
 
     def _schema(self) -> StructType:
         return StructType.fromJson(files.read_note(self.spark, self._journal("schema.json")))

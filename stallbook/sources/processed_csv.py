@@ -28,7 +28,9 @@ def write_processed(table: DataFrame, path: str) -> DataFrame:
 def read_processed(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """A dataset with its declared types. Further columns in its header stay text."""
     header = spark.read.options(**_OPTIONS).csv(path).columns
-    fields = [declared[name] if name in declared.names else StructField(name, TEXT) for name in header]
+    fields = [
+        declared[name] if name in declared.names else StructField(name, TEXT) for name in header
+    ]
     return _read(spark, path, StructType(fields))
 
 

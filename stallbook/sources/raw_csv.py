@@ -77,7 +77,7 @@ def read_delivery(
     A plain folder is read through its ``csv_records`` table if it has one, else as CSV files.
     """
     if not isinstance(source, CsvFiles):
-        if isinstance(source, Marketplace) or files.exists(spark, table_path(source, "csv_records")):
+        if _is_landed(spark, source):
             return read_records(Marketplace.open(spark, source)["csv_records"], tables)
         source = CsvFiles(str(source))
     present = [table for table in tables if files.exists(spark, source.path(table))]
@@ -86,7 +86,9 @@ def read_delivery(
     return {table: _read_files(spark, source, table) for table in present}
 
 
-def read_records(records: DataFrame, tables: Sequence[str] = CORE_TABLES) -> dict[str, CheckedTable]:
+def read_records(
+    records: DataFrame, tables: Sequence[str] = CORE_TABLES
+) -> dict[str, CheckedTable]:
     """Parse landed records. Each is a row of its own, so a file of any size is read in parallel."""
     records = records.where(F.col("table_name").isin(*tables))
     names = csv_text.split_fields(csv_text.without_byte_order_mark(F.col("record_text")))
@@ -109,6 +111,10 @@ def all_rejected(spark: SparkSession, delivery: Mapping[str, CheckedTable]) -> D
     return union_labelled("table_name", {name: one.rejected() for name, one in delivery.items()})
 
 
+def _is_landed(spark: SparkSession, source: Source) -> bool:
+    return isinstance(source, Marketplace) or files.exists(spark, table_path(source, "csv_records"))
+
+
 def _column_name(header_field: Column, place: Column) -> Column:
     return F.coalesce(csv_text.field_text(header_field), F.concat(F.lit("_c"), place.cast(TEXT)))
 
@@ -132,7 +138,9 @@ def _header_cells(headers: DataFrame) -> dict[str, list[Row]]:
     return by_table
 
 
-def _parse_records(data: DataFrame, headers: DataFrame, cells: list[Row], table: str) -> CheckedTable:
+def _parse_records(
+    data: DataFrame, headers: DataFrame, cells: list[Row], table: str
+) -> CheckedTable:
     names = [cell.name for cell in cells]
     if all(cell.width == len(cells) for cell in cells):
         # All files have the same header, so positions fold to constants and nothing is joined.

@@ -35,11 +35,13 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, folder: str | os.PathLike, table: str, pace: Pace) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str | os.PathLike, table: str, pace: Pace
+) -> DataFrame:
     """A table of the folder as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     # A glob, unlike a plain path, may name a single file as well as a folder.
-    return reader.parquet(table_path(folder, "{" + table + "}"))
+    return reader.schema(SCHEMAS[table]).parquet(table_path(folder, "{" + table + "}"))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -77,6 +79,16 @@ def for_new_rows(
         query.stop()
 
 
+def landed(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """A batch as an ordinary stored table, ready to be joined.
+
+    A stateful stream's own session runs without adaptive execution and knows no sizes, so a
+    join made there could neither broadcast a small batch nor split a hot key.
+    """
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the user has not chosen; a stream copies them as it starts."""

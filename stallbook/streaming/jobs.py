@@ -10,18 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stallbook.functions import orders as terms
 from stallbook.functions.numbers import total_or_zero
-from stallbook.model.orders import distinct_orders
 from stallbook.operators.joins import left_join_many, lookup
-from stallbook.operators.reshape import no_rows
-from stallbook.session import cached
-from stallbook.sources import files
-from stallbook.sources.marketplace import Marketplace
+from stallbook.sources.files import read_or_empty
+from stallbook.sources.marketplace import Marketplace, table_path
 from stallbook.sources.warehouse import Output, Warehouse
-from stallbook.streaming.arrivals import CATCH_UP, Pace, for_new_rows, read_stream
+from stallbook.streaming.arrivals import CATCH_UP, Pace, for_new_rows, landed, read_stream
 from stallbook.streaming.running_totals import RunningTotals
 
 Folder = str | os.PathLike
@@ -38,8 +34,9 @@ ALERTS = "review_id string, order_id string, review_score int, seller_id string"
 def stream_daily_orders(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the orders, deliveries and late deliveries of each purchase day current."""
-    folder = Warehouse.open(spark, output).path("streams", "daily_orders")
+    """Keep ``analytics.daily_orders`` current: orders, deliveries and late ones per day."""
+    warehouse = Warehouse.open(spark, output)
+    folder, analytics = warehouse.path("streams", "daily_orders"), warehouse.analytics()
     counted = {
         "orders": F.lit(True),
         "delivered_orders": terms.is_delivered(),
@@ -49,8 +46,13 @@ def stream_daily_orders(
     def per_day(rows: DataFrame) -> DataFrame:
         return rows.groupBy("purchase_date").agg(*(F.sum(name).alias(name) for name in counted))
 
-    daily = RunningTotals(spark, f"{folder}/table", DAILY_ORDERS, per_day, compact_every=1)
-    orders = (
+    totals = RunningTotals(spark, f"{folder}/totals", DAILY_ORDERS, per_day)
+
+    def add(orders: DataFrame, batch_id: int) -> None:
+        totals.add(orders, batch_id)
+        analytics.replace("daily_orders", totals.read())
+
+    dated_orders = (
         read_stream(spark, source, "market_orders", pace)
         .where(F.col(terms.PURCHASED_AT).isNotNull())
         .select(
@@ -59,42 +61,66 @@ def stream_daily_orders(
             *(F.when(counts, 1).otherwise(0).alias(name) for name, counts in counted.items()),
         )
     )
-    for_new_rows(orders, daily.add, f"{folder}/checkpoint", pace)
-    return daily.read()
+    for_new_rows(dated_orders, add, f"{folder}/checkpoint", pace)
+    return read_or_empty(spark, table_path(analytics.folder, "daily_orders"), DAILY_ORDERS)
 
 
 def stream_monthly_sales(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep sales per purchase month and payment method current, counting resent payments once.
+    """Keep ``analytics.monthly_payments`` current: sales per purchase month and payment method.
 
-    The month is null for payments of unknown or undated orders.
+    A resent payment counts once. The month is null for payments of unknown or undated orders.
     """
-    folder = Warehouse.open(spark, output).path("streams", "monthly_sales")
-    months = distinct_orders(Marketplace.open(spark, source), terms.purchase_month().alias("month"))
+    warehouse = Warehouse.open(spark, output)
+    folder, analytics = warehouse.path("streams", "monthly_payments"), warehouse.analytics()
+    orders = Marketplace.open(spark, source)["market_orders"]
+    months = orders.select("order_id", terms.purchase_month().alias("month"))
 
     def per_month(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month", "payment_type").agg(
             F.sum("payments").alias("payments"), total_or_zero("sales").alias("sales")
         )
 
-    monthly = RunningTotals(spark, f"{folder}/table", MONTHLY_SALES, per_month, compact_every=1)
+    totals = RunningTotals(spark, f"{folder}/totals", MONTHLY_SALES, per_month)
 
-    def add(payments: DataFrame, batch_id: int) -> None:
-        monthly.add(lookup(payments, months, "order_id").withColumn("payments", F.lit(1)), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = landed(spark, batch, f"{folder}/batch").withColumn("payments", F.lit(1))
+        totals.add(lookup(new, _of_same_orders(months, new), "order_id"), batch_id)
+        analytics.replace("monthly_payments", totals.read())
 
     payments = read_stream(spark, source, "order_payments", pace).select(
         "order_id", "payment_sequential", "payment_type", F.col("payment_value").alias("sales")
     )
     for_new_rows(payments, add, f"{folder}/checkpoint", pace)
-    return monthly.read()
+    return read_or_empty(spark, table_path(analytics.folder, "monthly_payments"), MONTHLY_SALES)
 
 
 def stream_order_status(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each order's latest status current from late, unordered and repeated updates."""
-    folder = Warehouse.open(spark, output).path("streams", "order_status")
+    """Keep each order's latest status current from late, unordered and repeated updates.
+
+    The table has a row per order, so a batch writes only the orders that it changes. Other jobs
+    read it through ``order_statuses``.
+    """
+    warehouse = Warehouse.open(spark, output)
+    statuses = order_statuses(warehouse)
+    updates = read_stream(spark, source, "order_updates", pace).select(
+        "order_id",
+        "order_status",
+        F.lit(1).alias("update_count"),
+        F.col("changed_at").alias("first_changed_at"),
+        F.col("changed_at").alias("last_changed_at"),
+        F.col("update_id").alias("last_update_id"),
+    )
+    checkpoint = warehouse.path("streams", "order_status", "checkpoint")
+    for_new_rows(updates, statuses.add, checkpoint, pace)
+    return statuses.read().drop("last_update_id")
+
+
+def order_statuses(warehouse: Warehouse) -> RunningTotals:
+    """The stored table that ``stream_order_status`` keeps current."""
 
     def per_order(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct("last_changed_at", "last_update_id", "order_status"))
@@ -106,37 +132,27 @@ def stream_order_status(
             newest["last_update_id"].alias("last_update_id"),
         )
 
-    statuses = RunningTotals(spark, f"{folder}/table", ORDER_STATUS, per_order)
-
-    def add(updates: DataFrame, batch_id: int) -> None:
-        as_totals = {
-            "update_count": F.lit(1),
-            "first_changed_at": F.col("changed_at"),
-            "last_changed_at": F.col("changed_at"),
-            "last_update_id": F.col("update_id"),
-        }
-        statuses.add(updates.withColumns(as_totals), batch_id)
-
-    updates = read_stream(spark, source, "order_updates", pace).select(
-        "update_id", "changed_at", "order_id", "order_status"
-    )
-    for_new_rows(updates, add, f"{folder}/checkpoint", pace)
-    return statuses.read().drop("last_update_id")
+    path = warehouse.path("streams", "order_status", "totals")
+    return RunningTotals(warehouse.spark, path, ORDER_STATUS, per_order)
 
 
 def stream_negative_reviews(
     spark: SparkSession, source: Folder, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append one alert per negative review and seller of its order, or one without a seller."""
-    folder = Warehouse.open(spark, output).path("streams", "negative_reviews")
-    items = Marketplace.open(spark, source)["order_items"].where(F.col("seller_id").isNotNull())
+    """Append to ``analytics/review_alerts`` one alert per negative review and seller involved.
+
+    A review whose order has no known seller raises one alert without a seller.
+    """
+    warehouse = Warehouse.open(spark, output)
+    folder = warehouse.path("streams", "review_alerts")
+    table = table_path(warehouse.path("analytics"), "review_alerts")
+    items = Marketplace.open(spark, source)["order_items"]
+    sellers = items.select("order_id", "seller_id").dropna()
 
-    def alert(reviews: DataFrame, batch_id: int) -> None:
-        with cached(reviews):
-            involved = lookup(items, reviews.select("order_id").distinct(), "order_id", "left_semi")
-            sellers = involved.select("order_id", "seller_id").distinct()
-            alerts = left_join_many(reviews, sellers, "order_id")
-            alerts.write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        new = landed(spark, batch, f"{folder}/batch")
+        alerts = left_join_many(new, _of_same_orders(sellers, new), "order_id")
+        alerts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     negative = (
         read_stream(spark, source, "order_reviews", pace)
@@ -144,7 +160,12 @@ def stream_negative_reviews(
         .select("review_id", "order_id", "review_score")
     )
     for_new_rows(negative, alert, f"{folder}/checkpoint", pace)
-    schema = StructType.fromDDL(ALERTS)
-    if not files.exists(spark, f"{folder}/table"):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(f"{folder}/table").select(*schema.names)
+    return read_or_empty(spark, table, ALERTS)
+
+
+def _of_same_orders(fixed: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct rows of a fixed table that a batch needs.
+
+    While the batch is small enough for Spark to broadcast, the rest never leaves the scan.
+    """
+    return lookup(fixed, batch.select("order_id").distinct(), "order_id", "left_semi").distinct()

@@ -23,7 +23,9 @@ ENGLISH += [f"goods_{number}" for number in range(8)]
 PAYMENT_TYPES = ["credit_card", "credit_card", "boleto", "voucher", "Voucher", ""]
 TEXTS = ["", " ", " padded ", 'said "no"', '"', "a,b", "back\\", '\\"', "two\nlines", "cr\r\nlf\r"]
 TEXTS += ["#1", "null", f"{BOM}mark", "ótimo 📦", 'long, "text"\n' * 2000]
-AMOUNTS = [Decimal(text) for text in ("0", "0.01", "1", "1.01", "10", "19.99", "-5.25", "9999999.99")]
+AMOUNTS = [
+    Decimal(text) for text in ("0", "0.01", "1", "1.01", "10", "19.99", "-5.25", "9999999.99")
+]
 # Summer time began at midnight on 2017-10-15 in the zone that the tests run in.
 DAYS = ["2016-12-31", "2017-10-14", "2017-10-15", "2018-01-31", "2018-02-01", "2018-02-17"]
 DAYS += ["2018-03-31", "2018-05-31", "2018-08-01"]

@@ -26,7 +26,9 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
         read = readers.get(SCHEMAS[name][column].dataType)
         return read(value) if read and isinstance(value, str) else value
 
-    rows = [{column: typed(column, row.get(column)) for column in SCHEMAS[name].names} for row in rows]
+    rows = [
+        {column: typed(column, row.get(column)) for column in SCHEMAS[name].names} for row in rows
+    ]
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
 
 

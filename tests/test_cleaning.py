@@ -84,7 +84,9 @@ def delivery_of(folder: Path, table: str, *lines: str) -> str:
         (queries.ingest_products_csv, "products"),
     ],
 )
-def test_ingest_returns_good_records_and_keeps_bad_ones(spark, request, tmp_path, tables, query, table):
+def test_ingest_returns_good_records_and_keeps_bad_ones(
+    spark, request, tmp_path, tables, query, table
+):
     folder = request.getfixturevalue(tables)
     good, bad = read_plainly(folder)
     assert_same_rows(rows_of(query(spark, folder, tmp_path)), (row.values() for row in good[table]))
@@ -117,7 +119,9 @@ def test_cleaning_accounts_for_every_record_and_a_rerun_replaces_it(spark, sampl
 def test_rejected_records_name_their_place(spark, messy):
     columns = ("table_name", "file_name", "record_no", "record_text")
     _, bad = read_plainly(messy)
-    expected = ([record[name] for name in columns] for records in bad.values() for record in records)
+    expected = (
+        [record[name] for name in columns] for records in bad.values() for record in records
+    )
     assert_same_rows(rows_of(queries.rejected_records(spark, messy), *columns), expected)
 
 
@@ -133,13 +137,19 @@ def test_each_bad_record_gets_its_reason(spark, tmp_path):
         'a,1,"12,50"': "price is not a valid decimal(12,2)",
         "a,1,10000000000": "price is not a valid decimal(12,2)",
     }
-    folder = delivery_of(tmp_path, "order_items", "order_id,order_item_id,price", "a,-3.0,7", *reasons)
-    assert dict(rows_of(queries.rejected_records(spark, folder), "record_text", "reason")) == reasons
+    folder = delivery_of(
+        tmp_path, "order_items", "order_id,order_item_id,price", "a,-3.0,7", *reasons
+    )
+    assert dict(
+        rows_of(queries.rejected_records(spark, folder), "record_text", "reason")
+    ) == reasons
     assert rows_of(ingest_table(spark, folder, "order_items")) == [("a", -3, None, None, 7, None)]
 
 
 def test_strict_mode_fails_before_writing(spark, tmp_path):
-    folder = delivery_of(tmp_path, "market_orders", "order_id,order_approved_at", "a,2018-02-30 00:00:00")
+    folder = delivery_of(
+        tmp_path, "market_orders", "order_id,order_approved_at", "a,2018-02-30 00:00:00"
+    )
     with pytest.raises(BadRecordError, match="order_approved_at"):
         queries.clean_raw_files(spark, folder, tmp_path / "out", strict=True)
     assert not (tmp_path / "out").exists()
@@ -155,7 +165,8 @@ def test_files_are_read_like_landed_records(spark, messy, tmp_path):
         assert ingested.count() == len(good[table])
         kept = rows_of(spark.read.parquet(f"{tmp_path}/rejected/{table}"), "record_text")
         assert_same_rows(
-            (fields_of(text) for (text,) in kept), (fields_of(one["record_text"]) for one in bad[table])
+            (fields_of(text) for (text,) in kept),
+            (fields_of(one["record_text"]) for one in bad[table]),
         )
 
 

@@ -67,4 +67,6 @@ def test_customer_rollup_is_close_and_needs_only_the_sketches(spark, folder, tmp
         assert (orders, estimate) == (exact_orders, pytest.approx(persons, rel=0.03, abs=1))
 
     sketches = spark.table("analytics.monthly_customer_sketches")
-    assert_same_rows((row[:4] for row in rows_of(roll_up_sketches(sketches))), (r[:4] for r in rows))
+    assert_same_rows(
+        (row[:4] for row in rows_of(roll_up_sketches(sketches))), (r[:4] for r in rows)
+    )

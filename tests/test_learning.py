@@ -89,7 +89,10 @@ def test_repeat_purchase_model_keeps_up_with_the_review_score(spark, request, tm
 @pytest.mark.parametrize("tables", ["messy", "empty"])
 @pytest.mark.parametrize(
     ("model", "labels", "width"),
-    [(queries.late_delivery_model, ORDER_LABELS, 3), (queries.repeat_purchase_model, BUYER_LABELS, 5)],
+    [
+        (queries.late_delivery_model, ORDER_LABELS, 3),
+        (queries.repeat_purchase_model, BUYER_LABELS, 5),
+    ],
     ids=["late_delivery", "repeat_purchase"],
 )
 def test_models_score_every_odd_row(spark, request, tables, model, labels, width):
@@ -118,7 +121,9 @@ def test_late_probabilities_ignore_test_outcomes_and_partitioning(spark, sample)
 
 @pytest.mark.parametrize("query", [queries.repeat_purchase_model, queries.customer_segments])
 def test_result_does_not_depend_on_partitioning(spark, sample, query):
-    assert set(rows_of(query(spark, sample))) == set(rows_of(query(spark, reshuffled(spark, sample))))
+    assert set(rows_of(query(spark, sample))) == set(
+        rows_of(query(spark, reshuffled(spark, sample)))
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy"])

@@ -33,7 +33,9 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
     rows += [("cents", None), ("cents", float("nan")), (None, 1.0)]
     table = spark.createDataFrame(rows, "name string, value double")
     wanted = {"lowest": 0.0, "tenth": 0.1, "median": 0.5, "upper": 0.75, "highest": 1.0}
-    found = {name: rest for name, *rest in rows_of(exact_quantiles(table, "value", wanted, ["name"]))}
+    found = {
+        name: rest for name, *rest in rows_of(exact_quantiles(table, "value", wanted, ["name"]))
+    }
     assert found.pop(None) == [1.0] * 5
     for name, values in NUMBERS.items():
         np.testing.assert_allclose(found[name], np.quantile(values, [*wanted.values()]), rtol=1e-13)
@@ -65,7 +67,9 @@ def test_histogram_matches_numpy(spark, values, bins):
 
 
 def test_box_stats_keep_a_value_on_the_fence(spark):
-    table = spark.createDataFrame([(value,) for value in (-5, 0, 2, 3, 4, 5, 6, 12, 13)], "days int")
+    table = spark.createDataFrame(
+        [(value,) for value in (-5, 0, 2, 3, 4, 5, 6, 12, 13)], "days int"
+    )
     assert rows_of(box_stats(table, "days")) == [(9, 2.0, 4.0, 6.0, 0, 12, 1, 1)]
 
 
@@ -89,18 +93,26 @@ def test_flag_surplus_keeps_the_first_by_the_given_order(spark):
 def test_flag_surplus_spreads_a_large_group_over_tasks(spark):
     sizes = {"hot": 1001, "one_chunk": 10, "just_over": 11, "alone": 1}
     table = spark.createDataFrame([(name,) for name in Counter(sizes).elements()], "name string")
-    rows = rows_of(flag_surplus(table, copies_per_chunk=10).withColumn("task", F.spark_partition_id()))
+    rows = rows_of(
+        flag_surplus(table, copies_per_chunk=10).withColumn("task", F.spark_partition_id())
+    )
     assert Counter(name for name, _, _ in rows) == sizes
     assert sorted(name for name, is_duplicate, _ in rows if not is_duplicate) == sorted(sizes)
     assert max(Counter(task for _, _, task in rows).values()) < sizes["hot"] / 3
 
 
 def test_skew_joins_equal_plain_joins(spark):
-    left = spark.createDataFrame([("", 1), ("a", 2), ("a", 2), (None, 3), ("b", 4)], "k string, x int")
+    left = spark.createDataFrame(
+        [("", 1), ("a", 2), ("a", 2), (None, 3), ("b", 4)], "k string, x int"
+    )
     right = spark.createDataFrame([("", 5), ("a", 6), ("a", 7), (None, 8)], "k string, y int")
-    assert_same_rows(rows_of(left_join_many(left, right, "k")), rows_of(left.join(right, "k", "left")))
+    assert_same_rows(
+        rows_of(left_join_many(left, right, "k")), rows_of(left.join(right, "k", "left"))
+    )
     for how in ("inner", "left", "left_semi", "left_anti"):
-        assert_same_rows(rows_of(lookup(left, right, "k", how)), rows_of(left.join(right, "k", how)))
+        assert_same_rows(
+            rows_of(lookup(left, right, "k", how)), rows_of(left.join(right, "k", how))
+        )
 
 
 def test_components_of_chains_stars_and_tangles(spark):
@@ -121,7 +133,9 @@ def test_components_of_chains_stars_and_tangles(spark):
 
 
 def test_profile_counts_nan_but_not_empty_text_as_missing(spark):
-    table = spark.createDataFrame([("", float("nan")), (None, None), (" ", 1.0)], "`a.b` string, x double")
+    table = spark.createDataFrame(
+        [("", float("nan")), (None, None), (" ", 1.0)], "`a.b` string, x double"
+    )
     assert rows_of(column_profile(table)) == [
         ("a.b", 1, "string", 3, 2, 2, 1),
         ("x", 2, "double", 3, 2, 1, 2),

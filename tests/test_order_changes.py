@@ -20,7 +20,9 @@ def moving_order(tmp_path) -> str:
     bought = "order_purchase_timestamp"
     return write_tables(
         tmp_path / "tables",
-        market_orders=[{"order_id": "a", bought: "2018-01-05"}, {"order_id": "b", bought: "2018-02-05"}],
+        market_orders=[
+            {"order_id": "a", bought: "2018-01-05"}, {"order_id": "b", bought: "2018-02-05"}
+        ],
         order_updates=[
             {"update_id": 1, "changed_at": "2018-06-01", "order_id": "b", bought: "2018-03-05"},
             {"update_id": 2, "changed_at": "2018-06-01", "order_id": "b", bought: "2018-04-05"},
@@ -50,7 +52,9 @@ def test_batches_in_any_order_give_the_same_table(spark, messy, tmp_path):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_moved_order_leaves_its_month_and_others_are_not_rewritten(spark, moving_order, tmp_path, job):
+def test_moved_order_leaves_its_month_and_others_are_not_rewritten(
+    spark, moving_order, tmp_path, job
+):
     output = tmp_path / "out"
     job(spark, with_updates(spark, moving_order, "false"), output)
     january = data_files(output, "2018-01-01")
@@ -61,7 +65,9 @@ def test_moved_order_leaves_its_month_and_others_are_not_rewritten(spark, moving
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_stop_in_the_middle_of_the_overwrite_loses_nothing(spark, messy, tmp_path, monkeypatch, job):
+def test_stop_in_the_middle_of_the_overwrite_loses_nothing(
+    spark, messy, tmp_path, monkeypatch, job
+):
     job(spark, with_updates(spark, messy, "false"), tmp_path)
 
     def lose_a_month_and_stop(*_):

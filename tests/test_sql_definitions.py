@@ -20,7 +20,9 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         query = getattr(queries, name)
         assert_matches_sql(query(spark, folder), folder, sql_definition(query))
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

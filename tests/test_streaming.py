@@ -36,7 +36,9 @@ def with_inbox(tables: str, streamed: str, folder: Path) -> Path:
         (queries.stream_negative_reviews, "order_reviews"),
     ],
 )
-def test_stream_survives_a_stop_and_resent_files(spark, messy, tmp_path, monkeypatch, job, streamed):
+def test_stream_survives_a_stop_and_resent_files(
+    spark, messy, tmp_path, monkeypatch, job, streamed
+):
     source, output = tmp_path / "source", tmp_path / "output"
     inbox = with_inbox(messy, streamed, source)
     rows = read_rows(messy, streamed)
@@ -66,6 +68,12 @@ def test_stream_survives_a_stop_and_resent_files(spark, messy, tmp_path, monkeyp
     assert_matches_sql(job(spark, source, output), messy, sql_definition(job))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, messy, tmp_path):
+    queries.stream_order_status(spark, messy, tmp_path)
+    assert list(tmp_path.rglob("*.changelog"))
+    assert all(spark.conf.get(name, None) is None for name in arrivals.STATE_SETTINGS)
+
+
 def test_running_totals_compact_and_ignore_repeated_batches(spark, tmp_path):
     def per_key(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -73,5 +81,7 @@ def test_running_totals_compact_and_ignore_repeated_batches(spark, tmp_path):
     totals = RunningTotals(spark, str(tmp_path), "id bigint, n bigint", per_key, compact_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
         totals.add(spark.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id)
-        assert dict(rows_of(totals.read())) == {key: batch_id + 1 - key for key in range(batch_id + 1)}
+        assert dict(rows_of(totals.read())) == {
+            key: batch_id + 1 - key for key in range(batch_id + 1)
+        }
     assert len(list(tmp_path.glob("part_*"))) == 4

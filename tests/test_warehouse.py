@@ -127,7 +127,8 @@ def test_exploration_report_delivers_nineteen_tables(spark, messy, tmp_path):
     report = Warehouse.open(spark, tmp_path).report("exploration")
     definitions = {query.__name__: sql_definition(query) for query in EXPLORATION_TABLES}
     ranking = sql_definition(queries.category_units_extremes)
-    definitions["least_sold_categories"] = f"SELECT * EXCLUDE side FROM ({ranking}) WHERE side = 'bottom'"
+    bottom = f"SELECT * EXCLUDE side FROM ({ranking}) WHERE side = 'bottom'"
+    definitions["least_sold_categories"] = bottom
     for name, sql in definitions.items():
         expected = run_sql(messy, sql).fetchall()
         assert_same_rows(rows_of(report.read(name)), expected)
@@ -137,8 +138,8 @@ def test_exploration_report_delivers_nineteen_tables(spark, messy, tmp_path):
 def test_quality_report_lists_the_worst_repeats(spark, messy, tmp_path):
     queries.data_quality_report(spark, messy, tmp_path)
     report = Warehouse.open(spark, tmp_path).report("quality")
-    for query in (queries.repeat_customers, queries.multi_payment_orders, queries.multi_review_orders):
-        assert_matches_sql(report.read(query.__name__), messy, sql_definition(query))
+    for name in ("repeat_customers", "multi_payment_orders", "multi_review_orders"):
+        assert_matches_sql(report.read(name), messy, sql_definition(getattr(queries, name)))
 
 
 @pytest.mark.parametrize("tables", ["messy", "empty"])
@@ -152,7 +153,9 @@ def test_profile_covers_every_column_and_previews_every_table(spark, request, tm
         rows = read_rows(folder, table)
         for place, name in enumerate(schema.names, start=1):
             present = sum(row[name] is not None and row[name] == row[name] for row in rows)
-            expected.append((table, name, place, len(rows), len(schema), present, len(rows) - present))
+            expected.append(
+                (table, name, place, len(rows), len(schema), present, len(rows) - present)
+            )
         shown = [list(json.loads(record)) for name, record in previews if name == table]
         assert shown == [schema.names] * min(10, len(rows))
     assert_same_rows(rows_of(profile.drop("dtype")), expected)

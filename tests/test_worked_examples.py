@@ -67,7 +67,9 @@ def test_reports_truncate_days_and_count_any_delay_as_late(spark, deliveries):
 
 
 def test_on_time_list_floors_days_and_lets_some_hours_pass(spark, deliveries):
-    listed = rows_of(queries.on_time_deliveries(spark, deliveries), "order_id", "delivery_delay_days")
+    listed = rows_of(
+        queries.on_time_deliveries(spark, deliveries), "order_id", "delivery_delay_days"
+    )
     assert sorted(listed) == [("a", -2), ("b", -1), ("c", 0), ("d", 0)]
 
 
