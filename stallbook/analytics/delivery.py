@@ -119,8 +119,9 @@ def delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
         rounded_mean(weighted_sum(days, weight), weighted_count(days, weight)).alias(f"avg_{days}")
         for days in ("delivery_days", "delay_days")
     )
+    states = counted_customers(market, "customer_state")
     return (
-        lookup(orders, counted_customers(market, "customer_state"), "customer_id", "inner")
+        lookup(orders, states, "customer_id", "inner", origin=market["market_orders"])
         .groupBy(F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("delivered_orders"), *means)
         .orderBy(*largest_first("avg_delivery_days", "state"))

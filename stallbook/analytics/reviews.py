@@ -36,7 +36,7 @@ def category_scores(market: Marketplace) -> DataFrame:
     score = F.col("review_score")
     scored_units = weighted_count(score, "units")
     return (
-        lookup(_order_categories(market), _reviews(market), "order_id", "inner")
+        lookup(market["order_reviews"], _order_categories(market), "order_id", "inner")
         .groupBy(CATEGORY)
         .agg(
             F.count_distinct("review_id").alias("review_count"),
@@ -78,8 +78,9 @@ def category_performance(spark: SparkSession, source: Source) -> DataFrame:
     market = Marketplace.open(spark, source)
     units = F.sum("units")
     score_sum = weighted_sum(or_zero("review_score"), "units")
+    reviews = market["order_reviews"].select("order_id", "review_id", "review_score")
     return (
-        left_join_many(_order_categories(market), _reviews(market), "order_id")
+        left_join_many(_order_categories(market), reviews, "order_id", origin=market["order_items"])
         .groupBy(F.col(CATEGORY).alias(ENGLISH_CATEGORY))
         .agg(
             F.count_distinct("order_id").alias("orders_containing_category"),
@@ -120,10 +121,6 @@ def review_score_by_delay(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _reviews(market: Marketplace) -> DataFrame:
-    return market["order_reviews"].select("order_id", "review_id", "review_score")
-
-
 def _order_categories(market: Marketplace) -> DataFrame:
     """Items summed per order and category, so that a bulk order meets its reviews as few rows."""
     return (

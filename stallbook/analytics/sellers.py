@@ -90,7 +90,7 @@ def _seller_service(market: Marketplace) -> DataFrame:
     ).join(review_totals(market), "order_id", "full")
     seller_orders = market["order_items"].select("seller_id", "order_id").distinct()
     return (
-        lookup(seller_orders, outcomes, "order_id")
+        lookup(seller_orders, outcomes, "order_id", origin=market["order_items"])
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.model.dimensions import ENGLISH_CATEGORY, translate
-from stallbook.model.orders import order_facts
+from stallbook.model.orders import ORDER_FACTS, order_facts
 from stallbook.operators.joins import lookup
 from stallbook.sources.marketplace import Marketplace
 
@@ -65,10 +65,14 @@ ORDER_TABLE_VIEW = Slicers(categories=("hammocks", "desk_lamps"))
 
 def sliced_orders(market: Marketplace, slicers: Slicers, *columns: str) -> DataFrame:
     """The given order fact columns, one row per order that passes the slicers."""
-    needed = ["order_id", *columns, *(["customer_state"] if slicers.states else [])]
-    orders = order_facts(market, list(dict.fromkeys(needed)), slicers.month_starts)
+    needed, in_states = ["order_id", *columns], F.lit(True)
     if slicers.states:
-        orders = orders.where(F.col("customer_state").isin(*slicers.states))
+        needed.append("customer_state")
+        in_states = F.col("customer_state").isin(*slicers.states)
+        if market.provided(ORDER_FACTS) is None:
+            # Spark cannot move this filter below the step that removes copies of customers.
+            market = market.with_tables(customers=market["customers"].where(in_states))
+    orders = order_facts(market, list(dict.fromkeys(needed)), slicers.month_starts).where(in_states)
     if slicers.categories:
         orders = orders.join(orders_with(market, slicers.categories), "order_id", "left_semi")
     return orders.select(*columns)

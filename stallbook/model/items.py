@@ -27,6 +27,7 @@ def items_with_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = Marketplace.open(spark, source)
     scores = market["order_reviews"].select("order_id", "review_score")
-    return left_join_many(fact_order_items(spark, market), scores, "order_id").select(
+    items = fact_order_items(spark, market)
+    return left_join_many(items, scores, "order_id", origin=market["order_items"]).select(
         *FACT_COLUMNS, amount(sequence_weighted_value()).alias("total_order_value"), "review_score"
     )

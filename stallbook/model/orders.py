@@ -91,8 +91,8 @@ def review_totals(market: Marketplace) -> DataFrame:
 
 def with_customer(market: Marketplace, orders: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each order's customer, null for an unknown one."""
-    customers = market["customers"].select("customer_id", *columns).distinct()
-    return lookup(orders, customers, "customer_id")
+    customers = collapse_copies(market["customers"], "customer_id", *columns)
+    return lookup(orders, customers, "customer_id", origin=market["market_orders"])
 
 
 def order_facts(

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         downward = store(downward.distinct(), next(slots))
         if _only_stars(downward):
             return downward
-        downward = _small_star(_large_star(downward))
+        downward = _small_star(_large_star(downward), origin=downward)
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def _large_star(downward: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, origin: DataFrame) -> DataFrame:
     """Tie every node and all its smaller neighbours to the smallest of them."""
     smallest = downward.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(downward, smallest, "node", "inner").select(
+    return lookup(downward, smallest, "node", "inner", origin).select(
         moved.alias("node"), F.col("smallest").alias("root")
     )
 

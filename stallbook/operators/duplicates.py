@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
 from stallbook.operators.joins import null_safe_join
+from stallbook.operators.salting import hot_keys
+from stallbook.session import shuffle_partitions
 
 FLAG = "is_duplicate"
 COPIES_PER_CHUNK = 10_000
@@ -31,7 +33,8 @@ def flag_repeated(table: DataFrame, subset: Sequence[str]) -> DataFrame:
     repeated = (
         table.groupBy(*map(column, subset)).agg((F.count("*") > 1).alias(FLAG)).where(F.col(FLAG))
     )
-    return null_safe_join(table, repeated, subset, "left").fillna({FLAG: False})
+    flagged = null_safe_join(table, repeated, subset, "left", hot_keys(table, *subset))
+    return flagged.fillna({FLAG: False})
 
 
 def flag_surplus(
@@ -51,7 +54,7 @@ def flag_surplus(
     if subset is not None:
         sort_key = F.struct(F.struct(*map(column, order_by)), F.struct(*columns))
         keepers = table.groupBy(*map(column, subset)).agg(F.min(sort_key).alias("_keeper"))
-        rows = null_safe_join(rows, keepers, subset, "inner")
+        rows = null_safe_join(rows, keepers, subset, "inner", hot_keys(table, *subset))
         is_surplus |= sort_key != F.col("_keeper")
     return _repeat_rows(rows, columns, copies_per_chunk).select(*columns, is_surplus.alias(FLAG))
 
@@ -60,20 +63,16 @@ def _repeat_rows(rows: DataFrame, columns: Sequence[Column], chunk_size: int) ->
     """Emit each row ``_copies`` times, numbered from 0 in ``_copy``.
 
     Only rows with more copies than one chunk are shuffled again, chunk by chunk, so that many
-    tasks share the work of writing them out.
+    tasks share the work of writing them out. The number of partitions is given because Spark
+    would otherwise merge these few bytes into one task.
     """
     last = F.col("_copies") - 1
     is_large = F.col("_copies") > chunk_size
     chunks = (
         rows.where(is_large)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_size))))
-        .repartition(_shuffle_partitions(rows), *columns, "_start")
+        .repartition(shuffle_partitions(rows.sparkSession), *columns, "_start")
         .unionByName(rows.where(~is_large).withColumn("_start", F.lit(0)))
     )
     end = F.least(F.col("_start") + (chunk_size - 1), last)
     return chunks.withColumn("_copy", F.explode(F.sequence("_start", end)))
-
-
-def _shuffle_partitions(table: DataFrame) -> int:
-    """An explicit number, because Spark would merge the few bytes of chunks into one task."""
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,8 +5,9 @@ The queries use two patterns:
 * For totals, both sides are first reduced to one row per key (``collapse_copies`` or any
   aggregate) and the counts are multiplied afterwards. Partial aggregation shrinks a hot key
   before the shuffle, and repeated rows never meet pair by pair.
-* For row-level results, ``lookup`` and ``left_join_many`` keep the join in the shape in which
-  adaptive execution splits an oversized partition over several tasks.
+* Where rows must be joined one by one, ``lookup`` and ``left_join_many`` find the hot keys in
+  a sample and salt them (see ``stallbook.operators.salting``). Without hot keys they are plain
+  joins.
 
 Neither forces a broadcast. Spark broadcasts a side when its size allows, and shuffles it
 otherwise.
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, column
+from stallbook.operators.salting import hot_keys, salt
 
 
 def collapse_copies(
@@ -35,30 +37,50 @@ def collapse_copies(
     return narrow.groupBy(key).agg(*kept, F.count("*").alias(count_as))
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys of which nulls equal each other, keeping the left side's key columns.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, which may have hot keys, with ``table``.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle
-    and no later step relies on the join's partitioning. A side that was just aggregated by the
-    key would be joined in place and prevent the split. Null-safe equality partitions by
-    expressions of its own, so both conditions always hold.
+    If ``rows`` is costly to compute, name as ``origin`` the stored table that its keys come
+    from, and that is sampled instead.
     """
-    renamed = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
+    hot = hot_keys(rows if origin is None else origin, key)
+    rows, table, salts = salt(rows, table, [key], hot)
+    return rows.join(table, [key, *salts], how).drop(*salts)
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows``, which may have hot keys. A null key matches nothing."""
-    return null_safe_join(rows, table.where(column(key).isNotNull()), [key], how)
 
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """A left join in which either side may have hot keys. ``origin`` is that of ``left``.
 
-def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join in which either side may have hot keys.
-
-    Spark can split only the left side of a left join but both sides of an inner join, so the
-    matches and the unmatched rows are found separately, from one shuffle of the left side.
+    Once the right side's rows of a key are spread out, no single task can tell that a left row
+    has no match. In that case the unmatched rows are found separately.
     """
-    matched = lookup(left, right, key, "inner")
-    unmatched = lookup(left, right.select(key).distinct(), key, "left_anti")
+    right = right.where(column(key).isNotNull())
+    hot_left = hot_keys(left if origin is None else origin, key)
+    hot_right = hot_keys(right, key) - hot_left
+    if not hot_right:
+        return lookup(left, right, key, "left", origin)
+
+    unmatched = lookup(left, right.select(key).distinct(), key, "left_anti", origin)
+    left, right, left_salts = salt(left, right, [key], hot_left, "_left_salt")
+    right, left, right_salts = salt(right, left, [key], hot_right, "_right_salt")
+    matched = left.join(right, [key, *left_salts, *right_salts]).drop(*left_salts, *right_salts)
     return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def null_safe_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: frozenset[int] = frozenset(),
+) -> DataFrame:
+    """Join on keys of which nulls equal each other. ``hot`` are the left side's ``hot_keys``."""
+    left, right, salts = salt(left, right, keys, hot)
+    renamed = {key: f"_right_key_{place}" for place, key in enumerate([*keys, *salts])}
+    matches = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    return joined.drop(*salts, *renamed.values())

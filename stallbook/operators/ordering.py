@@ -61,7 +61,8 @@ def with_descending_rank(table: DataFrame, value: str, output: str) -> DataFrame
         .withColumn("_negated", -F.col(value))
     )
     ranks = with_count_below(counts, "_negated", "_count", "_higher")
-    return lookup(table, ranks.select(value, (F.col("_higher") + 1).alias(output)), value)
+    ranked = lookup(table, ranks.select(value, (F.col("_higher") + 1).alias(output)), value)
+    return ranked.select(*table.columns, output)
 
 
 def exact_quantiles(

@@ -1,17 +1,16 @@
 """Applying later versions of orders to stored tables, rewriting only the months they touch."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.dashboard import measures
 from stallbook.functions.orders import purchase_month
-from stallbook.model.orders import order_facts
+from stallbook.model.orders import bought_in, order_facts
+from stallbook.operators.joins import lookup
 from stallbook.schemas import BIGINT, ORDER_COLUMNS, TIME
 from stallbook.session import cached
 from stallbook.sources.marketplace import Marketplace, Source
-from stallbook.sources.monthly_table import Month, MonthlyTable, distinct_months
+from stallbook.sources.monthly_table import MonthlyTable, distinct_months
 from stallbook.sources.warehouse import Output, Warehouse
 
 # Of two versions of an order, the one that is greater in these columns is the newer.
@@ -99,22 +98,20 @@ def refresh_changed_months(spark: SparkSession, source: Source, output: Output =
         table.create(_monthly_summary(market, orders).withColumn("refreshed", F.lit(False)))
 
     latest = latest_updates(market["order_updates"]).select(*ORDER_COLUMNS)
-    versions = orders.join(latest, "order_id", "left_semi").unionByName(latest)
+    versions = lookup(orders, latest, "order_id", "left_semi").unionByName(latest)
     changed = distinct_months(versions.select(purchase_month().alias("month")), "month") - {None}
     if months := sorted(changed | refreshed_before):
-        current = orders.join(latest, "order_id", "left_anti").unionByName(latest)
-        summary = _monthly_summary(market, current, months)
+        unchanged = lookup(orders.where(bought_in(months)), latest, "order_id", "left_anti", orders)
+        summary = _monthly_summary(market, unchanged.unionByName(latest.where(bought_in(months))))
         is_changed = F.col("month").isin(sorted(changed))
         table.replace_months(months, summary.withColumn("refreshed", is_changed))
     return table.read()
 
 
-def _monthly_summary(
-    market: Marketplace, orders: DataFrame, months: Sequence[Month] = ()
-) -> DataFrame:
+def _monthly_summary(market: Marketplace, orders: DataFrame) -> DataFrame:
     tables = Marketplace.from_tables(market_orders=orders, order_payments=market["order_payments"])
     return (
-        order_facts(tables, ("order_id", "purchase_month", "order_status", "payment_total"), months)
+        order_facts(tables, ("order_id", "purchase_month", "order_status", "payment_total"))
         .where(F.col("purchase_month").isNotNull())
         .groupBy(F.col("purchase_month").alias("month"))
         .agg(*measures.named(measures.orders, measures.delivered_orders, measures.sales))

@@ -124,7 +124,10 @@ def linked_review_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = orders.groupBy("group_id").agg(
         F.count("*").alias("group_orders"), F.sum("reviews").alias("group_reviews")
     )
-    return lookup(orders.select("order_id", "group_id"), groups, "group_id", "inner")
+    members = roots.withColumnRenamed("root", "group_id")
+    return lookup(orders, groups, "group_id", "inner", origin=members).select(
+        "order_id", "group_id", "group_orders", "group_reviews"
+    )
 
 
 def _orders_with_several(table: DataFrame, count_as: str) -> DataFrame:

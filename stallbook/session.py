@@ -1,4 +1,4 @@
-"""Session settings and helpers for jobs that write several tables."""
+"""Session settings, and what jobs need to know about and do with their session."""
 
 import tempfile
 import uuid
@@ -19,9 +19,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by bytes, and the narrow rows of one hot key compress very well.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash, without sorting, wherever every measured partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs more than planning a small query.
@@ -43,6 +40,17 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(table: DataFrame) -> int:
+    """The size of everything that a DataFrame reads; huge if Spark does not know it."""
+    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under the shared checkpoint folder, which every executor can reach."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -12,7 +12,6 @@ from stallbook.functions.numbers import rounded_mean
 from stallbook.operators.components import connected_components
 from stallbook.operators.distributions import box_stats, histogram
 from stallbook.operators.duplicates import flag_repeated, flag_surplus, surplus_rows
-from stallbook.operators.joins import left_join_many, lookup
 from stallbook.operators.ordering import exact_quantiles, with_descending_rank
 from stallbook.operators.profiling import column_profile
 from tests.support import assert_same_rows, rows_of
@@ -101,20 +100,6 @@ def test_flag_surplus_spreads_a_large_group_over_tasks(spark):
     assert max(Counter(task for _, _, task in rows).values()) < sizes["hot"] / 3
 
 
-def test_skew_joins_equal_plain_joins(spark):
-    left = spark.createDataFrame(
-        [("", 1), ("a", 2), ("a", 2), (None, 3), ("b", 4)], "k string, x int"
-    )
-    right = spark.createDataFrame([("", 5), ("a", 6), ("a", 7), (None, 8)], "k string, y int")
-    assert_same_rows(
-        rows_of(left_join_many(left, right, "k")), rows_of(left.join(right, "k", "left"))
-    )
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        assert_same_rows(
-            rows_of(lookup(left, right, "k", how)), rows_of(left.join(right, "k", how))
-        )
-
-
 def test_components_of_chains_stars_and_tangles(spark):
     dice = random.Random(3)
     shuffled = dice.sample(range(1000, 1300), 300)

@@ -40,8 +40,8 @@ def fan_out(tmp_path_factory) -> str:
     return write_tables(
         tmp_path_factory.mktemp("fan_out"),
         market_orders=[
-            {"order_id": name, "order_status": "delivered", "order_purchase_timestamp": "2018-01-05"}
-            for name in "abc"
+            {"order_id": one, "order_status": "delivered", "order_purchase_timestamp": "2018-01-05"}
+            for one in "abc"
         ],
         order_items=[dict(zip(item_columns, item), product_id="p") for item in items],
         order_reviews=[
