@@ -31,20 +31,15 @@ def without_byte_order_mark(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record as an array, still in their quotes.
+    """The fields of one record as an array of texts, with quotes undone and nothing trimmed.
 
     Unlike ``from_csv`` this needs no schema, so it tells how many fields a record really has
     and works for files whose headers differ.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
-
-
-def field_text(field: Column) -> Column:
-    """What a field from ``split_fields`` says: quotes undone, nothing trimmed, null if empty."""
-    is_quoted = field.like('"_%"')
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).when(~field.isin("", '""'), field)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
+        F.split(record, ",")
+    )
 
 
 def parse_strictly(text: Column, kind: DataType) -> Column:
@@ -58,3 +53,8 @@ def parse_strictly(text: Column, kind: DataType) -> Column:
     if isinstance(kind, TimestampNTZType):
         return F.when(text.rlike(_TIME), text.try_cast(kind))
     raise TypeError(f"No CSV form is defined for {kind.simpleString()}")
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

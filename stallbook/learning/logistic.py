@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column])
         return F.lit((positives + 1) / (count + 2))
 
     numbers = [feature.cast("double") for feature in features]
-    model = LogisticRegression(regParam=PENALTY / count, maxIter=100, tol=1e-8).fit(
+    # With so few features, this estimator's Newton steps need only a handful of passes.
+    model = GeneralizedLinearRegression(family="binomial", regParam=PENALTY / count).fit(
         examples.select(
             F.col(label).cast("double").alias("label"),
             array_to_vector(F.array(*numbers)).alias("features"),

@@ -1,6 +1,6 @@
 """First looks at any table: sample rows, missing values and summary statistics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,15 @@ from stallbook.functions.columns import column, is_missing
 from stallbook.functions.numbers import or_zero
 from stallbook.functions.times import time_text
 from stallbook.operators.ordering import exact_quantiles
-from stallbook.operators.reshape import as_json_rows, constant_rows, stack, summarise, union_all
+from stallbook.operators.reshape import (
+    RowSpec,
+    as_json_rows,
+    constant_rows,
+    stack,
+    summarise,
+    union_all,
+    union_labelled,
+)
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -52,32 +60,25 @@ def preview(table: DataFrame, n: int = 10) -> DataFrame:
     return table.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("record"))
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """One row per column: place, type, the table's size, and how many values are missing."""
-    fields = table.schema.fields
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: place, type, the table's size and its missing values."""
     rows = F.count("*")
-    profile = summarise(
-        table,
-        (
-            {
+
+    def profile(table: DataFrame) -> Iterator[RowSpec]:
+        for place, field in enumerate(table.schema, start=1):
+            missing = F.count_if(is_missing(field))
+            yield {
                 "column_name": field.name,
                 "position": place,
                 "dtype": field.dataType.simpleString(),
                 "row_count": rows,
-                "null_count": F.count_if(is_missing(field)),
+                "column_count": len(table.schema),
+                "non_null": rows - missing,
+                "null_count": missing,
             }
-            for place, field in enumerate(fields, start=1)
-        ),
-    )
-    return profile.select(
-        "column_name",
-        "position",
-        "dtype",
-        "row_count",
-        F.lit(len(fields)).alias("column_count"),
-        (F.col("row_count") - F.col("null_count")).alias("non_null"),
-        "null_count",
-    )
+
+    profiles = {name: summarise(table, profile(table)) for name, table in tables.items()}
+    return union_labelled("table_name", profiles)
 
 
 def describe_numbers(series: Sequence[Series]) -> DataFrame:

@@ -8,16 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# One output row: a constant or an expression per column name.
+# One output row: a constant or an expression per column name. Rows that are listed together
+# must agree in their names and types.
 RowSpec = Mapping[str, Any]
 
 
-def _row_array(rows: Iterable[RowSpec]) -> Column:
-    return F.array(
-        *(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
-    )
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name."""
     return reduce(DataFrame.unionByName, tables)
@@ -30,12 +25,12 @@ def union_labelled(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def stack(table: DataFrame, rows: Iterable[RowSpec], keep: Iterable[str] = ()) -> DataFrame:
     """Turn each input row into the given rows, which all repeat the ``keep`` columns."""
-    return table.select(*keep, F.inline(_row_array(rows)))
+    return table.select(*keep, _generator(rows))
 
 
 def summarise(table: DataFrame, rows: Iterable[RowSpec]) -> DataFrame:
     """A report whose cells are aggregates over the whole table, all taken in one scan."""
-    return table.agg(_row_array(rows).alias("rows")).select(F.inline("rows"))
+    return table.agg(_generator(rows))
 
 
 def metric_report(table: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
@@ -58,3 +53,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def as_json_rows(table: DataFrame) -> DataFrame:
     """Each row as one JSON ``record``, so that tables with different columns can be stacked."""
     return table.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
+
+
+def _generator(rows: Iterable[RowSpec]) -> Column:
+    rows = list(rows)
+    names = list(rows[0])
+    cells = (F.lit(row[name]) for row in rows for name in names)
+    return F.stack(F.lit(len(rows)), *cells).alias(*names)

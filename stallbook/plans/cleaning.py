@@ -1,17 +1,16 @@
 """From a raw CSV delivery to the typed, checked processed layer."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.profiling import column_profile
-from stallbook.operators.reshape import no_rows, union_labelled
+from stallbook.operators.reshape import no_rows
 from stallbook.quality.duplicates import duplicate_counts
+from stallbook.quality.profiles import column_profiles
 from stallbook.quality.relationships import orphan_key_counts
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, TEXT
-from stallbook.session import cached, run_concurrently
+from stallbook.session import cached, map_concurrently
 from stallbook.sources.files import store
 from stallbook.sources.marketplace import Marketplace
 from stallbook.sources.processed_csv import write_processed
@@ -67,20 +66,18 @@ def write_processed_layer(
     rejected = all_rejected(spark, delivery)
     if strict and (bad := rejected.first()):
         raise BadRecordError(f"{bad.file_name} holds a bad record: {bad.reason}")
-    jobs = {
-        name: partial(write_processed, rows, warehouse.path("processed", name))
-        for name, rows in _good_rows(spark, delivery).items()
-    }
-    jobs["rejected"] = partial(store, rejected, warehouse.path("rejected", "delivery"))
-    return run_concurrently(spark, jobs)["rejected"]
+    good = _good_rows(spark, delivery)
+    map_concurrently(
+        spark, lambda name: write_processed(good[name], warehouse.path("processed", name)), good
+    )
+    return store(rejected, warehouse.path("rejected", "delivery"))
 
 
 def write_checks(warehouse: Warehouse, market: Marketplace) -> dict[str, DataFrame]:
     """Write the null, duplicate and orphan counts of the nine tables to report ``checks``."""
-    profiles = {name: column_profile(market.whole(name)) for name in CORE_TABLES}
     return warehouse.report("checks").replace_all(
         {
-            "nulls": union_labelled("table_name", profiles),
+            "nulls": column_profiles(warehouse.spark, market),
             "duplicates": duplicate_counts(warehouse.spark, market),
             "orphans": orphan_key_counts(warehouse.spark, market),
         }

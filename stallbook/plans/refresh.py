@@ -10,7 +10,7 @@ from stallbook.plans.cleaning import write_checks, write_processed_layer
 from stallbook.plans.modelling import build_star_schema
 from stallbook.plans.staging import replace_staging
 from stallbook.schemas import CORE_SCHEMAS
-from stallbook.session import cached
+from stallbook.session import cached, map_concurrently
 from stallbook.sources import files
 from stallbook.sources.marketplace import Marketplace
 from stallbook.sources.processed_csv import read_processed
@@ -42,12 +42,11 @@ def refresh_warehouse(
         with cached(*(table.records for table in delivery.values())):
             write_processed_layer(warehouse, delivery, strict)
 
+    def reload(name: str) -> DataFrame:
+        return read_processed(spark, warehouse.path("processed", name), CORE_SCHEMAS[name])
+
     def stage() -> None:
-        processed = {
-            name: read_processed(spark, warehouse.path("processed", name), schema)
-            for name, schema in CORE_SCHEMAS.items()
-        }
-        replace_staging(warehouse, processed)
+        replace_staging(warehouse, map_concurrently(spark, reload, CORE_SCHEMAS))
 
     steps = {
         "processed": process,

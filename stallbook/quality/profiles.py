@@ -1,7 +1,5 @@
 """What the tables hold: sizes, types, missing values and distributions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from stallbook.operators import profiling
 from stallbook.operators.profiling import Series
 from stallbook.operators.reshape import summarise, union_labelled
 from stallbook.schemas import CORE_TABLES
-from stallbook.session import run_concurrently
+from stallbook.session import map_concurrently
 from stallbook.sources.marketplace import Marketplace, Source
 from stallbook.sources.warehouse import Output, Warehouse
 
@@ -29,11 +27,7 @@ def table_previews(
 ) -> DataFrame:
     """Any ``n`` rows of each table, as JSON."""
     market = Marketplace.open(spark, source)
-
-    def preview(name: str) -> DataFrame:
-        return profiling.preview(market.whole(name), n)
-
-    previews = run_concurrently(spark, {name: partial(preview, name) for name in tables})
+    previews = map_concurrently(spark, lambda one: profiling.preview(market.whole(one), n), tables)
     return union_labelled("table_name", previews)
 
 
@@ -45,8 +39,12 @@ def profile_tables(spark: SparkSession, source: Source, output: Output = None) -
     market = Marketplace.open(spark, source)
     report = Warehouse.open(spark, output).report("profile")
     report.replace("previews", table_previews(spark, market))
-    profiles = {name: profiling.column_profile(market.whole(name)) for name in CORE_TABLES}
-    return union_labelled("table_name", profiles)
+    return column_profiles(spark, market)
+
+
+def column_profiles(spark: SparkSession, market: Marketplace) -> DataFrame:
+    """The rows of ``profile_tables``, for all stored columns, declared or not."""
+    return profiling.profile_columns(map_concurrently(spark, market.whole, CORE_TABLES))
 
 
 def describe_numeric(

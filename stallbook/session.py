@@ -2,12 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -62,19 +62,37 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/stallbook/run_{uuid.uuid4().hex[:16]}"
 
 
-def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark actions together, so that small ones fill idle executors."""
+def map_concurrently(
+    spark: SparkSession, job: Callable[[str], T], names: Iterable[str]
+) -> dict[str, T]:
+    """Call ``job`` for all table names at once, so that small jobs fill idle executors."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
-        }
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in running.items()}
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings for which the user has not chosen a value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Keep tables cached inside the block. Any query built on the same plan reads the cache."""
-    fresh = [table.persist() for table in tables if not table.storageLevel.useMemory]
+    # Otherwise a summary of a few rows is cached in as many pieces as there are shuffle partitions.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    fresh = [table for table in tables if table.storageLevel == StorageLevel.NONE]
+    for table in fresh:
+        with default_settings(table.sparkSession, coalescing):
+            table.persist()
     try:
         yield
     finally:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stallbook.functions import csv_text
 from stallbook.functions.columns import column
+from stallbook.functions.numbers import or_zero
 from stallbook.operators.joins import lookup
 from stallbook.operators.reshape import no_rows, stack, union_labelled
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, REJECTED_SCHEMA, TEXT
@@ -91,17 +92,18 @@ def read_records(
 ) -> dict[str, CheckedTable]:
     """Parse landed records. Each is a row of its own, so a file of any size is read in parallel."""
     records = records.where(F.col("table_name").isin(*tables))
-    names = csv_text.split_fields(csv_text.without_byte_order_mark(F.col("record_text")))
-    headers = records.where(F.col("record_no") == 0).select(
+    text, is_header = F.col("record_text"), F.col("record_no") == 0
+    names = csv_text.split_fields(csv_text.without_byte_order_mark(text))
+    headers = records.where(is_header).select(
         "table_name", "file_name", F.transform(names, _column_name).alias("header")
     )
+    data = records.where(~is_header).withColumn("fields", csv_text.split_fields(text))
     cells = _header_cells(headers)
-    checked = {}
-    for table in filter(cells.__contains__, tables):
-        of_table = F.col("table_name") == table
-        data = records.where(of_table & (F.col("record_no") != 0))
-        checked[table] = _parse_records(data, headers.where(of_table), cells[table], table)
-    return checked
+    return {
+        table: _parse_records(data, headers, cells[table], table)
+        for table in tables
+        if table in cells
+    }
 
 
 def all_rejected(spark: SparkSession, delivery: Mapping[str, CheckedTable]) -> DataFrame:
@@ -115,8 +117,9 @@ def _is_landed(spark: SparkSession, source: Source) -> bool:
     return isinstance(source, Marketplace) or files.exists(spark, table_path(source, "csv_records"))
 
 
-def _column_name(header_field: Column, place: Column) -> Column:
-    return F.coalesce(csv_text.field_text(header_field), F.concat(F.lit("_c"), place.cast(TEXT)))
+def _column_name(name: Column, place: Column) -> Column:
+    """A column without a name is called by its place, as Spark's reader does it."""
+    return F.when(name == "", F.concat(F.lit("_c"), place.cast(TEXT))).otherwise(name)
 
 
 def _header_cells(headers: DataFrame) -> dict[str, list[Row]]:
@@ -141,24 +144,24 @@ def _header_cells(headers: DataFrame) -> dict[str, list[Row]]:
 def _parse_records(
     data: DataFrame, headers: DataFrame, cells: list[Row], table: str
 ) -> CheckedTable:
-    names = [cell.name for cell in cells]
+    of_table = F.col("table_name") == table
+    data, names = data.where(of_table), [cell.name for cell in cells]
     if all(cell.width == len(cells) for cell in cells):
-        # All files have the same header, so positions fold to constants and nothing is joined.
-        data = data.withColumn("header", F.lit(names))
+        # All files have the same header, so the places are constants and nothing is joined.
+        width = F.lit(len(names))
+        places = {name: names.index(name) for name in names}
     else:
-        data = lookup(data, headers.select("file_name", "header"), "file_name")
+        data = lookup(data, headers.where(of_table).select("file_name", "header"), "file_name")
+        width = or_zero(F.array_size("header"))
+        places = {name: F.array_position("header", name).cast("int") - 1 for name in names}
 
-    found, expected = F.size("fields"), F.size("header")
-    malformed = F.when(F.col("header").isNull(), "the file has no header").when(
-        found != expected, F.format_string("%d fields instead of %d", found, expected)
-    )
-    places = {name: F.array_position("header", name).cast("int") - 1 for name in names}
+    fields, found = F.col("fields"), F.array_size("fields")
     return _check(
-        data.withColumn("fields", csv_text.split_fields(F.col("record_text"))),
+        data,
         CORE_SCHEMAS[table],
-        texts={name: csv_text.field_text(F.get("fields", at)) for name, at in places.items()},
+        texts={name: F.nullif(F.get(fields, place), F.lit("")) for name, place in places.items()},
         origin=F.struct("file_name", "record_no", "record_text"),
-        malformed=malformed,
+        malformed=F.when(found != width, F.format_string("%d fields instead of %d", found, width)),
     )
 
 
@@ -194,8 +197,8 @@ def _check(
     kinds |= {name: TEXT for name in texts if name not in kinds}
     # Filters are not pushed through the generator that ``stack`` makes, so each record is split
     # once and not again for every column that a filter looks at.
-    fields = {name: texts.get(name, F.lit(None).cast(TEXT)) for name in kinds}
-    split = stack(data, [{**fields, "_origin": origin, "_malformed": malformed}])
+    absent = dict.fromkeys(kinds, F.lit(None).cast(TEXT))
+    split = stack(data, [{**absent, **texts, "_origin": origin, "_malformed": malformed}])
 
     values = {name: csv_text.parse_strictly(column(name), kind) for name, kind in kinds.items()}
     misfits = (

@@ -18,11 +18,10 @@ import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.session import run_concurrently, scratch_folder
+from stallbook.session import map_concurrently, scratch_folder
 from stallbook.sources.files import qualified
 from stallbook.sources.marketplace import table_path
 
@@ -59,8 +58,7 @@ class Layer:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several tables at the same time."""
-        jobs = {name: partial(self.replace, name, table) for name, table in tables.items()}
-        return run_concurrently(self.spark, jobs)
+        return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,14 @@
 """Handing each distinct row of a growing table to a function exactly once."""
 
 import os
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.schemas import SCHEMAS
+from stallbook.session import default_settings, is_local
 from stallbook.sources.marketplace import table_path
 
 # The state holds one entry per distinct row ever seen, so it is kept on disk and not on the heap.
@@ -71,7 +71,8 @@ def for_new_rows(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = first_arrivals(stream).writeStream.outputMode("update").foreachBatch(handle)
-    with _state_on_disk(stream.sparkSession):
+    # A stream copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -89,14 +90,9 @@ def landed(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(batch.schema).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not chosen; a stream copies them as it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a state store of its own; one machine needs one per core."""
+    if not is_local(spark):
+        return STATE_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}

@@ -13,7 +13,7 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.distributions import box_stats, histogram
 from stallbook.operators.duplicates import flag_repeated, flag_surplus, surplus_rows
 from stallbook.operators.ordering import exact_quantiles, with_descending_rank
-from stallbook.operators.profiling import column_profile
+from stallbook.operators.profiling import profile_columns
 from tests.support import assert_same_rows, rows_of
 
 DICE = random.Random(7)
@@ -121,7 +121,7 @@ def test_profile_counts_nan_but_not_empty_text_as_missing(spark):
     table = spark.createDataFrame(
         [("", float("nan")), (None, None), (" ", 1.0)], "`a.b` string, x double"
     )
-    assert rows_of(column_profile(table)) == [
-        ("a.b", 1, "string", 3, 2, 2, 1),
-        ("x", 2, "double", 3, 2, 1, 2),
+    assert rows_of(profile_columns({"t": table})) == [
+        ("t", "a.b", 1, "string", 3, 2, 2, 1),
+        ("t", "x", 2, "double", 3, 2, 1, 2),
     ]
