@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.numbers import amount, or_zero, rounded_percent, weighted_sum
 from stallbook.functions.orders import sequence_weighted_value
 from stallbook.model.dimensions import CATEGORY, product_categories
-from stallbook.operators.ranking import extremes, ranked_shares
+from stallbook.operators.ranking import extremes, largest_first, ranked_shares
 from stallbook.sources.marketplace import Marketplace, Source
 
 
@@ -37,17 +37,18 @@ def category_sales(market: Marketplace) -> DataFrame:
 
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Units and revenue of every category, split into goods and freight.
+    """Units and revenue of every category, split into goods and freight, highest first.
 
     The two are summed separately, so an item without freight still brings its price.
     """
-    return category_sales(Marketplace.open(spark, source)).select(
+    revenue = category_sales(Marketplace.open(spark, source)).select(
         CATEGORY,
         "units_sold",
         "product_revenue",
         "freight_revenue",
         amount(F.col("product_revenue") + F.col("freight_revenue")).alias("total_revenue"),
     )
+    return revenue.orderBy(*largest_first("total_revenue", CATEGORY))
 
 
 def category_revenue_extremes(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:

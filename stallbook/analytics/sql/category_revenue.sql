@@ -9,3 +9,4 @@ SELECT product_category,
     (product_revenue + freight_revenue)::DECIMAL(20, 2) AS total_revenue
 FROM order_items JOIN catalog USING (product_id)
 GROUP BY product_category
+ORDER BY total_revenue DESC NULLS FIRST, product_category

@@ -8,10 +8,11 @@ just aggregated by the key, which is the usual case here.
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
+from stallbook.functions.numbers import or_zero, ratio
 from stallbook.session import input_bytes, shuffle_partitions
 
 # Inputs this small are little work even for a single task, and are not sampled.
@@ -31,17 +32,16 @@ def hot_keys(table: DataFrame, *keys: str) -> frozenset[int]:
     """
     if input_bytes(table) <= SMALL_INPUT_BYTES:
         return frozenset()
-    frequent = (
-        table.select(*map(column, keys))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*map(column, keys)).alias("hash"))
-        .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION)
-        .orderBy(F.desc("count"), "hash")
-    )
+    frequent = _sampled_counts(table, keys).where(_is_hot()).orderBy(F.desc("count"), "hash")
     return frozenset(row.hash for row in frequent.take(MAX_HOT_KEYS))
 
 
+def hottest_share(table: DataFrame, *keys: str) -> float:
+    """The estimated share of all rows that the hottest key holds; 0 if no key is hot."""
+    share = ratio(F.max(F.when(_is_hot(), F.col("count"))), F.sum("count"))
+    return _sampled_counts(table, keys).agg(or_zero(share)).first()[0]
+
+
 def salt(
     skewed: DataFrame,
     other: DataFrame,
@@ -67,3 +67,12 @@ def salt(
         other.withColumn(name, F.explode(F.sequence(F.lit(0), spread - 1))),
         [name],
     )
+
+
+def _sampled_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sample = table.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
+    return sample.groupBy(F.xxhash64(*map(column, keys)).alias("hash")).count()
+
+
+def _is_hot() -> Column:
+    return F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION

@@ -42,4 +42,4 @@ def build_order_facts(spark: SparkSession, source: Source, output: Output = None
     """
     facts = order_facts(Marketplace.open(spark, source))
     analytics = Warehouse.open(spark, output).analytics()
-    return analytics.replace(ORDER_FACTS, facts, partition_by="purchase_month").drop(PURCHASED_AT)
+    return analytics.replace_partitioned(ORDER_FACTS, facts, by="purchase_month").drop(PURCHASED_AT)

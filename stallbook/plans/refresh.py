@@ -26,12 +26,14 @@ def refresh_warehouse(
     output: Output = None,
     strict: bool = False,
     run_id: str | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Rebuild the processed, staging and analytics layers, the checks and the report.
 
     Returns the report: units and revenue per category. Every step reads only what earlier steps
     have stored and replaces its own output, so a stopped run can simply be started again. Give
     it the same ``run_id``, such as the delivery's date, and it skips the steps it had finished.
+    For ``buckets`` see ``replace_staging``.
     """
     warehouse = Warehouse.open(spark, output)
     staging = Marketplace.from_folder(spark, warehouse.path("staging"))
@@ -46,7 +48,7 @@ def refresh_warehouse(
         return read_processed(spark, warehouse.path("processed", name), CORE_SCHEMAS[name])
 
     def stage() -> None:
-        replace_staging(warehouse, map_concurrently(spark, reload, CORE_SCHEMAS))
+        replace_staging(warehouse, map_concurrently(spark, reload, CORE_SCHEMAS), buckets)
 
     steps = {
         "processed": process,

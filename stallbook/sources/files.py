@@ -29,6 +29,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of every path that matches a pattern with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    return [found.getPath().getName() for found in file_system.globStatus(location) or ()]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full. The catalog would resolve a relative one against its own folder."""
     file_system, location = _resolve(spark, path)

@@ -61,10 +61,12 @@ class CsvFiles:
     patterns: Mapping[str, str] = field(default_factory=dict)
     single_line: Collection[str] = ()
 
-    def path(self, table: str) -> str:
-        """The glob that matches the table's files."""
-        usual = "{" + f"{table},{table}.csv*,{table}_[0-9]*.csv*" + "}"
-        return f"{self.folder.rstrip('/')}/{self.patterns.get(table, usual)}"
+    def find(self, spark: SparkSession, table: str) -> str | None:
+        """The glob that matches the table's files, if it has any."""
+        usual = [f"{table}/*", table + "{,_[0-9]*}.csv*"]
+        patterns = [self.patterns[table]] if table in self.patterns else usual
+        paths = (f"{self.folder.rstrip('/')}/{pattern}" for pattern in patterns)
+        return next((path for path in paths if files.exists(spark, path)), None)
 
 
 RawSource = Source | CsvFiles
@@ -81,10 +83,13 @@ def read_delivery(
         if _is_landed(spark, source):
             return read_records(Marketplace.open(spark, source)["csv_records"], tables)
         source = CsvFiles(str(source))
-    present = [table for table in tables if files.exists(spark, source.path(table))]
-    if not present:
+    found = {table: path for table in tables if (path := source.find(spark, table))}
+    if not found:
         raise FileNotFoundError(f"{source.folder} holds no CSV files of {', '.join(tables)}")
-    return {table: _read_files(spark, source, table) for table in present}
+    return {
+        table: _read_files(spark, path, table, multi_line=table not in source.single_line)
+        for table, path in found.items()
+    }
 
 
 def read_records(
@@ -165,13 +170,14 @@ def _parse_records(
     )
 
 
-def _read_files(spark: SparkSession, source: CsvFiles, table: str) -> CheckedTable:
-    path = source.path(table)
-    multi_line = table not in source.single_line
-    options = {**csv_text.DIALECT, "multiLine": multi_line, "enforceSchema": False}
-    names = spark.read.options(**options).csv(path).columns
+def _read_files(spark: SparkSession, path: str, table: str, multi_line: bool) -> CheckedTable:
+    folder, _, file_names = path.rpartition("/")
+    reader = spark.read.options(
+        **csv_text.DIALECT, pathGlobFilter=file_names, multiLine=multi_line, enforceSchema=False
+    )
+    names = reader.csv(folder).columns
     as_text = StructType([StructField(name, TEXT) for name in [*names, "_malformed"]])
-    data = spark.read.options(**options).csv(path, as_text, columnNameOfCorruptRecord="_malformed")
+    data = reader.csv(folder, as_text, columnNameOfCorruptRecord="_malformed")
     return _check(
         data,
         CORE_SCHEMAS[table],

@@ -7,7 +7,7 @@ A warehouse is one folder::
     staging/<table>.parquet            typed tables; catalog schema ``staging``
     analytics/<table>.parquet          star schema and summaries; catalog schema ``analytics``
     reports/<report>/<table>.parquet   result tables and check results
-    streams/<stream>/                  tables that streams keep current, with their checkpoints
+    streams/<stream>/                  checkpoints and running totals of the streams
 
 ``<warehouse>/staging`` is itself a valid source for every query.
 """
@@ -19,10 +19,11 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from stallbook.session import map_concurrently, scratch_folder
-from stallbook.sources.files import qualified
+from stallbook.sources.files import names_matching, qualified
 from stallbook.sources.marketplace import table_path
 
 log = logging.getLogger(__name__)
@@ -40,25 +41,43 @@ class Layer:
         """A stored table."""
         return self.spark.read.parquet(table_path(self.folder, name))
 
-    def replace(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table in place of any earlier one, and return it as stored."""
+        return self._save(name, table.write, table.schema)
+
+    def replace_partitioned(self, name: str, table: DataFrame, by: str) -> DataFrame:
+        """``replace`` with a folder per value. Small ones get few files; large ones are split."""
+        writer = table.hint("rebalance", by).write.partitionBy(by)
+        return self._save(name, writer, table.schema).select(*table.columns)
+
+    def replace_bucketed(self, name: str, table: DataFrame, by: str, buckets: int) -> DataFrame:
+        """``replace`` with one sorted file per hash bucket. Only the catalog knows the buckets."""
+        writer = table.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+        return self._save(name, writer, table.schema)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``replace`` several tables at the same time."""
+        return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def register(self) -> None:
+        """Add the folder's tables that the catalog does not know yet to the layer's schema."""
+        catalog = self.spark.catalog
+        for entry in names_matching(self.spark, table_path(self.folder, "*")):
+            name = f"{self.schema}.{entry.removesuffix('.parquet')}"
+            if not catalog.tableExists(name):
+                catalog.createTable(name, f"{self.folder}/{entry}", "parquet")
+            if any(column.isPartition for column in catalog.listColumns(name)):
+                catalog.recoverPartitions(name)
+
+    def _save(self, name: str, writer: DataFrameWriter, columns: StructType) -> DataFrame:
         path = table_path(self.folder, name)
-        writer = table.write
-        if partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            writer = table.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.schema:
             writer.saveAsTable(f"{self.schema}.{name}", format="parquet", path=path)
         else:
             writer.parquet(path)
         log.info("Wrote %s", path)
-        stored = self.spark.read.schema(table.schema).parquet(path)
-        return stored.select(*table.columns) if partition_by else stored
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``replace`` several tables at the same time."""
-        return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        return self.spark.read.schema(columns).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -99,6 +118,15 @@ class Warehouse:
         """The result tables of one report."""
         return Layer(self.spark, self.path("reports", name))
 
+    def register(self) -> None:
+        """Make every stored staging and analytics table available to SQL.
+
+        Needed in a new session that has no metastore, and for the tables that jobs change piece
+        by piece instead of replacing them.
+        """
+        self.staging().register()
+        self.analytics().register()
+
     def _catalog_layer(self, name: str) -> Layer:
         layer = Layer(self.spark, self.path(name), self.schema_prefix + name)
         self.spark.sql(

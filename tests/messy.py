@@ -1,7 +1,7 @@
 """A marketplace made up for the tests, dense with everything that real exports get wrong.
 
 It has nulls wherever they may occur, copies of rows, keys that hold a third of a table, unknown
-references, ties, negative amounts, fractions of seconds, times that summer time skips, and text
+ids, ties, negative amounts, fractions of seconds, times that summer time skips, and text
 that differs only in case, spacing or Unicode form.
 """
 

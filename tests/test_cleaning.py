@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from stallbook import CsvFiles, Warehouse, queries
 from stallbook.definitions import sql_definition
@@ -176,6 +177,16 @@ def test_files_may_have_other_names_and_windows_line_ends(spark, tmp_path):
     assert rows_of(ingest_table(spark, source, "sellers")) == [("s1", None, "VL")]
 
 
+def test_table_may_be_a_folder_but_its_headers_must_agree(spark, tmp_path):
+    (tmp_path / "sellers").mkdir()
+    (tmp_path / "sellers" / "a.csv").write_text("seller_id,seller_state\ns1,VL\n")
+    assert rows_of(ingest_table(spark, tmp_path, "sellers")) == [("s1", None, "VL")]
+
+    (tmp_path / "sellers" / "b.csv").write_text("seller_state,seller_id\nQR,s2\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        ingest_table(spark, tmp_path, "sellers")
+
+
 def test_folder_without_a_delivery_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         queries.refresh_warehouse(spark, tmp_path)

@@ -6,8 +6,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from stallbook import Slicers, queries
+from stallbook import Marketplace, Slicers, queries
+from stallbook.definitions import sql_definition
+from stallbook.model.orders import order_facts
 from stallbook.session import CHECKPOINT_SETTING, scratch_folder
+from tests.support import assert_matches_sql
 
 LAZY_QUERIES = [
     query
@@ -58,6 +61,18 @@ def test_slicers_reach_the_scans_and_unneeded_tables_are_not_read(spark, sample)
     assert re.search(r"PushedFilters: \[[^\]]*\(customer_state,VL", plan)
 
 
+def test_bucketed_staging_joins_orders_without_a_shuffle(spark, sample, tmp_path):
+    queries.load_staging_tables(spark, sample, tmp_path, buckets=4)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    staging = Marketplace.from_catalog(session, "staging")
+
+    totals = order_facts(staging, ["order_id", "item_total", "payment_total", "avg_review_score"])
+    assert "Exchange" not in plan_of(totals)
+    sql = sql_definition(queries.top_cities)
+    assert_matches_sql(queries.top_cities(session, staging), sample, sql)
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark)
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stallbook import Marketplace, queries
+from stallbook import Marketplace, Warehouse, queries
 from stallbook.definitions import sql_definition
 from stallbook.operators import salting
 from stallbook.operators.duplicates import flag_repeated
 from stallbook.operators.joins import left_join_many, lookup
+from stallbook.plans.staging import replace_staging
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 COPIES = 100_000
@@ -86,6 +87,12 @@ def test_salted_query_matches_its_definition(cluster_like, many_keys_are_hot, me
     assert_matches_sql(query(cluster_like, messy), messy, sql_definition(query))
 
 
+def test_table_with_a_hot_key_is_not_bucketed(spark, many_keys_are_hot, messy, tmp_path):
+    tables = Marketplace.open(spark, messy).tables(["market_orders", "order_items"])
+    staged = replace_staging(Warehouse.open(spark, tmp_path), tables, buckets=8)
+    assert [len(table.inputFiles()) for table in staged.values()] == [8, 1]
+
+
 def test_copies_on_every_side_multiply_without_meeting(spark, tmp_path):
     """Plain joins of these tables would have 10^15 rows."""
     one_of_each = {

@@ -1,6 +1,8 @@
 """Streams give the batch answer however rows are ordered, cut up, resent or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,6 +70,20 @@ def test_stream_survives_a_stop_and_resent_files(
     assert_matches_sql(job(spark, source, output), messy, sql_definition(job))
 
 
+def test_stream_keeps_running_until_it_is_stopped(spark, messy, tmp_path):
+    job = queries.stream_daily_orders
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, messy, tmp_path, Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        stream.processAllAvailable()
+        ended_by_itself = running.done()
+        stream.stop()
+    assert not ended_by_itself
+    assert_matches_sql(running.result(), messy, sql_definition(job))
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, messy, tmp_path):
     queries.stream_order_status(spark, messy, tmp_path)
     assert list(tmp_path.rglob("*.changelog"))

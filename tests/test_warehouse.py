@@ -105,6 +105,18 @@ def test_stored_order_facts_replace_old_ones_and_feed_the_dashboard(spark, sampl
     assert expected and rows_of(queries.executive_page(spark, only_facts, slicers)) == expected
 
 
+def test_warehouse_from_another_session_can_be_registered(spark, messy, tmp_path):
+    queries.build_order_facts(spark, messy, tmp_path)
+    Warehouse.open(spark, tmp_path).staging().replace("sellers", spark.range(3))
+    for _ in range(2):
+        Warehouse(spark, str(tmp_path), schema_prefix="reopened_").register()
+    assert spark.table("reopened_staging.sellers").count() == 3
+    assert_same_rows(
+        rows_of(spark.table("reopened_analytics.order_facts")),
+        rows_of(spark.table("analytics.order_facts")),
+    )
+
+
 def test_trial_runs_do_not_touch_the_named_schemas(spark):
     one, other = Warehouse.open(spark, None), Warehouse.open(spark, None)
     assert one.root != other.root
