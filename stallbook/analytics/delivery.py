@@ -18,6 +18,7 @@ from stallbook.operators.joins import collapse_copies, lookup
 from stallbook.operators.profiling import Series, describe_numbers
 from stallbook.operators.ranking import group_total, largest_first, smallest_first
 from stallbook.operators.reshape import metric_report
+from stallbook.operators.salting import hot_keys
 from stallbook.sources.marketplace import Marketplace, Source
 
 
@@ -119,9 +120,9 @@ def delivery_by_state(spark: SparkSession, source: Source) -> DataFrame:
         rounded_mean(weighted_sum(days, weight), weighted_count(days, weight)).alias(f"avg_{days}")
         for days in ("delivery_days", "delay_days")
     )
-    states = counted_customers(market, "customer_state")
+    hot = hot_keys(market["market_orders"], "customer_id")
     return (
-        lookup(orders, states, "customer_id", "inner", origin=market["market_orders"])
+        lookup(orders, counted_customers(market, "customer_state"), "customer_id", "inner", hot)
         .groupBy(F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("delivered_orders"), *means)
         .orderBy(*largest_first("avg_delivery_days", "state"))

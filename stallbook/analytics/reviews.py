@@ -17,6 +17,7 @@ from stallbook.functions.orders import delay_days, is_delivered, is_negative_rev
 from stallbook.model.dimensions import CATEGORY, ENGLISH_CATEGORY, product_categories
 from stallbook.operators.joins import collapse_copies, left_join_many, lookup
 from stallbook.operators.ranking import extremes, group_total, largest_first
+from stallbook.operators.salting import NO_HOT_KEYS
 from stallbook.sources.marketplace import Marketplace, Source
 
 
@@ -80,7 +81,7 @@ def category_performance(spark: SparkSession, source: Source) -> DataFrame:
     score_sum = weighted_sum(or_zero("review_score"), "units")
     reviews = market["order_reviews"].select("order_id", "review_id", "review_score")
     return (
-        left_join_many(_order_categories(market), reviews, "order_id", origin=market["order_items"])
+        left_join_many(_order_categories(market), reviews, "order_id", NO_HOT_KEYS)
         .groupBy(F.col(CATEGORY).alias(ENGLISH_CATEGORY))
         .agg(
             F.count_distinct("order_id").alias("orders_containing_category"),

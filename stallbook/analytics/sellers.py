@@ -9,6 +9,7 @@ from stallbook.model.orders import distinct_orders, review_totals
 from stallbook.operators.joins import collapse_copies, lookup
 from stallbook.operators.ordering import with_descending_rank
 from stallbook.operators.ranking import largest_first, top_k
+from stallbook.operators.salting import hot_keys
 from stallbook.sources.marketplace import Marketplace, Source
 
 SELLER = ("seller_id", "seller_city", "seller_state")
@@ -90,7 +91,7 @@ def _seller_service(market: Marketplace) -> DataFrame:
     ).join(review_totals(market), "order_id", "full")
     seller_orders = market["order_items"].select("seller_id", "order_id").distinct()
     return (
-        lookup(seller_orders, outcomes, "order_id", origin=market["order_items"])
+        lookup(seller_orders, outcomes, "order_id", hot=hot_keys(market["order_items"], "order_id"))
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -6,6 +6,7 @@ from stallbook.functions.numbers import amount
 from stallbook.functions.orders import sequence_weighted_value
 from stallbook.model.dimensions import ENGLISH_CATEGORY, SOURCE_CATEGORY, dim_products
 from stallbook.operators.joins import left_join_many
+from stallbook.operators.salting import hot_keys
 from stallbook.schemas import SCHEMAS
 from stallbook.sources.marketplace import Marketplace, Source
 
@@ -27,7 +28,7 @@ def items_with_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """
     market = Marketplace.open(spark, source)
     scores = market["order_reviews"].select("order_id", "review_score")
-    items = fact_order_items(spark, market)
-    return left_join_many(items, scores, "order_id", origin=market["order_items"]).select(
+    items, hot = fact_order_items(spark, market), hot_keys(market["order_items"], "order_id")
+    return left_join_many(items, scores, "order_id", hot).select(
         *FACT_COLUMNS, amount(sequence_weighted_value()).alias("total_order_value"), "review_score"
     )

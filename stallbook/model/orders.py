@@ -18,6 +18,7 @@ from stallbook.functions.columns import ColumnOrName
 from stallbook.functions.numbers import or_zero, total
 from stallbook.functions.orders import PERSON, PURCHASED_AT
 from stallbook.operators.joins import collapse_copies, lookup
+from stallbook.operators.salting import hot_keys
 from stallbook.sources.marketplace import Marketplace
 
 ORDER_FACTS = "order_facts"
@@ -92,7 +93,8 @@ def review_totals(market: Marketplace) -> DataFrame:
 def with_customer(market: Marketplace, orders: DataFrame, *columns: str) -> DataFrame:
     """Add columns of each order's customer, null for an unknown one."""
     customers = collapse_copies(market["customers"], "customer_id", *columns)
-    return lookup(orders, customers, "customer_id", origin=market["market_orders"])
+    hot = hot_keys(market["market_orders"], "customer_id")
+    return lookup(orders, customers, "customer_id", hot=hot)
 
 
 def order_facts(

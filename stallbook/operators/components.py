@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
 from stallbook.operators.reshape import stack
+from stallbook.operators.salting import HotKeys, hot_keys
 from stallbook.session import scratch_folder
 from stallbook.sources.files import store
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         downward = store(downward.distinct(), next(slots))
         if _only_stars(downward):
             return downward
-        downward = _small_star(_large_star(downward), origin=downward)
+        downward = _small_star(_large_star(downward), hot_keys(downward, "node"))
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
@@ -41,11 +42,11 @@ def _large_star(downward: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(downward: DataFrame, origin: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Tie every node and all its smaller neighbours to the smallest of them."""
     smallest = downward.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(downward, smallest, "node", "inner", origin).select(
+    return lookup(downward, smallest, "node", "inner", hot_nodes).select(
         moved.alias("node"), F.col("smallest").alias("root")
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, column
-from stallbook.operators.salting import hot_keys, salt
+from stallbook.operators.salting import NO_HOT_KEYS, HotKeys, hot_keys, salt
 
 
 def collapse_copies(
@@ -31,52 +31,46 @@ def collapse_copies(
     of copies, which is the weight that the row would have had in a plain join.
     """
     narrow = table.select(key, *columns)
-    if count_as is None:
-        return narrow.dropDuplicates([key])
     kept = [F.first(name).alias(name) for name in narrow.columns[1:]]
-    return narrow.groupBy(key).agg(*kept, F.count("*").alias(count_as))
+    collapsed = narrow.groupBy(key).agg(*kept, F.count("*").alias(count_as or "_copies"))
+    return collapsed if count_as else collapsed.drop("_copies")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", origin: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows``, which may have hot keys, with ``table``.
+    """An inner, left, semi or anti join of ``rows`` with a ``table`` that has few rows per key.
 
-    If ``rows`` is costly to compute, name as ``origin`` the stored table that its keys come
-    from, and that is sampled instead.
+    ``rows`` is sampled for hot keys. If it is costly to compute, pass as ``hot`` the
+    ``hot_keys`` of the stored table that it comes from.
     """
-    hot = hot_keys(rows if origin is None else origin, key)
-    rows, table, salts = salt(rows, table, [key], hot)
-    return rows.join(table, [key, *salts], how).drop(*salts)
+    rows, table, salts = salt(rows, table, [key], hot_keys(rows, key) if hot is None else hot)
+    joined = rows.join(table, [key, *salts], how)
+    return joined.drop(*salts) if salts else joined
 
 
 def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, origin: DataFrame | None = None
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """A left join in which either side may have hot keys. ``origin`` is that of ``left``.
+    """A left join in which either side may have hot keys. ``hot`` is as in ``lookup``.
 
     Once the right side's rows of a key are spread out, no single task can tell that a left row
     has no match. In that case the unmatched rows are found separately.
     """
     right = right.where(column(key).isNotNull())
-    hot_left = hot_keys(left if origin is None else origin, key)
-    hot_right = hot_keys(right, key) - hot_left
+    hot_left, hot_right = hot_keys(left, key) if hot is None else hot, hot_keys(right, key)
     if not hot_right:
-        return lookup(left, right, key, "left", origin)
+        return lookup(left, right, key, "left", hot_left)
 
-    unmatched = lookup(left, right.select(key).distinct(), key, "left_anti", origin)
-    left, right, left_salts = salt(left, right, [key], hot_left, "_left_salt")
+    unmatched = lookup(left, right.select(key).distinct(), key, "left_anti", hot_left)
+    left, right, left_salts = salt(left, right, [key], hot_left - hot_right, "_left_salt")
     right, left, right_salts = salt(right, left, [key], hot_right, "_right_salt")
     matched = left.join(right, [key, *left_salts, *right_salts]).drop(*left_salts, *right_salts)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def null_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot: frozenset[int] = frozenset(),
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Join on keys of which nulls equal each other. ``hot`` are the left side's ``hot_keys``."""
     left, right, salts = salt(left, right, keys, hot)

@@ -8,46 +8,42 @@ just aggregated by the key, which is the usual case here.
 from collections.abc import Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
-from stallbook.functions.numbers import or_zero, ratio
 from stallbook.session import input_bytes, shuffle_partitions
 
 # Inputs this small are little work even for a single task, and are not sampled.
 SMALL_INPUT_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 10_000
-# Any key beyond these holds under a thousandth of the rows, and is joined in the plain way.
-MAX_HOT_KEYS = 1_000
+
+# The hashes of some key values.
+HotKeys = frozenset[int]
+NO_HOT_KEYS: HotKeys = frozenset()
 
 
 @lru_cache(maxsize=32)
-def hot_keys(table: DataFrame, *keys: str) -> frozenset[int]:
-    """Hashes of the keys that hold the most rows, null included, estimated from a sample.
+def hot_keys(table: DataFrame, *keys: str, partitions: int | None = None) -> HotKeys:
+    """The keys, null included, that would each fill half a partition, estimated from a sample.
 
-    The answer decides only how the work is spread, never what a join returns. It is remembered
-    for the DataFrame, so the queries of one report sample a table once.
+    By that definition there are at most twice as many as ``partitions``, which defaults to the
+    session's shuffle partitions. The answer decides only how work is spread, never what a join
+    returns. It is remembered for the DataFrame, so the queries of a report sample a table once.
     """
     if input_bytes(table) <= SMALL_INPUT_BYTES:
-        return frozenset()
-    frequent = _sampled_counts(table, keys).where(_is_hot()).orderBy(F.desc("count"), "hash")
-    return frozenset(row.hash for row in frequent.take(MAX_HOT_KEYS))
-
-
-def hottest_share(table: DataFrame, *keys: str) -> float:
-    """The estimated share of all rows that the hottest key holds; 0 if no key is hot."""
-    share = ratio(F.max(F.when(_is_hot(), F.col("count"))), F.sum("count"))
-    return _sampled_counts(table, keys).agg(or_zero(share)).first()[0]
+        return NO_HOT_KEYS
+    sample = table.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(F.xxhash64(*map(column, keys)).alias("hash")).count()
+    halves = 2 * (partitions or shuffle_partitions(table.sparkSession))
+    needed = F.greatest(F.sum("count") / halves, F.lit(MIN_HOT_ROWS * SAMPLE_FRACTION))
+    hot = counts.where(F.col("count") >= counts.agg(needed).scalar())
+    return frozenset(row.hash for row in hot.collect())
 
 
 def salt(
-    skewed: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    hot: frozenset[int],
-    name: str = "_salt",
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "_salt"
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare two sides for a join, and name the columns that it must match besides the keys.
 
@@ -67,12 +63,3 @@ def salt(
         other.withColumn(name, F.explode(F.sequence(F.lit(0), spread - 1))),
         [name],
     )
-
-
-def _sampled_counts(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sample = table.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
-    return sample.groupBy(F.xxhash64(*map(column, keys)).alias("hash")).count()
-
-
-def _is_hot() -> Column:
-    return F.col("count") >= MIN_HOT_ROWS * SAMPLE_FRACTION

@@ -7,6 +7,7 @@ from stallbook.dashboard import measures
 from stallbook.functions.orders import purchase_month
 from stallbook.model.orders import bought_in, order_facts
 from stallbook.operators.joins import lookup
+from stallbook.operators.salting import hot_keys
 from stallbook.schemas import BIGINT, ORDER_COLUMNS, TIME
 from stallbook.session import cached
 from stallbook.sources.marketplace import Marketplace, Source
@@ -98,10 +99,11 @@ def refresh_changed_months(spark: SparkSession, source: Source, output: Output =
         table.create(_monthly_summary(market, orders).withColumn("refreshed", F.lit(False)))
 
     latest = latest_updates(market["order_updates"]).select(*ORDER_COLUMNS)
-    versions = lookup(orders, latest, "order_id", "left_semi").unionByName(latest)
+    hot = hot_keys(orders, "order_id")
+    versions = lookup(orders, latest, "order_id", "left_semi", hot).unionByName(latest)
     changed = distinct_months(versions.select(purchase_month().alias("month")), "month") - {None}
     if months := sorted(changed | refreshed_before):
-        unchanged = lookup(orders.where(bought_in(months)), latest, "order_id", "left_anti", orders)
+        unchanged = lookup(orders.where(bought_in(months)), latest, "order_id", "left_anti", hot)
         summary = _monthly_summary(market, unchanged.unionByName(latest.where(bought_in(months))))
         is_changed = F.col("month").isin(sorted(changed))
         table.replace_months(months, summary.withColumn("refreshed", is_changed))

@@ -9,6 +9,7 @@ from stallbook.operators.duplicates import flag_repeated, flag_surplus, surplus_
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import largest_first, top_k
 from stallbook.operators.reshape import summarise, union_labelled
+from stallbook.operators.salting import hot_keys
 from stallbook.sources.marketplace import Marketplace, Source
 
 WHOLE_ROW = "*"
@@ -124,8 +125,7 @@ def linked_review_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = orders.groupBy("group_id").agg(
         F.count("*").alias("group_orders"), F.sum("reviews").alias("group_reviews")
     )
-    members = roots.withColumnRenamed("root", "group_id")
-    return lookup(orders, groups, "group_id", "inner", origin=members).select(
+    return lookup(orders, groups, "group_id", "inner", hot_keys(roots, "root")).select(
         "order_id", "group_id", "group_orders", "group_reviews"
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stallbook.functions import orders as terms
 from stallbook.functions.numbers import total_or_zero
 from stallbook.operators.joins import left_join_many, lookup
-from stallbook.sources.files import read_or_empty
+from stallbook.sources.files import read_or_empty, store
 from stallbook.sources.marketplace import Marketplace, table_path
 from stallbook.sources.warehouse import Output, Warehouse
 from stallbook.streaming.arrivals import CATCH_UP, Pace, for_new_rows, landed, read_stream
@@ -151,7 +151,8 @@ def stream_negative_reviews(
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         new = landed(spark, batch, f"{folder}/batch")
-        alerts = left_join_many(new, _of_same_orders(sellers, new), "order_id")
+        involved = store(_of_same_orders(sellers, new), f"{folder}/sellers")
+        alerts = left_join_many(new, involved, "order_id")
         alerts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     negative = (

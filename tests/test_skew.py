@@ -11,6 +11,7 @@ from stallbook.definitions import sql_definition
 from stallbook.operators import salting
 from stallbook.operators.duplicates import flag_repeated
 from stallbook.operators.joins import left_join_many, lookup
+from stallbook.operators.salting import hot_keys
 from stallbook.plans.staging import replace_staging
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
@@ -29,7 +30,7 @@ def cluster_like(spark, monkeypatch) -> SparkSession:
 
 @pytest.fixture
 def many_keys_are_hot(monkeypatch) -> None:
-    """Every key with three rows is salted."""
+    """Three rows are enough to make a key hot."""
     monkeypatch.setattr(salting, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(salting, "MIN_HOT_ROWS", 3)
 
@@ -41,9 +42,10 @@ def many_keys_are_hot(monkeypatch) -> None:
         (None, lambda skewed, totals: lookup(skewed, totals, "key")),
         (0, lambda skewed, totals: lookup(skewed, totals, "key", "left_semi")),
         (0, lambda skewed, totals: left_join_many(totals, skewed, "key")),
+        (0, lambda skewed, totals: left_join_many(totals, skewed, "key", hot_keys(skewed, "key"))),
         (None, lambda skewed, totals: flag_repeated(skewed, ["key"])),
     ],
-    ids=["left", "null_key", "semi", "hot_right_side", "flagging"],
+    ids=["left", "null_key", "semi", "hot_right_side", "hot_on_both_sides", "flagging"],
 )
 def test_copies_that_fill_a_third_of_a_table_are_spread_over_tasks(cluster_like, hot_key, join):
     cluster_like.conf.set("spark.sql.shuffle.partitions", "32")
@@ -87,9 +89,9 @@ def test_salted_query_matches_its_definition(cluster_like, many_keys_are_hot, me
     assert_matches_sql(query(cluster_like, messy), messy, sql_definition(query))
 
 
-def test_table_with_a_hot_key_is_not_bucketed(spark, many_keys_are_hot, messy, tmp_path):
-    tables = Marketplace.open(spark, messy).tables(["market_orders", "order_items"])
-    staged = replace_staging(Warehouse.open(spark, tmp_path), tables, buckets=8)
+def test_table_with_a_hot_key_is_not_bucketed(cluster_like, many_keys_are_hot, messy, tmp_path):
+    tables = Marketplace.open(cluster_like, messy).tables(["market_orders", "order_items"])
+    staged = replace_staging(Warehouse.open(cluster_like, tmp_path), tables, buckets=8)
     assert [len(table.inputFiles()) for table in staged.values()] == [8, 1]
 
 
