@@ -18,6 +18,9 @@ DIALECT = {
 # length is matched without backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# Any number of finished fields, and then a quoted one that the text ends in the middle of.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 # The written forms that count as values. Spark's casts alone accept far more, such as
 # padded numbers, exponents and dates without a time.
 _INTEGER = r"\A-?[0-9]+(\.0)?\z"
@@ -30,6 +33,11 @@ def without_byte_order_mark(record: Column) -> Column:
     return F.regexp_replace(record, r"\A\x{FEFF}", "")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts on this line goes on in the next."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record as an array of texts, with quotes undone and nothing trimmed.
 

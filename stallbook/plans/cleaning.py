@@ -1,5 +1,6 @@
 """From a raw CSV delivery to the typed, checked processed layer."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from stallbook.sources.processed_csv import write_processed
 from stallbook.sources.raw_csv import CheckedTable, RawSource, all_rejected, read_delivery
 from stallbook.sources.warehouse import Output, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class BadRecordError(ValueError):
     """A delivery that is read in strict mode holds a bad record."""
@@ -66,6 +69,8 @@ def write_processed_layer(
     rejected = all_rejected(spark, delivery)
     if strict and (bad := rejected.first()):
         raise BadRecordError(f"{bad.file_name} holds a bad record: {bad.reason}")
+    if missing := [name for name in CORE_TABLES if name not in delivery]:
+        log.warning("The delivery lacks %s", ", ".join(missing))
     good = _good_rows(spark, delivery)
     map_concurrently(
         spark, lambda name: write_processed(good[name], warehouse.path("processed", name)), good

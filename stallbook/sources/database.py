@@ -74,7 +74,7 @@ class Database:
         The database does the counting, so the table does not travel through a connection.
         """
         columns = self.read(spark, name).columns
-        quoted = ('"' + column.replace('"', '""') + '"' for column in columns)
+        quoted = ('"' + one.replace('"', '""') + '"' for one in columns)
         nulls_in_row = " + ".join(f"CASE WHEN {one} IS NULL THEN 1 ELSE 0 END" for one in quoted)
         totals = self._query(
             spark,

@@ -9,10 +9,10 @@ its type. It is then set aside whole, with the reason; a bad value never just tu
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -22,12 +22,17 @@ from stallbook.functions.numbers import or_zero
 from stallbook.operators.joins import lookup
 from stallbook.operators.reshape import no_rows, stack, union_labelled
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, REJECTED_SCHEMA, TEXT
+from stallbook.session import map_concurrently, scratch_folder
 from stallbook.sources import files
+from stallbook.sources.csv_lines import lines_to_records
 from stallbook.sources.marketplace import Marketplace, Source, table_path
 
 # More distinct header cells than this means that files start with data instead of a header.
 MAX_HEADER_CELLS = 10_000
 
+# A file up to this size is read by one task. So is any gzip file, which cannot be split.
+LARGE_FILE_BYTES = 1 << 30
+
 _REJECTION = "_rejection"
 
 
@@ -52,14 +57,10 @@ class CsvFiles:
 
     A table is looked for as ``<table>.csv``, ``<table>_<number>.csv`` or a folder ``<table>``,
     unless ``patterns`` gives another glob for it. All its files must have the same header.
-
-    Spark cannot split a file whose records may span lines. Name in ``single_line`` the tables
-    whose records never do, and even one huge file of theirs is read in parallel.
     """
 
     folder: str
     patterns: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
 
     def find(self, spark: SparkSession, table: str) -> str | None:
         """The glob that matches the table's files, if it has any."""
@@ -86,10 +87,7 @@ def read_delivery(
     found = {table: path for table in tables if (path := source.find(spark, table))}
     if not found:
         raise FileNotFoundError(f"{source.folder} holds no CSV files of {', '.join(tables)}")
-    return {
-        table: _read_files(spark, path, table, multi_line=table not in source.single_line)
-        for table, path in found.items()
-    }
+    return map_concurrently(spark, lambda table: _read_files(spark, found[table], table), found)
 
 
 def read_records(
@@ -170,11 +168,25 @@ def _parse_records(
     )
 
 
-def _read_files(spark: SparkSession, path: str, table: str, multi_line: bool) -> CheckedTable:
+def _read_files(spark: SparkSession, path: str, table: str) -> CheckedTable:
+    """Read a table's files in the cheapest way that leaves no large one to a single task."""
     folder, _, file_names = path.rpartition("/")
-    reader = spark.read.options(
-        **csv_text.DIALECT, pathGlobFilter=file_names, multiLine=multi_line, enforceSchema=False
-    )
+
+    def reader() -> DataFrameReader:
+        return spark.read.option("pathGlobFilter", file_names)
+
+    worth_splitting = (F.col("length") > LARGE_FILE_BYTES) & ~F.col("path").endswith(".gz")
+    if reader().load(folder, "binaryFile").where(worth_splitting).isEmpty():
+        return _parse_files(reader().option("multiLine", True), folder, table)
+    if reader().text(folder).where(csv_text.ends_inside_quotes(F.col("value"))).isEmpty():
+        return _parse_files(reader(), folder, table)
+    records = lines_to_records(reader().text(folder, lineSep="\n"))
+    landed = files.store(records.withColumn("table_name", F.lit(table)), scratch_folder(spark))
+    return read_records(landed, [table])[table]
+
+
+def _parse_files(reader: DataFrameReader, folder: str, table: str) -> CheckedTable:
+    reader = reader.options(**csv_text.DIALECT, enforceSchema=False)
     names = reader.csv(folder).columns
     as_text = StructType([StructField(name, TEXT) for name in [*names, "_malformed"]])
     data = reader.csv(folder, as_text, columnNameOfCorruptRecord="_malformed")

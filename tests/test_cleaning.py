@@ -3,6 +3,7 @@
 import csv
 import datetime
 import io
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -10,13 +11,17 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from stallbook import CsvFiles, Warehouse, queries
 from stallbook.definitions import sql_definition
 from stallbook.plans import refresh
 from stallbook.plans.cleaning import BadRecordError, ingest_table
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, DOUBLE, INT, MONEY, TIME
+from stallbook.sources import csv_lines, raw_csv
 from stallbook.sources.processed_csv import read_processed
+from tests.messy import csv_line
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, write_tables
 
 FORMS = {
@@ -156,19 +161,56 @@ def test_strict_mode_fails_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_files_are_read_like_landed_records(spark, messy, tmp_path):
-    tables = ("products", "market_orders")
+@pytest.fixture
+def small_blocks(spark, monkeypatch) -> SparkSession:
+    """A session in which every file counts as large and is read in blocks of a few lines."""
+    monkeypatch.setattr(raw_csv, "LARGE_FILE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    return session
+
+
+@pytest.mark.parametrize("session", ["spark", "small_blocks"])
+@pytest.mark.parametrize("table", ["products", "market_orders"])
+def test_files_are_read_like_landed_records(request, messy, tmp_path, session, table):
+    spark = request.getfixturevalue(session)
     good, bad = read_plainly(messy)
-    source = CsvFiles(as_files(messy, tmp_path / "raw", tables), single_line=["market_orders"])
-    for table in tables:
-        ingested = ingest_table(spark, source, table, tmp_path)
-        assert_same_rows(rows_of(ingested), (row.values() for row in good[table]))
-        assert ingested.count() == len(good[table])
-        kept = rows_of(spark.read.parquet(f"{tmp_path}/rejected/{table}"), "record_text")
-        assert_same_rows(
-            (fields_of(text) for (text,) in kept),
-            (fields_of(one["record_text"]) for one in bad[table]),
-        )
+    ingested = ingest_table(spark, as_files(messy, tmp_path / "raw", [table]), table, tmp_path)
+    assert_same_rows(rows_of(ingested), (row.values() for row in good[table]))
+    assert ingested.count() == len(good[table])
+    kept = rows_of(spark.read.parquet(f"{tmp_path}/rejected/{table}"), "record_text")
+    assert_same_rows(
+        (fields_of(text) for (text,) in kept),
+        (fields_of(one["record_text"]) for one in bad[table]),
+    )
+
+
+def test_large_files_are_cut_into_exactly_their_records(small_blocks, tmp_path):
+    # Random records full of quotes and line breaks, made up for this test.
+    dice = random.Random(2)
+
+    def record() -> str:
+        fields = ["".join(dice.choices('a",\n\r', k=dice.randrange(6))) for _ in range(3)]
+        return csv_line(fields) + dice.choice(["", "", ',a stray 5" quote'])
+
+    expected = []
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n\r\n")):
+        records = [record() for _ in range(600)]
+        records.insert(300, csv_line(["several blocks\n" * 200, "long"]))
+        (tmp_path / name).write_text(line_end.join(["", *records]), newline="")
+        expected += [(name, number, text) for number, text in enumerate(records)]
+
+    lines = small_blocks.read.text(str(tmp_path), lineSep="\n")
+    found = rows_of(csv_lines.lines_to_records(lines))
+    assert lines.rdd.getNumPartitions() > 40
+    assert_same_rows(((Path(path).name, *rest) for path, *rest in found), expected)
+
+
+def test_unclosed_quote_does_not_swallow_a_large_file(small_blocks, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 300)
+    (tmp_path / "sellers.csv").write_text('seller_id,seller_city\ns,"open\n' + "s,city\n" * 400)
+    with pytest.raises(PySparkException, match="never closed"):
+        ingest_table(small_blocks, tmp_path, "sellers")
 
 
 def test_files_may_have_other_names_and_windows_line_ends(spark, tmp_path):
