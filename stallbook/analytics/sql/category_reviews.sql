@@ -4,7 +4,7 @@ WITH catalog AS (
 )
 SELECT product_category,
     count(DISTINCT review_id) AS review_count,
-    (round(avg(100 * review_score)) / 100)::DECIMAL(12, 2) AS avg_review_score,
+    (round(avg(100 * review_score::BIGINT)) / 100)::DECIMAL(12, 2) AS avg_review_score,
     min(review_score) AS min_score,
     max(review_score) AS max_score
 FROM catalog JOIN order_items USING (product_id) JOIN order_reviews USING (order_id)

@@ -130,9 +130,6 @@ def leaders_and_laggards(
 
 def _orders_by_month(market: Marketplace, slicers: Slicers, *columns: str) -> DataFrame:
     """Paid amounts and ``month`` of the orders in the selected months and those just before."""
-    orders = sliced_orders(
-        market,
-        slicers.with_previous_months(),
-        *("order_id", "purchase_month", "payment_total", *columns),
-    )
+    widened = slicers.with_previous_months()
+    orders = sliced_orders(market, widened, "order_id", "purchase_month", "payment_total", *columns)
     return orders.withColumnRenamed("purchase_month", "month").where(F.col("month").isNotNull())

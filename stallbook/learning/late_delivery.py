@@ -11,7 +11,7 @@ from stallbook.functions.orders import ESTIMATED_AT, PURCHASED_AT
 from stallbook.functions.times import seconds_between
 from stallbook.learning.logistic import fit_probability, ranking_quality
 from stallbook.model.orders import with_customer
-from stallbook.operators.joins import collapse_copies
+from stallbook.operators.joins import collapse_copies, lookup_code
 from stallbook.operators.ranking import group_total
 from stallbook.session import scratch_folder
 from stallbook.sources.files import store
@@ -40,7 +40,7 @@ def late_delivery_model(
     enriched = orders
     for group in ("customer_state", "month"):
         habits = store(_habits(orders.where(is_training), group), f"{folder}/{group}")
-        enriched = enriched.join(habits, group, "left")
+        enriched = lookup_code(enriched, habits, group)
 
     features = [
         F.col("log_promise"),

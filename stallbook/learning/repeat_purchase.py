@@ -20,6 +20,9 @@ from stallbook.sources.warehouse import Output, Warehouse
 TEST_FROM = datetime.date(2018, 3, 1)
 SCORE_IF_UNREVIEWED = 4
 
+# What the model knows about a first order besides its score.
+TRAITS = ("delivered", "late", "payment_total", "most_installments")
+
 
 def repeat_purchase_model(
     spark: SparkSession, source: Source, output: Output = None, test_from: datetime.date = TEST_FROM
@@ -44,29 +47,27 @@ def repeat_purchase_model(
     scores = {"model": probability, "highest_score_first": score}
     quality = ranking_quality(buyers.where(F.col("split") == "test"), "repeated", scores)
     Warehouse.open(spark, output).report("repeat_purchase_model").replace("quality", quality)
-    return buyers.select(
-        *(PERSON, "first_order_id", "first_score", "repeated", "split"),
-        probability.alias("repeat_probability"),
-    )
+    return buyers.withColumn("repeat_probability", probability).drop(*TRAITS)
 
 
 def _buyers(market: Marketplace, test_from: datetime.date) -> DataFrame:
     orders = (
         collapse_copies(
             market["market_orders"].where(F.col(PURCHASED_AT).isNotNull()),
-            *("order_id", "customer_id", PURCHASED_AT),
+            "order_id",
+            "customer_id",
+            PURCHASED_AT,
             terms.is_delivered().alias("delivered"),
             terms.is_late().alias("late"),
         )
         .join(review_totals(market), "order_id", "left")
         .join(payment_totals(market), "order_id", "left")
     )
-    traits = ("delivered", "late", "payment_total", "most_installments")
-    return first_orders(with_customer(market, orders, PERSON), "lowest_score", *traits).select(
+    return first_orders(with_customer(market, orders, PERSON), "lowest_score", *TRAITS).select(
         PERSON,
         F.col("order_id").alias("first_order_id"),
         F.col("lowest_score").alias("first_score"),
         (F.col("orders") > 1).alias("repeated"),
         F.when(terms.purchase_date() < test_from, "train").otherwise("test").alias("split"),
-        *traits,
+        *TRAITS,
     )

@@ -46,8 +46,10 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     )
     spending, orders, recency = features
 
+    # No pass makes groups looser, so starting from the better split keeps the promise above.
     cuts = exact_quantiles(buyers, "total_paid", QUARTILES).first()
     by_quartile = sum((F.col("total_paid") > F.lit(cut)).cast("int") for cut in cuts)
+    # Returning buyers, lapsed ones, and recent ones who spent much or little.
     by_habit = F.when(orders > 0, 0).when(recency > 0.5, 1).when(spending > 0, 2).otherwise(3)
     best = max(_clustering(buyers, features, start) for start in (by_quartile, by_habit))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions import times
 from stallbook.functions.orders import PURCHASED_AT
+from stallbook.operators.joins import lookup_code
 from stallbook.sources.marketplace import Marketplace, Source
 
 SOURCE_CATEGORY = "product_category_name"
@@ -61,4 +62,4 @@ def product_categories(market: Marketplace) -> DataFrame:
 def translate(market: Marketplace, products: DataFrame) -> DataFrame:
     """Add the English name of each row's source category, null where there is none."""
     names = market["category_translation"].select(SOURCE_CATEGORY, ENGLISH_CATEGORY)
-    return products.join(names, SOURCE_CATEGORY, "left")
+    return lookup_code(products, names, SOURCE_CATEGORY)

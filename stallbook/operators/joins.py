@@ -9,8 +9,8 @@ The queries use two patterns:
   a sample and salt them (see ``stallbook.operators.salting``). Without hot keys they are plain
   joins.
 
-Neither forces a broadcast. Spark broadcasts a side when its size allows, and shuffles it
-otherwise.
+Neither forces a broadcast: Spark broadcasts a side when its size allows, and shuffles it
+otherwise. Only ``lookup_code`` asks for one, after checking the size itself.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, column
 from stallbook.operators.salting import NO_HOT_KEYS, HotKeys, hot_keys, salt
+from stallbook.session import input_bytes
+
+CODE_LIST_BYTES = 1 << 20
 
 
 def collapse_copies(
@@ -49,6 +52,13 @@ def lookup(
     return joined.drop(*salts) if salts else joined
 
 
+def lookup_code(rows: DataFrame, code_list: DataFrame, key: str) -> DataFrame:
+    """A left join with a list that is expected to be short, and is broadcast if it really is."""
+    if input_bytes(code_list) <= CODE_LIST_BYTES:
+        return rows.join(F.broadcast(code_list), key, "left")
+    return lookup(rows, code_list, key)
+
+
 def left_join_many(
     left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -58,7 +68,8 @@ def left_join_many(
     has no match. In that case the unmatched rows are found separately.
     """
     right = right.where(column(key).isNotNull())
-    hot_left, hot_right = hot_keys(left, key) if hot is None else hot, hot_keys(right, key)
+    hot_left = hot_keys(left, key) if hot is None else hot
+    hot_right = hot_keys(right, key)
     if not hot_right:
         return lookup(left, right, key, "left", hot_left)
 

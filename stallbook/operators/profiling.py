@@ -92,11 +92,9 @@ def describe_numbers(series: Sequence[Series]) -> DataFrame:
         F.max("value").alias("max"),
     )
     quartiles = exact_quantiles(values, "value", QUARTILES, by=["series"])
-    return _labelled(series, moments, quartiles).select(
-        *series[0].labels,
-        or_zero("value_count").alias("value_count"),
-        *("mean", "std", "min", *QUARTILES, "max"),
-    )
+    described = _labelled(series, moments, quartiles).fillna({"value_count": 0})
+    statistics = ("value_count", "mean", "std", "min", *QUARTILES, "max")
+    return described.select(*series[0].labels, *statistics)
 
 
 def approximate_percentiles(

@@ -53,7 +53,9 @@ def clean_raw_files(
         .select(
             "table_name",
             (F.col("rows_written") + F.col("rows_rejected")).alias("rows_read"),
-            *("rows_rejected", "rows_written", "null_cells"),
+            "rows_rejected",
+            "rows_written",
+            "null_cells",
         )
     )
 

@@ -35,7 +35,8 @@ stored AS (
 SELECT table_name, column_name,
     len(cells) AS row_count,
     len(cells) - len(filled) AS null_count,
-    len(list_distinct(filled)) AS distinct_count,
+    len(list_distinct([if(kind = 'DOUBLE' AND cell = '-0.0', '0.0', cell) FOR cell IN filled]))
+        AS distinct_count,
     if(kind = 'VARCHAR', coalesce(list_sum([length(cell) FOR cell IN filled]), 0), NULL)::BIGINT
         AS total_chars
 FROM stored

@@ -71,6 +71,7 @@ def data_overview_report(spark: SparkSession, source: Source, output: Output = N
     report = Warehouse.open(spark, output).report("overview")
     report.replace("previews", table_previews(spark, market, OVERVIEW_TABLES))
 
+    # The keys below are the report's fixed labels.
     sections = {
         "orders": _orders_overview(market),
         "customers": metric_report(

@@ -27,6 +27,7 @@ from stallbook.analytics.delivery import (
     describe_delivery_times,
     on_time_deliveries,
 )
+from stallbook.analytics.findings import key_findings
 from stallbook.analytics.payments import completion_by_payment, payment_installments, payment_types
 from stallbook.analytics.regions import (
     customers_by_state,
@@ -175,6 +176,7 @@ __all__ = [
     "ingest_reviews_csv",
     "items_with_reviews",
     "join_cardinality_checks",
+    "key_findings",
     "key_metrics_report",
     "kpi_cards",
     "late_cities",

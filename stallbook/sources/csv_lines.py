@@ -35,13 +35,10 @@ def lines_to_records(lines: DataFrame) -> DataFrame:
         ),
         in_block,
     )
-    is_open = F.when(F.col("starts_inside"), F.col("open_from_inside")).otherwise(
-        F.col("open_from_outside")
-    )
+    is_open = _actual("open")
     ended_in_block = or_zero(F.sum(_ends_record(is_open)).over(_before(in_block)))
-    whole = F.array_join(
-        F.sort_array(F.collect_list(F.struct("block", "line", text)))["value"], "\n"
-    )
+    lines_of_record = F.sort_array(F.collect_list(F.struct("block", "line", text)))
+    whole = F.array_join(lines_of_record["value"], "\n")
     return (
         lines.join(_block_starts(lines), list(_BLOCK))
         .where(is_open | ~_is_blank())
@@ -61,13 +58,10 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         F.sum(F.octet_length("value")).alias("bytes"),
     )
     starts_inside = F.lag("open_from_outside", default=False).over(in_file)
-    records = F.when(F.col("starts_inside"), F.col("records_from_inside")).otherwise(
-        F.col("records_from_outside")
-    )
+    records = _actual("records")
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
-    checked = F.when((records == 0) & (F.col("bytes") > MAX_RECORD_BYTES), unclosed).otherwise(
-        records
-    )
+    is_endless = (records == 0) & (F.col("bytes") > MAX_RECORD_BYTES)
+    checked = F.when(is_endless, unclosed).otherwise(records)
     return (
         _carry_state(blocks, in_file)
         .withColumn("starts_inside", starts_inside)
@@ -100,6 +94,12 @@ def _carry_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
+def _actual(name: str) -> Column:
+    """Of a value that was worked out for both cases, the one that holds for the row's block."""
+    inside, outside = F.col(f"{name}_from_inside"), F.col(f"{name}_from_outside")
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+
 def _before(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -81,10 +81,9 @@ class Database:
             f"SELECT SUM(CAST(1 AS BIGINT)) AS row_count,"
             f" SUM(CAST({nulls_in_row} AS BIGINT)) AS null_cells FROM {self._qualified(name)}",
         )
-        return totals.select(
-            F.lit(len(columns)).alias("column_count"),
-            *(or_zero(total).cast("bigint").alias(total) for total in ("row_count", "null_cells")),
-        )
+        counts = (or_zero(total).cast("bigint") for total in totals.columns)
+        measured = totals.select(F.lit(len(columns)), *counts)
+        return measured.toDF("column_count", "row_count", "null_cells")
 
     def _query(self, spark: SparkSession, sql: str) -> DataFrame:
         return spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)

@@ -37,7 +37,7 @@ class MonthlyTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the starting content."""
-        self._write(rows, "static")
+        self._write(rows, "STATIC")
         files.write_note(self.spark, self._journal("schema.json"), rows.schema.jsonValue())
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ class MonthlyTable:
         if pending is None:
             return
         staged = self.spark.read.schema(self._schema()).parquet(self._journal("rows"))
-        self._write(staged, "dynamic")
+        self._write(staged, "DYNAMIC")
         # A dynamic overwrite passes over the months that have no rows left.
         for month in pending["emptied"]:
             nothing = staged.drop(self.month).limit(0)

@@ -71,7 +71,7 @@ class Layer:
 
     def _save(self, name: str, writer: DataFrameWriter, columns: StructType) -> DataFrame:
         path = table_path(self.folder, name)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "STATIC")
         if self.schema:
             writer.saveAsTable(f"{self.schema}.{name}", format="parquet", path=path)
         else:

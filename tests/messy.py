@@ -166,7 +166,7 @@ def _geolocation(dice: Dice) -> dict:
     return {
         "geolocation_zip_code_prefix": dice.pick(["01000", "1000"]),
         "geolocation_lat": dice.pick([0.1 + 0.2, 0.3, 1e-7, float("nan")]),
-        "geolocation_lng": dice.pick([-46.5, 0.0]),
+        "geolocation_lng": dice.pick([-46.5, 0.0, -0.0]),
         "geolocation_city": dice.pick(CITIES[:4]),
         "geolocation_state": dice.pick(["VL"]),
     }

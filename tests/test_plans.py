@@ -4,13 +4,12 @@ import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from stallbook import Marketplace, Slicers, queries
 from stallbook.definitions import sql_definition
 from stallbook.model.orders import order_facts
 from stallbook.session import CHECKPOINT_SETTING, scratch_folder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 LAZY_QUERIES = [
     query
@@ -20,12 +19,6 @@ LAZY_QUERIES = [
 ]
 
 
-def plan_of(table: DataFrame) -> str:
-    """The physical plan; after an action, the one that really ran."""
-    plan = table._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("query", LAZY_QUERIES)
 def test_plan_has_no_python_and_no_cross_join(spark, empty, query):
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(query(spark, empty)))

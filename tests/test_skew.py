@@ -10,10 +10,10 @@ from stallbook import Marketplace, Warehouse, queries
 from stallbook.definitions import sql_definition
 from stallbook.operators import salting
 from stallbook.operators.duplicates import flag_repeated
-from stallbook.operators.joins import left_join_many, lookup
+from stallbook.operators.joins import left_join_many, lookup, lookup_code
 from stallbook.operators.salting import hot_keys
 from stallbook.plans.staging import replace_staging
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, write_tables
 
 COPIES = 100_000
 ROWS = 60_000
@@ -71,6 +71,12 @@ def test_salted_joins_equal_plain_joins(cluster_like, many_keys_are_hot):
     assert_same_rows(rows_of(left_join_many(left, right, "k")), expected)
 
 
+def test_code_list_is_broadcast_only_if_it_is_short(cluster_like):
+    for codes, is_short in ((100, True), (1_000_000, False)):
+        joined = lookup_code(cluster_like.range(5), cluster_like.range(codes), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_short
+
+
 @pytest.mark.parametrize(
     "query",
     [
