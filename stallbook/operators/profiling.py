@@ -81,6 +81,39 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled("table_name", profiles)
 
 
+def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values and, for text, the total length.
+
+    Comparing these before and after a transfer shows whether anything was lost or changed.
+    """
+    series = [
+        Series(
+            {"table_name": name, "column_name": column_name, "dtype": dtype},
+            table,
+            # Adding zero turns -0.0 into 0.0, so that the two are equal as text too.
+            column(column_name) + 0 if dtype == "double" else column(column_name),
+        )
+        for name, table in tables.items()
+        for column_name, dtype in table.dtypes
+    ]
+    counts = (
+        _cells(series, "string")
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
+            F.sum(F.length("value")).alias("total_chars"),
+        )
+    )
+    return (
+        _labelled(series, counts)
+        .fillna(0)
+        .withColumn("total_chars", F.when(F.col("dtype") == "string", F.col("total_chars")))
+        .drop("series", "dtype")
+    )
+
+
 def describe_numbers(series: Sequence[Series]) -> DataFrame:
     """Per series: count, mean, sample standard deviation, extremes and exact quartiles."""
     values = _values(series, "double").where(~F.isnan("value"))
@@ -141,7 +174,11 @@ def _as_text(field: StructField) -> Column:
 
 
 def _values(series: Sequence[Series], kind: str) -> DataFrame:
-    """All non-null values in long form, with the number of their ``series``."""
+    return _cells(series, kind).where(F.col("value").isNotNull())
+
+
+def _cells(series: Sequence[Series], kind: str) -> DataFrame:
+    """Every ``value`` in long form, with the number of its ``series``."""
     tables = {id(one.table): one.table for one in series}
     return union_all(
         stack(
@@ -153,7 +190,7 @@ def _values(series: Sequence[Series], kind: str) -> DataFrame:
             ),
         )
         for table in tables.values()
-    ).where(F.col("value").isNotNull())
+    )
 
 
 def _labelled(series: Sequence[Series], *summaries: DataFrame) -> DataFrame:

@@ -102,11 +102,11 @@ def read_records(
     )
     data = records.where(~is_header).withColumn("fields", csv_text.split_fields(text))
     cells = _header_cells(headers)
-    return {
-        table: _parse_records(data, headers, cells[table], table)
-        for table in tables
-        if table in cells
-    }
+    return map_concurrently(
+        records.sparkSession,
+        lambda table: _parse_records(data, headers, cells[table], table),
+        [table for table in tables if table in cells],
+    )
 
 
 def all_rejected(spark: SparkSession, delivery: Mapping[str, CheckedTable]) -> DataFrame:
