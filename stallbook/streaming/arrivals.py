@@ -39,7 +39,8 @@ def read_stream(
     spark: SparkSession, folder: str | os.PathLike, table: str, pace: Pace
 ) -> DataFrame:
     """A table of the folder as a stream with its declared schema."""
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
     # A glob, unlike a plain path, may name a single file as well as a folder.
     return reader.schema(SCHEMAS[table]).parquet(table_path(folder, "{" + table + "}"))
 

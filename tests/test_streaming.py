@@ -1,5 +1,6 @@
 """Streams give the batch answer however rows are ordered, cut up, resent or interrupted."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -70,6 +71,19 @@ def test_stream_survives_a_stop_and_resent_files(
     assert_matches_sql(job(spark, source, output), messy, sql_definition(job))
 
 
+def test_file_with_an_old_timestamp_is_not_skipped(spark, messy, tmp_path):
+    job, source, output = queries.stream_order_status, tmp_path / "source", tmp_path / "output"
+    inbox = with_inbox(messy, "order_updates", source)
+    rows = read_rows(messy, "order_updates")
+    pq.write_table(arrow_table("order_updates", rows[0::2]), inbox / "fresh.parquet")
+    job(spark, source, output)
+
+    pq.write_table(arrow_table("order_updates", rows[1::2]), inbox / "restored.parquet")
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(inbox / "restored.parquet", (a_year_ago, a_year_ago))
+    assert_matches_sql(job(spark, source, output), messy, sql_definition(job))
+
+
 def test_stream_keeps_running_until_it_is_stopped(spark, messy, tmp_path):
     job = queries.stream_daily_orders
     with ThreadPoolExecutor(1) as pool:
