@@ -2,8 +2,8 @@
 
 A word's vector is the sum of hashed embeddings of the word and of its first few characters, so
 unseen forms of a known stem are recognised and one hash collision decides nothing. Filters of
-several widths slide over the whole text, each keeps its highest response, and a linear layer
-turns those into a logit. A passage therefore weighs the same in a line as in a book.
+several widths slide over the whole text, max pooling keeps the few highest responses of each, and
+a linear layer turns those into a logit. A passage therefore weighs the same in a line as in a book.
 """
 
 from collections.abc import Sequence
@@ -14,21 +14,23 @@ import numpy as np
 from stallbook.llm.batches import offsets_of
 from stallbook.llm.words import Words
 
-PREFIXES = (None, 4, 5, 7)
+PREFIXES = (None, 3, 4, 5, 7)
 TABLE_ROWS = 1 << 19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
+# Keeping more than the very highest response tells one chance hit from a pattern.
+POOLED = 3
 
 BATCH_TEXTS = 32
 EPOCHS = 3
 MIN_STEPS = 150
 LAYER_RATE = 0.02
-EMBEDDING_RATE = 0.05
+EMBEDDING_RATE = 0.002
 # So many standard deviations of a feature's lean towards label 1 are put down to chance.
-CHANCE_DEVIATIONS = 2.0
+CHANCE_DEVIATIONS = 3.0
 
-_PADDING = np.zeros((max(WIDTHS) - 1, len(PREFIXES)), np.int32)
+_PADDING = np.zeros((max(*WIDTHS, POOLED), len(PREFIXES)), np.int32)
 # Which of the widest window's words each filter looks at, by word and filter.
 _TAPS = np.arange(max(WIDTHS))[:, None, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
 
@@ -51,9 +53,7 @@ class TextCnn(NamedTuple):
 
     def logits(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The log odds of label 1 for texts given as ``embedding_rows``."""
-        rows, offsets = _padded(texts)
-        highest = np.maximum.reduceat(self._responses(self._vectors(rows)), offsets[:-1], axis=1)
-        return np.maximum(highest.T + self.filter_bias, 0) @ self.output + self.output_bias
+        return self._forward(texts)[-1]
 
     def gradients(
         self, texts: Sequence[np.ndarray], labels: np.ndarray
@@ -62,30 +62,30 @@ class TextCnn(NamedTuple):
 
         The slope of the embeddings is given for those rows only; no other has any.
         """
-        rows, offsets = _padded(texts)
-        vectors = self._vectors(rows)
-        responses = np.split(self._responses(vectors), offsets[1:-1], axis=1)
-        best = np.stack([each.argmax(axis=1) for each in responses]) + offsets[:-1, None]
-        places = best[:, None, :] + np.arange(max(WIDTHS))[:, None]
-        windows = vectors[places]
-        pooled = np.maximum((windows * self.filters).sum(axis=(1, 3)) + self.filter_bias, 0)
-        error = sigmoid(pooled @ self.output + self.output_bias) - labels
-        slope = error[:, None] * self.output * (pooled > 0)
-        spread = slope[:, None, :, None]
-        return rows[places], [
+        rows, windows, pooled, logits = self._forward(texts)
+        error = (sigmoid(logits) - labels)[:, None, None]
+        slope = error * self.output * (pooled > 0)
+        spread = slope[:, :, None, :, None]
+        return rows, [
             spread * self.filters,
-            (spread * windows).sum(axis=0) * _TAPS,
-            slope.sum(axis=0),
-            error @ pooled,
-            error.sum(keepdims=True),
+            (spread * windows).sum(axis=(0, 1)) * _TAPS,
+            slope.sum(axis=(0, 1)),
+            (error * pooled).sum(axis=0),
+            error.sum(axis=(0, 1)),
         ]
 
-    def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(feature, axis=0) for feature in rows.T)
-
-    def _responses(self, vectors: np.ndarray) -> np.ndarray:
-        count = len(vectors) - len(_PADDING)
-        return sum(taps @ vectors[k : k + count].T for k, taps in enumerate(self.filters))
+    def _forward(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The pooled windows' rows and vectors, by text, rank, word and filter; then the layers."""
+        rows, offsets = _padded(texts)
+        vectors = sum(self.embeddings.take(feature, axis=0) for feature in rows.T)
+        shifted = (vectors[k : k + offsets[-1]].T for k in range(max(WIDTHS)))
+        responses = np.split(sum(map(np.matmul, self.filters, shifted)), offsets[1:-1], axis=1)
+        best = np.array([_highest(each) for each in responses]) + offsets[:-1, None, None]
+        places = best[:, :, None, :] + np.arange(max(WIDTHS))[:, None]
+        windows = vectors[places]
+        pooled = np.maximum((windows * self.filters).sum(axis=(2, 4)) + self.filter_bias, 0)
+        logits = (pooled * self.output).sum(axis=(1, 2)) + self.output_bias
+        return rows[places], windows, pooled, logits
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> TextCnn:
@@ -122,12 +122,12 @@ def _initial(
     Max pooling passes a slope to one window per filter, so from a random start a rare telling word
     in a long text is seldom found. Features that no example has stay at zero.
     """
-    counts = np.zeros((2, TABLE_ROWS), np.float32)
+    counts = np.zeros((2, TABLE_ROWS), np.int64)
     sizes = np.full(2, 1e-9)
     for rows, label in zip(texts, labels):
-        present = np.unique(rows)
-        counts[label, present] += 1
-        sizes[label] += len(present)
+        distinct_words = rows[np.unique(rows[:, 0], return_index=True)[1]]
+        np.add.at(counts[label], distinct_words.ravel(), 1)
+        sizes[label] += len(distinct_words)
     seen = np.flatnonzero(counts.any(axis=0))
     found = counts[:, seen]
     expected = np.outer(sizes / sizes.sum(), found.sum(axis=0))
@@ -141,10 +141,20 @@ def _initial(
     filters = random.normal(0, 0.1, (*_TAPS.shape[:2], DIMENSIONS))
     filters[0, :, 0] += 1
     count = filters.shape[1]
-    layers = filters * _TAPS, np.zeros(count), np.full(count, 1 / count), np.full(1, -2.0)
+    output = np.full((POOLED, count), 1 / (POOLED * count))
+    layers = filters * _TAPS, np.zeros(count), output, np.full(1, -2.0)
     return TextCnn(embeddings, *(layer.astype(np.float32) for layer in layers))
 
 
+def _highest(responses: np.ndarray) -> list[np.ndarray]:
+    """Where each filter has its highest response, its second highest and so on. Uses them up."""
+    places = []
+    for _ in range(POOLED):
+        places.append(responses.argmax(axis=1))
+        responses[np.arange(len(responses)), places[-1]] = -np.inf
+    return places
+
+
 def _padded(texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one array, far enough apart that no window sees two, and where each begins."""
     rows = np.concatenate([*(part for text in texts for part in (_PADDING, text)), _PADDING])
