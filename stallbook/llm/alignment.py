@@ -1,38 +1,41 @@
 """The longest common subsequence of two lists of lines, in linear space (Hirschberg, 1975)."""
 
+import operator
 from collections.abc import Sequence
+from itertools import takewhile
 
 import numpy as np
 
 
 def shared_lines(ours: Sequence[str], theirs: Sequence[str]) -> set[int]:
-    """The places in ``ours`` of a longest common subsequence with ``theirs``."""
-    codes = {line: code for code, line in enumerate(set(ours).intersection(theirs))}
-    places = [place for place, line in enumerate(ours) if line in codes]
-    one, other = ([codes[line] for line in side if line in codes] for side in (ours, theirs))
-    if one == other:
-        return set(places)
-    return {places[k] for k in _align(np.array(one), np.array(other), 0)}
-
-
-def _align(one: np.ndarray, other: np.ndarray, offset: int) -> list[int]:
-    head = _common_start(one, other)
-    tail = _common_start(one[head:][::-1], other[head:][::-1])
-    start, end = offset + head, offset + len(one) - tail
-    ends = [*range(offset, start), *range(end, end + tail)]
-    one, other = one[head : len(one) - tail], other[head : len(other) - tail]
+    """The places in ``ours`` of a longest common subsequence with ``theirs``.
+
+    Where a line could be matched in several places, the common start and end are preferred.
+    """
+    head = _common_start(ours, theirs)
+    end = len(ours) - _common_start(ours[head:][::-1], theirs[head:][::-1])
+    theirs = theirs[head : len(theirs) - len(ours) + end]
+    codes = {line: code for code, line in enumerate(set(ours[head:end]).intersection(theirs))}
+    places = [place for place in range(head, end) if ours[place] in codes]
+    one = np.array([codes[ours[place]] for place in places])
+    other = np.array([codes[line] for line in theirs if line in codes])
+    return {*range(head), *_align(one, other, places), *range(end, len(ours))}
+
+
+def _align(one: np.ndarray, other: np.ndarray, places: list[int]) -> list[int]:
+    if np.array_equal(one, other):
+        return places
     if min(len(one), len(other)) <= 1:
-        return ends + [start + k for k in np.flatnonzero(np.isin(one, other))[:1]]
+        return [places[k] for k in np.flatnonzero(np.isin(one, other))[:1]]
     middle = len(one) // 2
     before, after = _lengths(one[:middle], other), _lengths(one[middle:][::-1], other[::-1])
     cut = np.argmax(before + after[::-1])
-    first = _align(one[:middle], other[:cut], start)
-    return ends + first + _align(one[middle:], other[cut:], start + middle)
+    first = _align(one[:middle], other[:cut], places[:middle])
+    return first + _align(one[middle:], other[cut:], places[middle:])
 
 
-def _common_start(one: np.ndarray, other: np.ndarray) -> int:
-    length = min(len(one), len(other))
-    return int(np.argmin(np.append(one[:length] == other[:length], False)))
+def _common_start(one: Sequence[str], other: Sequence[str]) -> int:
+    return sum(takewhile(bool, map(operator.eq, one, other)))
 
 
 def _lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
