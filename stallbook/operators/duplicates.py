@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
+from stallbook.functions.numbers import or_zero
 from stallbook.operators.joins import null_safe_join
-from stallbook.operators.salting import hot_keys
-from stallbook.session import shuffle_partitions
+from stallbook.operators.salting import COPIES_PER_CHUNK, hot_keys, repeat_rows
 
 FLAG = "is_duplicate"
-COPIES_PER_CHUNK = 10_000
 
 
 def distinct_combinations(names: Sequence[str]) -> Column:
@@ -23,9 +22,20 @@ def distinct_combinations(names: Sequence[str]) -> Column:
     return F.count_distinct(F.struct(*map(column, names)))
 
 
-def surplus_rows(names: Sequence[str]) -> Column:
-    """Aggregate: how many rows would go if each value combination were kept once."""
-    return F.count("*") - distinct_combinations(names)
+def count_surplus(table: DataFrame, *nested_sets: Sequence[str]) -> DataFrame:
+    """One row: ``total_rows``, and as an array the ``surplus`` rows under each set of columns.
+
+    Surplus rows are those that would go if each value combination were kept once. Every set must
+    be part of the one before, so that it is counted on that one's groups and not on the table.
+    """
+    groups, counts = table.withColumn("_count_0", F.lit(1)), ["_count_0"]
+    for names in nested_sets:
+        groups = groups.groupBy(*map(column, names)).agg(*(F.sum(c).alias(c) for c in counts))
+        counts.append(f"_count_{len(counts)}")
+        groups = groups.withColumn(counts[-1], F.lit(1))
+    total, *distinct = (or_zero(F.sum(count)) for count in counts)
+    surplus = F.array(*(total - count for count in distinct))
+    return groups.agg(total.alias("total_rows"), surplus.alias("surplus"))
 
 
 def flag_repeated(table: DataFrame, subset: Sequence[str]) -> DataFrame:
@@ -56,23 +66,4 @@ def flag_surplus(
         keepers = table.groupBy(*map(column, subset)).agg(F.min(sort_key).alias("_keeper"))
         rows = null_safe_join(rows, keepers, subset, "inner", hot_keys(table, *subset))
         is_surplus |= sort_key != F.col("_keeper")
-    return _repeat_rows(rows, columns, copies_per_chunk).select(*columns, is_surplus.alias(FLAG))
-
-
-def _repeat_rows(rows: DataFrame, columns: Sequence[Column], chunk_size: int) -> DataFrame:
-    """Emit each row ``_copies`` times, numbered from 0 in ``_copy``.
-
-    Only rows with more copies than one chunk are shuffled again, chunk by chunk, so that many
-    tasks share the work of writing them out. The number of partitions is given because Spark
-    would otherwise merge these few bytes into one task.
-    """
-    last = F.col("_copies") - 1
-    is_large = F.col("_copies") > chunk_size
-    chunks = (
-        rows.where(is_large)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_size))))
-        .repartition(shuffle_partitions(rows.sparkSession), *columns, "_start")
-        .unionByName(rows.where(~is_large).withColumn("_start", F.lit(0)))
-    )
-    end = F.least(F.col("_start") + (chunk_size - 1), last)
-    return chunks.withColumn("_copy", F.explode(F.sequence("_start", end)))
+    return repeat_rows(rows, copies_per_chunk).select(*columns, is_surplus.alias(FLAG))

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, column
-from stallbook.operators.salting import NO_HOT_KEYS, HotKeys, hot_keys, salt
-from stallbook.session import input_bytes
+from stallbook.operators.salting import NO_HOT_KEYS, HotKeys, hot_keys, repeat_rows, salt
+from stallbook.session import input_bytes, scratch_folder
+from stallbook.sources.files import store
 
 CODE_LIST_BYTES = 1 << 20
 
@@ -64,8 +65,9 @@ def left_join_many(
 ) -> DataFrame:
     """A left join in which either side may have hot keys. ``hot`` is as in ``lookup``.
 
-    Once the right side's rows of a key are spread out, no single task can tell that a left row
-    has no match. In that case the unmatched rows are found separately.
+    If the right side has a hot key, its equal rows are first reduced to one with a count. The left
+    side is salted against those few rows, and the copies are made after the join. Only a key with
+    very many different right rows has these spread instead.
     """
     right = right.where(column(key).isNotNull())
     hot_left = hot_keys(left, key) if hot is None else hot
@@ -73,6 +75,21 @@ def left_join_many(
     if not hot_right:
         return lookup(left, right, key, "left", hot_left)
 
+    counted = right.groupBy(*map(column, right.columns)).agg(F.count("*").alias("_copies"))
+    counted = store(counted, scratch_folder(right.sparkSession))
+    joined = spread_left_join(left, counted, key, hot_left | hot_right, hot_keys(counted, key))
+    return repeat_rows(joined.fillna({"_copies": 1})).drop("_copy")
+
+
+def spread_left_join(
+    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """A left join that spreads the right rows of ``hot_right`` and the left rows of other hot keys.
+
+    No single task can then tell that a left row has no match, so those are found separately.
+    """
+    if not hot_right:
+        return lookup(left, right, key, "left", hot_left)
     unmatched = lookup(left, right.select(key).distinct(), key, "left_anti", hot_left)
     left, right, left_salts = salt(left, right, [key], hot_left - hot_right, "_left_salt")
     right, left, right_salts = salt(right, left, [key], hot_right, "_right_salt")

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
-from stallbook.session import input_bytes, shuffle_partitions
+from stallbook.session import has_fixed_order, input_bytes, shuffle_partitions
 
 # Inputs this small are little work even for a single task, and are not sampled.
 SMALL_INPUT_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 10_000
+COPIES_PER_CHUNK = 1000
 
 # The hashes of some key values.
 HotKeys = frozenset[int]
@@ -48,18 +49,43 @@ def salt(
     """Prepare two sides for a join, and name the columns that it must match besides the keys.
 
     Rows of ``skewed`` with a hot key get one of many salts, and their partners in ``other`` are
-    repeated for every salt. The salt comes from the row's partition. Unlike a hash of the row
-    that separates exact copies, and unlike a random number it is the same when a lost task is
-    run again.
+    repeated for every salt. The salt comes from the row's partition and, for rows straight from
+    files, its position there. Unlike a hash of the row that separates exact copies, and unlike a
+    random number it is the same when a lost task is run again.
     """
     if not hot:
         return skewed, other, []
+    while name in map(str.lower, skewed.columns + other.columns):
+        name = f"_{name}"
     salts = shuffle_partitions(skewed.sparkSession)
     # Equal values hash alike only if they have the same type.
     key_hash = F.xxhash64(*(column(key).try_cast(skewed.schema[key].dataType) for key in keys))
     spread = F.when(key_hash.isin(sorted(hot)), salts).otherwise(1)
+    place = F.spark_partition_id()
+    if has_fixed_order(skewed):
+        place += (F.monotonically_increasing_id() % (1 << 30)).cast("int")
     return (
-        skewed.withColumn(name, F.spark_partition_id() % spread),
+        skewed.withColumn(name, place % spread),
         other.withColumn(name, F.explode(F.sequence(F.lit(0), spread - 1))),
         [name],
     )
+
+
+def repeat_rows(rows: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Emit each row ``_copies`` times, numbered from 0 in ``_copy``.
+
+    Only rows with more copies than one chunk are shuffled again, chunk by chunk, so that many
+    tasks share the work of writing them out. The number of partitions is given because Spark
+    would otherwise merge these few bytes into one task.
+    """
+    last = F.col("_copies") - 1
+    is_large = F.col("_copies") > chunk_size
+    chunks = (
+        rows.where(is_large)
+        .withColumn("_origin", F.spark_partition_id())
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_size))))
+    )
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *map(column, chunks.columns))
+    both = spread.drop("_origin").unionByName(rows.where(~is_large).withColumn("_start", F.lit(0)))
+    end = F.least(F.col("_start") + (chunk_size - 1), last)
+    return both.withColumn("_copy", F.explode(F.sequence("_start", end))).drop("_start", "_copies")

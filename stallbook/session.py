@@ -1,6 +1,6 @@
 """Session settings, and what jobs need to know about and do with their session."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "STALLBOOK_LOCAL_SCRATCH"
 CONCURRENT_JOBS = 12
 
 SETTINGS = {
@@ -51,14 +52,27 @@ def input_bytes(table: DataFrame) -> int:
     return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
 
 
+def has_fixed_order(table: DataFrame) -> bool:
+    """Whether a task that is run again sees its rows in the same order: no shuffle came before."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation":
+        return plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    return plan.nodeName() in ("Range", "LocalRelation")
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Name a new folder under the shared checkpoint folder, which every executor can reach."""
+    """Name a new folder under the shared checkpoint folder, which every executor can reach.
+
+    Only a session that runs in one process may do without that setting. It uses the folder in
+    the environment's ``STALLBOOK_LOCAL_SCRATCH``, or else its SQL warehouse folder.
+    """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stallbook-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/stallbook/run_{uuid.uuid4().hex[:16]}"
 
 

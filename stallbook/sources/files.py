@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from stallbook.operators.reshape import no_rows
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
+def store(table: DataFrame, path: str, **options: Any) -> DataFrame:
     """Write a table as Parquet and return it as stored, which also cuts its lineage."""
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -35,6 +35,13 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().getName() for found in file_system.globStatus(location) or ()]
 
 
+def files_matching(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The full path and the size of every file that matches a pattern with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return {found.getPath().toString(): found.getLen() for found in matches if found.isFile()}
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full. The catalog would resolve a relative one against its own folder."""
     file_system, location = _resolve(spark, path)

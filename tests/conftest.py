@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.numbers import rounded_mean
 from stallbook.operators.components import connected_components
 from stallbook.operators.distributions import box_stats, histogram
-from stallbook.operators.duplicates import flag_repeated, flag_surplus, surplus_rows
+from stallbook.operators.duplicates import count_surplus, flag_repeated, flag_surplus
 from stallbook.operators.ordering import exact_quantiles, with_descending_rank
 from stallbook.operators.profiling import profile_columns
 from tests.support import assert_same_rows, rows_of
@@ -74,7 +74,7 @@ def test_box_stats_keep_a_value_on_the_fence(spark):
 
 def test_duplicates_treat_nulls_as_equal(spark):
     table = spark.createDataFrame([(1, 1), (1, None), (1, None)], "a int, b int")
-    assert table.agg(surplus_rows(["a", "b"])).first()[0] == 1
+    assert count_surplus(table, ["a", "b"]).first().surplus == [1]
     flagged = rows_of(flag_repeated(table, ["a", "b"]))
     assert_same_rows(flagged, [(1, 1, False), (1, None, True), (1, None, True)])
 
