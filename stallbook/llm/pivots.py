@@ -43,7 +43,8 @@ def spanning_links(
     """
 
     def search(cell: pa.Table) -> pa.Table:
-        values = cell["fingerprint"].to_numpy()
+        # Sorted, so that a task that is run again emits the very same edges.
+        values = np.sort(cell["fingerprint"].to_numpy())
         roots = _roots(len(values), *close_pairs(values.view(np.uint64), max_distance))
         linked = roots != np.arange(len(values))
         return pa.table({"one": values[linked], "other": values[roots[linked]]})

@@ -34,7 +34,7 @@ from stallbook.llm.rows import bytes_of, id_of, saved
 from stallbook.llm.windows import PARCELS, Windows, pack, unpack
 from stallbook.operators.joins import lookup
 from stallbook.operators.salting import hot_keys
-from stallbook.session import default_settings, shuffle_partitions
+from stallbook.session import default_settings, has_fixed_order, shuffle_partitions
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 4 << 20
@@ -60,6 +60,9 @@ def repeated_intervals(
     """
     spark = docs.sparkSession
     texts = _texts(docs, id_column, text_column).where("doc_id IS NOT NULL")
+    if not has_fixed_order(texts):
+        # A task that is run again must form the same blocks, or a window could change its route.
+        texts = saved(texts)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
     stride = 1
@@ -129,8 +132,9 @@ def _hash_block(block: pa.RecordBatch, width: int, buckets: int, stride: int) ->
 def _count(parcels: DataFrame, buckets: int, stride: int, next_stride: int) -> DataFrame:
     """Shuffle windows one step, on routes that each lead to ``stride`` buckets, and sift them.
 
-    On the last step a route is one bucket, whose earliest windows are held until all have come.
-    Repeats, which have negative routes, pass through.
+    A route has ``stride`` lanes, so every task gets about one bucket's worth. It holds the earliest
+    windows until all have come, which makes what it sends on independent of their order. Repeats,
+    which have negative routes, pass through.
     """
     schema = arrow_schema(PARCELS)
 
@@ -140,12 +144,11 @@ def _count(parcels: DataFrame, buckets: int, stride: int, next_stride: int) -> D
             return
         held = Windows.joined()
         for arrived in unpack(batches):
-            earliest, repeats = _sift(Windows.joined(held, arrived))
+            held, repeats = _sift(Windows.joined(held, arrived))
             yield pa.record_batch(_towards_documents(repeats, buckets), schema=schema)
-            if next_stride:
-                yield pa.record_batch(_towards_buckets(earliest, next_stride), schema=schema)
-            else:
-                held = earliest
+        if next_stride:
+            held = held.take(np.lexsort((held.starts, held.docs)))
+            yield pa.record_batch(_towards_buckets(held, next_stride), schema=schema)
 
     laned = parcels.withColumn("lane", F.pmod(F.xxhash64("docs"), F.lit(stride)))
     return laned.groupBy("route", "lane").applyInArrow(count, PARCELS)
