@@ -23,7 +23,6 @@ FILTERS_PER_WIDTH = 4
 POOLED = 3
 
 BATCH_TEXTS = 32
-EPOCHS = 3
 MIN_STEPS = 150
 LAYER_RATE = 0.02
 EMBEDDING_RATE = 0.002
@@ -94,11 +93,11 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Tex
     network = _initial(texts, labels, random)
     layers = network[1:]
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    steps = max(MIN_STEPS, EPOCHS * len(texts) // BATCH_TEXTS) if len(texts) else 0
+    steps = max(MIN_STEPS, len(texts) // BATCH_TEXTS) if len(texts) else 0
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=BATCH_TEXTS)
-        rows, (embedding_slope, *slopes) = network.gradients([texts[k] for k in batch], labels[batch])
-        change = (EMBEDDING_RATE * embedding_slope[..., None, :]).astype(np.float32)
+        rows, (word_slope, *slopes) = network.gradients([texts[k] for k in batch], labels[batch])
+        change = (EMBEDDING_RATE * word_slope[..., None, :]).astype(np.float32)
         np.subtract.at(network.embeddings, rows, change)
         network.embeddings[0] = 0
         rate = LAYER_RATE * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)

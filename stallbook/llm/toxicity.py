@@ -36,7 +36,7 @@ class Training:
     the order of their texts' hashes, as far as ``max_bytes`` go.
     """
 
-    max_per_label: int = 4000
+    max_per_label: int = 2500
     max_bytes: int = 32 << 20
     languages: int = 6
 
@@ -106,7 +106,8 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
     score = spare_name(docs, "score")
-    return score_toxicity(docs, model, text_column, score).where(F.col(score) < threshold).drop(score)
+    scored = score_toxicity(docs, model, text_column, score)
+    return scored.where(F.col(score) < threshold).drop(score)
 
 
 def _sample(texts: DataFrame, known: DataFrame, training: Training) -> pa.Table:
