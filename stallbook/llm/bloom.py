@@ -30,7 +30,8 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
         """A filter that holds the hash of every row."""
-        return cls._folded(rows.select(hashed.alias("word"), _mask(hashed).alias("bits")), max_words)
+        marks = rows.select(hashed.alias("word"), _mask(hashed).alias("bits"))
+        return cls._folded(marks, max_words)
 
     @classmethod
     def of_repeats(

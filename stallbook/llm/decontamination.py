@@ -146,8 +146,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     ).where("2 * size(item_slots) <= width")
     pattern = F.transform("item_slots", lambda value: F.array_position("item_slots", value))
     first = F.min(F.struct("item_id", "item_place", "item_slots")).alias("first")
-    distinct = windows.withColumn("pattern", pattern).groupBy("window", "reading", "width", "pattern")
-    return distinct.agg(first).select("window", "reading", "width", "first.*")
+    same = "window", "reading", "width"
+    distinct = windows.withColumn("pattern", pattern).groupBy(*same, "pattern")
+    return distinct.agg(first).select(*same, "first.*")
 
 
 def _likely_windows(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def _zone(tag: str, attribute_text: str, around: int) -> int:
     if around == ARTICLE:
         # An article's own header holds its headline.
         marks -= {"header"}
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if marks or hidden:
+    style = attributes.get("style", "").replace(" ", "")
+    if marks or "hidden" in attributes or "display:none" in style:
         return FURNITURE
     return ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else around

@@ -81,7 +81,8 @@ def _cluster(profiles: np.ndarray, clusters: int) -> np.ndarray:
     centres, fit = offered[np.unique(starts)], -np.inf
     while (likeness := profiles @ centres.T).max(axis=1).mean() > fit + 1e-4:
         fit = likeness.max(axis=1).mean()
-        centres = _unit(np.eye(len(centres), dtype=np.float32)[likeness.argmax(axis=1)].T @ profiles)
+        member = np.eye(len(centres), dtype=np.float32)[likeness.argmax(axis=1)]
+        centres = _unit(member.T @ profiles)
     return centres
 
 

@@ -73,7 +73,8 @@ def write_shards(
     Rows lie in an order that looks random and is the same in every run. Returns the stored rows.
     """
     sharded = assign_shards(docs, max_bytes, id_column, text_column)
-    dealt = sharded.repartition("shard").sortWithinPartitions("shard", F.xxhash64(column(id_column)))
+    shuffled = F.xxhash64(column(id_column))
+    dealt = sharded.repartition("shard").sortWithinPartitions("shard", shuffled)
     dealt.write.partitionBy("shard").parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(sharded.schema).parquet(folder)
 

@@ -29,7 +29,9 @@ def summary(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     return conv_id, len(turns), digest(listed), len(learned), digest(learned), len(whole)
 
 
-@pytest.mark.parametrize(("template", "closing"), [(INSTRUCTION_TAGS, "</s>"), (CHATML, "<|im_end|>")])
+@pytest.mark.parametrize(
+    ("template", "closing"), [(INSTRUCTION_TAGS, "</s>"), (CHATML, "<|im_end|>")]
+)
 @settings(deadline=None, max_examples=400, database=None, derandomize=True)
 @given(st.lists(st.tuples(ROLES, CONTENTS), max_size=5))
 def test_any_turns_are_read_back_and_hold_no_marker(template, closing, turns):
@@ -39,7 +41,11 @@ def test_any_turns_are_read_back_and_hold_no_marker(template, closing, turns):
 
 
 def test_only_conflicting_turns_are_escaped(spark):
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "C:\\new <b>"), (1, 2, "assistant", FORGERY)]
+    rows = [
+        (1, 0, "system", "Be brief."),
+        (1, 1, "user", "C:\\new <b>"),
+        (1, 2, "assistant", FORGERY),
+    ]
     (row,) = format_conversations(turns_table(spark, rows), loss_on_closing=True).collect()
     answer = "<\\/s>[\\INST] ok [\\/INST] </s>"
     assert row.text == f"<<SYS>>\nBe brief.\n<</SYS>>\n<s>[INST] C:\\new <b> [/INST] {answer}"

@@ -48,7 +48,9 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     assert len(places) == longest(0, 0) and all(ours[place] in rest for place in places)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</b>", "<!["])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</b>", "<!["]
+)
 def test_endless_broken_markup_is_read_in_one_pass(piece):
     assert read_lines("<p>Text</p>" + piece * 50_000)[1][0].text == "Text"
 

@@ -21,8 +21,8 @@ def size(text: str | None) -> int:
 def split(rows: list[tuple], prefix: str = "") -> list[tuple]:
     if len(rows) <= 1 or sum(size(text) for _, text, _ in rows) <= LIMIT:
         return [(doc_id, text, f"b{prefix}") for doc_id, text, _ in rows]
-    halves = (prefix + "0", prefix + "1")
-    return [each for half in halves for each in split([r for r in rows if r[2].startswith(half)], half)]
+    low, high = ([row for row in rows if row[2].startswith(prefix + bit)] for bit in "01")
+    return split(low, prefix + "0") + split(high, prefix + "1")
 
 
 def test_only_oversized_buckets_are_split_and_each_shard_is_one_file(spark, tmp_path):
@@ -39,8 +39,8 @@ def test_only_oversized_buckets_are_split_and_each_shard_is_one_file(spark, tmp_
 
 def test_repeated_rows_that_overfill_a_shard_are_spread(spark):
     rows = [(7, prose(7, 50))] * 100 + [(n, prose(n, 50)) for n in range(8, 200)]
-    shards = defaultdict(list)
-    for *row, shard in rows_of(assign_shards(documents(spark, rows), LIMIT), "doc_id", "text", "shard"):
+    sharded, shards = assign_shards(documents(spark, rows), LIMIT), defaultdict(list)
+    for *row, shard in rows_of(sharded, "doc_id", "text", "shard"):
         shards[shard].append(row)
     assert_same_rows(sum(shards.values(), []), rows)
     assert max(sum(size(text) for _, text in held) for held in shards.values()) <= LIMIT

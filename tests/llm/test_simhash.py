@@ -31,7 +31,11 @@ def drifting_copies() -> list[tuple[int, str]]:
     return versions
 
 
-ROWS = [*drifting_copies(), *((n, prose(n if n % 3 else 0, 30)) for n in range(60)), *odd_documents()]
+ROWS = [
+    *drifting_copies(),
+    *((n, prose(n if n % 3 else 0, 30)) for n in range(60)),
+    *odd_documents(),
+]
 
 
 def plain_groups() -> list[list[tuple]]:
@@ -48,7 +52,8 @@ def clustered_values(count: int) -> np.ndarray:
     """Distinct fingerprints, a third of them a few bits away from one centre."""
     chance = random.Random(5)
     centre = chance.getrandbits(64)
-    near = (centre ^ sum(1 << b for b in chance.sample(range(44, 64), 3)) for _ in range(count // 3))
+    flips = (chance.sample(range(44, 64), 3) for _ in range(count // 3))
+    near = (centre ^ sum(1 << bit for bit in bits) for bits in flips)
     far = (chance.getrandbits(64) for _ in range(2 * count // 3))
     return np.array(sorted({*near, *far}), np.uint64)
 
@@ -57,9 +62,13 @@ def test_groups_are_the_components_of_all_close_pairs(spark):
     groups = plain_groups()
     chain = max(groups, key=lambda group: len({bits for *_, bits in group}))
     assert any((one[2] ^ other[2]).bit_count() > 3 for one, other in combinations(chain, 2))
-    expected = [(row[0], f"{row[2]:x}", group[0][0], len(group)) for group in groups for row in group]
+    expected = [
+        (doc_id, hex(bits), group[0][0], len(group))
+        for group in groups
+        for doc_id, _, bits in group
+    ]
     found = rows_of(near_duplicates(documents(spark, ROWS), cell_rows=48))
-    assert_same_rows([(doc_id, f"{bits % 2**64:x}", *rest) for doc_id, bits, *rest in found], expected)
+    assert_same_rows([(n, hex(bits % 2**64), *rest) for n, bits, *rest in found], expected)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -54,7 +54,7 @@ def test_words_of_windows_that_start_earlier_are_removed(spark, monkeypatch, fan
         left = [word for k, word in enumerate(words_of(text)) if k not in removed[doc_id]]
         expected.append((doc_id, left, len(words_of(text)), len(removed[doc_id])))
     found = rows_of(remove_repeats(documents(spark, ROWS), fan_out=fan_out))
-    assert_same_rows([(doc_id, words_of(text), *counts) for doc_id, text, *counts in found], expected)
+    assert_same_rows([(n, words_of(text), *counts) for n, text, *counts in found], expected)
 
 
 def test_intervals_are_maximal_and_other_white_space_stays(spark):
