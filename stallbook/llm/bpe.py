@@ -58,10 +58,8 @@ def encode(
             yield from repeat(result(doc_id, vocabulary().concatenate(leaves).tobytes()), copies)
 
     is_long = F.octet_length(bytes_of(text_column)) > leaf_bytes
-    short, long = (
-        docs.where(side).select(id_of(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-        for side in (~is_long, is_long)
-    )
+    columns = id_of(id_column).alias("doc_id"), text_of(text_column).alias("text")
+    short, long = (docs.where(side).select(*columns) for side in (~is_long, is_long))
     leaves = map_rows(
         _leaves(long, leaf_bytes),
         encode_leaves,
@@ -94,7 +92,8 @@ def id_array(packed: Column) -> Column:
     """Packed ids as an array of integers."""
 
     def id_at(_: Column, place: Column) -> Column:
-        digits = (F.substring(packed, ID.itemsize * place + k, 1) for k in range(ID.itemsize, 0, -1))
+        start = ID.itemsize * place
+        digits = (F.substring(packed, start + k, 1) for k in range(ID.itemsize, 0, -1))
         return F.conv(F.hex(F.concat(*digits)), 16, 10).cast("int")
 
     count = (F.octet_length(packed) / ID.itemsize).cast("int")
@@ -122,7 +121,7 @@ def _shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Callable[[],
 
     def vocabulary() -> Vocabulary:
         if "built" not in shared.value:
-            shared.value["built"] = Vocabulary(shared.value["definition"])
+            shared.value["built"] = Vocabulary(*shared.value["definition"])
         return shared.value["built"]
 
     return vocabulary

@@ -2,51 +2,72 @@
 
 import json
 import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from stallbook.llm.batches import binary_column, flat_bytes
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1 << 19
 FIRST_REACH = 32
+LONG_RUN = 512
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# How a byte-level tokenizer splits a text before it merges.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_definition(path: str) -> str:
-    """The content of a ``tokenizers`` JSON file, after checking that it loses no text."""
+def read_definition(path: str) -> tuple[str, str]:
+    """The content of a ``tokenizers`` JSON file, and the characters that can be encoded by rank.
+
+    Merging by the rank of the result, as tiktoken does, is several times faster than following
+    the file's list of merges. Both give the same ids if these are numbered in the order of the
+    merges and every token merges into itself; otherwise no character qualifies. Nor do those
+    that one version of Unicode counts as a letter or digit and another does not.
+    """
     content = Path(path).read_text(encoding="utf-8")
-    parts = json.loads(content)
-    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    tokenizer = Tokenizer.from_str(content)
+    parts = json.loads(tokenizer.to_str())
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
     stripping = ("lstrip", "rstrip", "single_word")
     if (
-        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
-        or model.get("dropout")
-        or parts.get("normalizer")
-        or splitter.get("add_prefix_space")
-        or not splitter.get("use_regex", True)
-        or any(token.get(flag) for token in parts["added_tokens"] for flag in stripping)
-        or any(" " in token["content"] for token in parts["added_tokens"])
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
+        or model["dropout"]
+        or parts["normalizer"]
+        or splitter["add_prefix_space"]
+        or any(token[flag] for token in parts["added_tokens"] for flag in stripping)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer that keeps text as it is")
-    return content
 
+    merged = ["".join(pair) for pair in model["merges"]]
+    added = [token["content"] for token in parts["added_tokens"]]
+    ranks_agree = (
+        splitter["use_regex"]
+        and (np.diff([model["vocab"][token] for token in merged]) > 0).all()
+        and all(len(pieces) == 1 for pieces in map(tokenizer.model.tokenize, merged))
+        and not any(one != other and one.startswith(other) for one in added for other in added)
+    )
+    return content, "".join(filter(_is_settled, map(chr, range(0x20000)))) if ranks_agree else ""
+
+
+def _is_settled(character: str) -> bool:
+    then, now = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+    return now not in ("Cn", "Cs") and (then[0] == now[0] or not {then[0], now[0]} & {*"LNZ"})
 
-class Vocabulary(dict):
-    """Encodes and decodes packed ids. As a mapping it remembers words that follow a space."""
 
-    def __init__(self, definition: str):
+class Vocabulary:
+    """Encodes and decodes packed ids. It is made from what ``read_definition`` returns."""
+
+    def __init__(self, definition: str, ranked_characters: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        # No token reaches back over a space that is followed by an ordinary visible character.
-        self._words = re.compile(rf" (?=[^\s{re.escape(''.join(text[0] for text in added))}])")
+        added = {t.content: n for n, t in self._tokenizer.get_added_tokens_decoder().items()}
         self._reach = max([FIRST_REACH, *(2 * len(text.encode()) for text in added)])
 
         others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
@@ -59,18 +80,22 @@ class Vocabulary(dict):
             )
         self._column = pa.array(self._bytes, pa.large_binary())
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self._encode_anew(" " + word)
-        if len(word) <= FIRST_REACH:
-            self[word] = ids
-        return ids
+        ranks = {self._bytes[number]: number for token, number in ids.items() if token not in added}
+        self._by_rank = Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added
+        )
+        self._ranked = ranked_characters and re.compile(f"[{_ranges(ranked_characters)}]*+")
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the tokenizer gives them without adding special tokens."""
-        first, *words = self._words.split(text)
-        return self._encode_anew(first) + b"".join(map(self.__getitem__, words))
+        # Merging by rank takes quadratic time on a long unbroken run.
+        stretches = (text[end - LONG_RUN : end] for end in range(LONG_RUN, len(text), LONG_RUN))
+        is_broken_up = all(len(stretch.split(maxsplit=1)) > 1 for stretch in stretches)
+        if is_broken_up and self._ranked and self._ranked.fullmatch(text):
+            ids = self._by_rank.encode_to_numpy(text, allowed_special="all")
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, ID).tobytes()
 
     def decode(self, packed: pa.Array) -> list[str]:
         """The text of each row of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
@@ -112,5 +137,9 @@ class Vocabulary(dict):
     def _starts_inside_character(self, token: int) -> bool:
         return self._bytes[token][0] & 0xC0 == 0x80
 
-    def _encode_anew(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+
+def _ranges(characters: str) -> str:
+    """Ascending characters as the inside of a character class."""
+    codes = np.array([ord(character) for character in characters])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
