@@ -102,6 +102,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination(docs, benchmark)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is computed on."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and report each one's turns and loss mask as they are read back."""
     return conversation_digests(format_conversations(turns))
