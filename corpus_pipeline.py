@@ -8,6 +8,8 @@ All stages but the last return some of their input's rows with all of its column
 are called. A null text counts as empty, repeated rows are copies, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.llm.decontamination import drop_contaminated
@@ -16,6 +18,7 @@ from stallbook.llm.queries import read_table, tokenized, toxicity_model
 from stallbook.llm.rows import saved
 from stallbook.llm.simhash import drop_near_duplicates
 from stallbook.llm.toxicity import drop_toxic
+from stallbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the tokens as Parquet."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--input", required=True, help="folder with the tables")
+    parser.add_argument("--output", required=True, help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
