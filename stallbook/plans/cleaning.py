@@ -5,14 +5,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stallbook.operators.reshape import no_rows
+from stallbook.functions.columns import column
+from stallbook.functions.numbers import or_zero
+from stallbook.operators.reshape import no_rows, union_all, union_labelled
 from stallbook.quality.duplicates import duplicate_counts
 from stallbook.quality.profiles import column_profiles
 from stallbook.quality.relationships import orphan_key_counts
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, TEXT
 from stallbook.session import cached, map_concurrently
-from stallbook.sources.files import store
+from stallbook.sources.files import exists, store
 from stallbook.sources.marketplace import Marketplace
 from stallbook.sources.processed_csv import write_processed
 from stallbook.sources.raw_csv import CheckedTable, RawSource, all_rejected, read_delivery
@@ -20,64 +23,85 @@ from stallbook.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
 
+ACCOUNT = (
+    "table_name string, rows_read bigint, rows_rejected bigint, rows_written bigint,"
+    " null_cells bigint"
+)
+
 
 class BadRecordError(ValueError):
     """A delivery that is read in strict mode holds a bad record."""
 
 
+class MissingTableError(ValueError):
+    """A delivery that is read in strict mode lacks a table."""
+
+
+class AccountError(RuntimeError):
+    """What a job has stored does not add up to what it has read."""
+
+
 def clean_raw_files(
     spark: SparkSession, source: RawSource, output: Output = None, strict: bool = False
 ) -> DataFrame:
     """Write the processed layer, the bad records and the check results; account for all records.
 
     Returns, per delivered table, the records read, rejected and written and the null values
-    written. Nothing is filled or deduplicated. With ``strict``, a bad record stops the job
-    before anything is written.
+    written. Nothing is filled or deduplicated. With ``strict``, a bad record or a missing table
+    stops the job before anything is written.
     """
     warehouse = Warehouse.open(spark, output)
     delivery = read_delivery(spark, source)
     with cached(*(table.records for table in delivery.values())):
-        rejected = write_processed_layer(warehouse, delivery, strict)
-        checks = write_checks(warehouse, Marketplace.from_tables(**_good_rows(spark, delivery)))
-
-    written = (
-        checks["nulls"]
-        .where(F.col("table_name").isin(list(delivery)))
-        .groupBy("table_name")
-        .agg(F.max("row_count").alias("rows_written"), F.sum("null_count").alias("null_cells"))
-    )
-    set_aside = rejected.groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
-    return (
-        written.join(set_aside, "table_name", "left")
-        .fillna({"rows_rejected": 0})
-        .select(
-            "table_name",
-            (F.col("rows_written") + F.col("rows_rejected")).alias("rows_read"),
-            "rows_rejected",
-            "rows_written",
-            "null_cells",
-        )
-    )
+        account = write_processed_layer(warehouse, delivery, strict)
+        write_checks(warehouse, Marketplace.from_tables(**_good_rows(spark, delivery)))
+    return account
+
+
+def accept_delivery(
+    spark: SparkSession, delivery: Mapping[str, CheckedTable], strict: bool
+) -> None:
+    """Warn of missing tables; with ``strict``, raise for them and for bad records."""
+    if strict and (bad := all_rejected(spark, delivery).first()):
+        raise BadRecordError(f"Record {bad.record_no} of {bad.file_name} is bad: {bad.reason}")
+    if missing := ", ".join(name for name in CORE_TABLES if name not in delivery):
+        if strict:
+            raise MissingTableError(f"The delivery lacks {missing}")
+        log.warning("The delivery lacks %s; what is stored of them stays", missing)
 
 
 def write_processed_layer(
     warehouse: Warehouse, delivery: Mapping[str, CheckedTable], strict: bool = False
 ) -> DataFrame:
-    """Replace the nine processed datasets and the bad records, and return the latter.
+    """Replace the delivered datasets and the bad records, and return their ``ACCOUNT``.
 
-    A table that the delivery lacks becomes an empty dataset, so no older rows linger.
+    Records are counted as they arrive, and rows as they are read back from the stored files. The
+    account goes to report ``checks``, and the job fails if it does not add up. A table that the
+    delivery lacks keeps its dataset, which starts out empty.
     """
     spark = warehouse.spark
-    rejected = all_rejected(spark, delivery)
-    if strict and (bad := rejected.first()):
-        raise BadRecordError(f"{bad.file_name} holds a bad record: {bad.reason}")
-    if missing := [name for name in CORE_TABLES if name not in delivery]:
-        log.warning("The delivery lacks %s", ", ".join(missing))
+    accept_delivery(spark, delivery, strict)
     good = _good_rows(spark, delivery)
-    map_concurrently(
-        spark, lambda name: write_processed(good[name], warehouse.path("processed", name)), good
-    )
-    return store(rejected, warehouse.path("rejected", "delivery"))
+    paths = {name: warehouse.path("processed", name) for name in CORE_TABLES}
+    due = [name for name in CORE_TABLES if name in delivery or not exists(spark, paths[name])]
+    stored = map_concurrently(spark, lambda name: write_processed(good[name], paths[name]), due)
+    rejected = store(all_rejected(spark, delivery), warehouse.path("rejected", "delivery"))
+
+    def measured(name: str) -> DataFrame:
+        read = delivery[name].arrived.agg(F.sum("rows_read")).scalar()
+        set_aside = rejected.agg(F.count_if(F.col("table_name") == name)).scalar()
+        nulls = sum(column(one).isNull().cast("int") for one in stored[name].columns)
+        written = stored[name].agg(
+            F.count("*").alias("rows_written"), or_zero(F.sum(nulls)).alias("null_cells")
+        )
+        return written.withColumns({"rows_read": read, "rows_rejected": set_aside})
+
+    lines = (union_labelled("table_name", {name: measured(name)}) for name in delivery)
+    account = union_all([no_rows(spark, StructType.fromDDL(ACCOUNT)), *lines])
+    account = warehouse.report("checks").replace("account", account)
+    if lost := account.where("rows_read <> rows_rejected + rows_written").first():
+        raise AccountError(f"The processed layer does not add up: {lost.asDict()}")
+    return account
 
 
 def write_checks(warehouse: Warehouse, market: Marketplace) -> dict[str, DataFrame]:
@@ -100,7 +124,8 @@ def ingest_table(
     spark: SparkSession, source: RawSource, table: str, output: Output = None
 ) -> DataFrame:
     """The good records of one table, typed. The bad ones are written to ``rejected/<table>``."""
-    delivery = read_delivery(spark, source, [table])
+    found = read_delivery(spark, source, [table])
+    delivery = {name: checked.parsed_once() for name, checked in found.items()}
     store(all_rejected(spark, delivery), Warehouse.open(spark, output).path("rejected", table))
     return _good_rows(spark, delivery, [table])[table]
 

@@ -33,7 +33,7 @@ def refresh_warehouse(
     Returns the report: units and revenue per category. Every step reads only what earlier steps
     have stored and replaces its own output, so a stopped run can simply be started again. Give
     it the same ``run_id``, such as the delivery's date, and it skips the steps it had finished.
-    For ``buckets`` see ``replace_staging``.
+    A table that the delivery lacks keeps its staged rows. For ``buckets`` see ``replace_staging``.
     """
     warehouse = Warehouse.open(spark, output)
     staging = Marketplace.from_folder(spark, warehouse.path("staging"))
@@ -48,7 +48,10 @@ def refresh_warehouse(
         return read_processed(spark, warehouse.path("processed", name), CORE_SCHEMAS[name])
 
     def stage() -> None:
-        replace_staging(warehouse, map_concurrently(spark, reload, CORE_SCHEMAS), buckets)
+        delivered = {row.table_name for row in warehouse.report("checks").read("account").collect()}
+        layer = warehouse.staging()
+        due = [name for name in CORE_SCHEMAS if name in delivered or not layer.holds(name)]
+        replace_staging(warehouse, map_concurrently(spark, reload, due), buckets)
 
     steps = {
         "processed": process,

@@ -1,8 +1,9 @@
-"""Cutting huge CSV files into records in parallel, although records may span lines.
+"""Cutting CSV files into records in parallel, although records may span lines.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know
 whether it is inside a quoted field. Here every block of lines is worked out for both cases. One
-small row per block then settles which case holds, and how many records came before.
+small row per block then settles which case holds, and how many records came before. The size of
+the blocks decides how many tasks share a file, and nothing else.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,22 +12,24 @@ from pyspark.sql import functions as F
 from stallbook.functions.csv_text import ends_inside_quotes
 from stallbook.functions.numbers import or_zero
 
-# A block this long in which no record ends is taken as a quote that was never closed.
 MAX_RECORD_BYTES = 64 << 20
 
 _BLOCK = ("file_name", "block")
 
 
-def lines_to_records(lines: DataFrame) -> DataFrame:
+def lines_to_records(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """``file_name``, ``record_no`` and ``record_text`` from files read with ``spark.read.text``.
 
-    Blank lines between records are skipped, as Spark's CSV reader does it.
+    Blank lines between records are skipped. After a quote that never closes nobody can tell where
+    the records begin, so that fails the query. So does a record of more than ``max_record_bytes``,
+    before a task has to hold it.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     text = F.col("value")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = _carry_state(
         lines.select(
-            F.col("_metadata.file_path").alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
             text,
@@ -38,17 +41,19 @@ def lines_to_records(lines: DataFrame) -> DataFrame:
     is_open = _actual("open")
     ended_in_block = or_zero(F.sum(_ends_record(is_open)).over(_before(in_block)))
     lines_of_record = F.sort_array(F.collect_list(F.struct("block", "line", text)))
-    whole = F.array_join(lines_of_record["value"], "\n")
+    whole = F.col("record_text")
+    checked = _unless_endless(whole, F.octet_length(whole) > max_record_bytes, "record_no")
     return (
-        lines.join(_block_starts(lines), list(_BLOCK))
+        lines.join(_block_starts(lines, max_record_bytes), list(_BLOCK))
         .where(is_open | ~_is_blank())
         .withColumn("record_no", F.col("records_before") + ended_in_block)
         .groupBy("file_name", "record_no")
-        .agg(F.regexp_replace(whole, r"\r\z", "").alias("record_text"))
+        .agg(F.array_join(lines_of_record["value"], "\n").alias("record_text"))
+        .withColumn("record_text", F.regexp_replace(checked, r"\r\z", ""))
     )
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
+def _block_starts(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """Per block, whether it ``starts_inside`` a quoted field, and the ``records_before`` it."""
     in_file = Window.partitionBy("file_name").orderBy("block")
     cases = ("from_outside", "from_inside")
@@ -59,17 +64,25 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     )
     starts_inside = F.lag("open_from_outside", default=False).over(in_file)
     records = _actual("records")
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_name"))
-    is_endless = (records == 0) & (F.col("bytes") > MAX_RECORD_BYTES)
-    checked = F.when(is_endless, unclosed).otherwise(records)
+    never_closed = F.col("open_from_outside") & F.lead("block").over(in_file).isNull()
+    # The blocks in which no record ends, though one is open, lie wholly within that record.
+    swallowed = F.when((records == 0) & F.col("starts_inside"), F.col("bytes"))
+    too_long = F.sum(swallowed).over(Window.partitionBy("file_name", "ended")) > max_record_bytes
+    before = _unless_endless(F.col("ended") - records, never_closed | too_long, "ended")
     return (
         _carry_state(blocks, in_file)
         .withColumn("starts_inside", starts_inside)
-        .withColumn("records_before", or_zero(F.sum(checked).over(_before(in_file))))
-        .select(*_BLOCK, "starts_inside", "records_before")
+        .withColumn("ended", F.sum(records).over(in_file))
+        .select(*_BLOCK, "starts_inside", before.alias("records_before"))
     )
 
 
+def _unless_endless(value: Column, is_endless: Column, record_no: str) -> Column:
+    message = "Record %d of %s is too long or has a quote that is never closed"
+    failure = F.raise_error(F.format_string(message, record_no, "file_name"))
+    return F.when(is_endless, failure).otherwise(value)
+
+
 def _carry_state(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Make ``open_from_outside`` and ``open_from_inside`` speak of all pieces so far.
 

@@ -8,10 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.columns import column
 from stallbook.functions.numbers import or_zero
-from stallbook.session import is_local, scratch_folder
-from stallbook.sources.files import qualified
 
 SETTING_PREFIX = "spark.stallbook.jdbc."
 
@@ -20,27 +17,33 @@ SETTING_PREFIX = "spark.stallbook.jdbc."
 class Database:
     """The address of a database, with JDBC options such as ``user`` and ``password``.
 
-    ``connections`` caps how many tasks write to one table at a time. The schema must exist,
-    unless the database creates it on first use.
+    ``connections`` caps how many tasks write to one table at a time, and ``transaction_rows`` the
+    rows that each commits at once. The schema must exist, unless the database creates it on
+    first use.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str = "staging"
     connections: int = 8
+    transaction_rows: int = 1_000_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
         """The database named by ``spark.stallbook.jdbc.url``, ``.user`` and ``.password``.
 
-        A local session without these settings gets a new embedded database for a trial.
+        ``.connections`` and ``.transaction_rows`` may be set in the same way.
         """
-        settings = {
-            name: value
-            for name in ("url", "user", "password")
-            if (value := spark.conf.get(SETTING_PREFIX + name, None))
-        }
-        return cls(settings.pop("url", None) or _trial_url(spark), settings)
+
+        def settings(*names: str) -> dict[str, str]:
+            found = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in names}
+            return {name: value for name, value in found.items() if value}
+
+        if not (address := settings("url")):
+            raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
+        chosen = settings("connections", "transaction_rows")
+        sizes = {name: int(size) for name, size in chosen.items()}
+        return cls(address["url"], settings("user", "password"), **sizes)
 
     def check_connection(self, spark: SparkSession) -> None:
         """Run a trivial query from an executor, raising the database's error if that fails."""
@@ -52,11 +55,25 @@ class Database:
 
         Each task inserts its rows in one transaction, so a task that dies leaves none behind.
         """
-        if self._is_derby:
-            table = _non_finite_as_text(table)
         writer = table.write.options(batchsize=10_000, numPartitions=self.connections)
         writer.jdbc(self.url, self._qualified(name), "overwrite", dict(self.options))
 
+    def absorb(self, spark: SparkSession, name: str, work_table: str) -> None:
+        """Move the rows of a work table into a table and drop it, in one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        for option, value in self.options.items():
+            properties.setProperty(option, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            statement, work = connection.createStatement(), self._qualified(work_table)
+            statement.executeUpdate(f"INSERT INTO {self._qualified(name)} SELECT * FROM {work}")
+            statement.executeUpdate(f"DROP TABLE {work}")
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def read(
         self, spark: SparkSession, name: str, predicates: Sequence[str] | None = None
     ) -> DataFrame:
@@ -94,23 +111,3 @@ class Database:
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
-
-
-def _trial_url(spark: SparkSession) -> str:
-    """Derby ships with Spark and needs no server, but only its own process can see it."""
-    folder = qualified(spark, scratch_folder(spark))
-    if not (is_local(spark) and folder.startswith("file:")):
-        raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
-    return f"jdbc:derby:{folder.removeprefix('file:')};create=true"
-
-
-def _non_finite_as_text(table: DataFrame) -> DataFrame:
-    """Derby has no NaN or infinity, so a column that holds one goes there as text."""
-    doubles = {name: column(name) for name, kind in table.dtypes if kind == "double"}
-    return table.withColumns(
-        {
-            name: value.cast("string")
-            for name, value in doubles.items()
-            if not table.where(F.isnan(value - value)).isEmpty()
-        }
-    )

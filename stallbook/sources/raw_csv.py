@@ -1,9 +1,11 @@
 """Reading a raw CSV delivery and checking every record against the declared schemas.
 
-A delivery comes either as CSV files or landed in a ``csv_records`` table. In both forms columns
-bind by header name, unknown columns pass through as text, empty fields become null and nothing
-is trimmed. A record is bad if it has the wrong number of fields or a value that does not fit
-its type. It is then set aside whole, with the reason; a bad value never just turns into null.
+A delivery comes either as CSV files or landed in a ``csv_records`` table. Files are first cut into
+such records, so one parser reads both, whatever their size. Each file's columns bind by its own
+header, unknown columns pass through as text, empty fields become null and nothing is trimmed.
+Amounts are rounded to cents, halves away from zero. A record is bad if it has the wrong number of
+fields or a value that does not fit its type. It is then set aside whole, with the reason; a bad
+value never just turns into null.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from stallbook.functions import csv_text
 from stallbook.functions.columns import column
@@ -24,44 +26,63 @@ from stallbook.operators.reshape import no_rows, stack, union_labelled
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, REJECTED_SCHEMA, TEXT
 from stallbook.session import map_concurrently, scratch_folder
 from stallbook.sources import files
-from stallbook.sources.csv_lines import lines_to_records
+from stallbook.sources.csv_lines import MAX_RECORD_BYTES, lines_to_records
 from stallbook.sources.marketplace import Marketplace, Source, table_path
 
+# Two limits at which a job stops because its input cannot be CSV. Session settings change them.
+RECORD_BYTES_SETTING = "spark.stallbook.csv.maxRecordBytes"
+HEADER_CELLS_SETTING = "spark.stallbook.csv.maxHeaderCells"
 # More distinct header cells than this means that files start with data instead of a header.
 MAX_HEADER_CELLS = 10_000
 
-# A file up to this size is read by one task. So is any gzip file, which cannot be split.
-LARGE_FILE_BYTES = 1 << 30
-
+_FILE = "_file"
 _REJECTION = "_rejection"
 
 
 @dataclass(frozen=True)
 class CheckedTable:
-    """The records of one table: typed columns, and a rejection where the record is bad."""
+    """The records of one table: typed columns, and a rejection where the record is bad.
+
+    ``arrived`` has the ``rows_read`` of each ``file_name``, counted before anything is parsed.
+    """
 
     records: DataFrame
+    arrived: DataFrame
 
     def good(self) -> DataFrame:
         """The good records, with the declared columns first and then any others."""
-        return self.records.where(F.col(_REJECTION).isNull()).drop(_REJECTION)
+        return self.records.where(F.col(_REJECTION).isNull()).drop(_FILE, _REJECTION)
+
+    def good_per_file(self) -> DataFrame:
+        """The ``count`` of good records of each ``file_name`` that has any."""
+        good = self.records.where(F.col(_REJECTION).isNull())
+        return good.groupBy(F.col(_FILE).alias("file_name")).count()
 
     def rejected(self) -> DataFrame:
         """The bad records: ``file_name``, ``record_no``, ``record_text`` and ``reason``."""
         return self.records.where(F.col(_REJECTION).isNotNull()).select(f"{_REJECTION}.*")
 
+    def parsed_once(self) -> CheckedTable:
+        """The same records, stored so that reading the good and the bad ones parses nothing."""
+        folder = scratch_folder(self.records.sparkSession)
+        return CheckedTable(files.store(self.records, folder), self.arrived)
+
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A delivery of CSV files in one folder.
 
     A table is looked for as ``<table>.csv``, ``<table>_<number>.csv`` or a folder ``<table>``,
-    unless ``patterns`` gives another glob for it. All its files must have the same header.
+    unless ``patterns`` gives another glob for it. Case matters.
     """
 
     folder: str
     patterns: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.patterns) - set(CORE_TABLES)):
+            raise ValueError(f"{', '.join(unknown)} is none of {', '.join(CORE_TABLES)}")
+
     def find(self, spark: SparkSession, table: str) -> str | None:
         """The glob that matches the table's files, if it has any."""
         usual = [f"{table}/*", table + "{,_[0-9]*}.csv*"]
@@ -76,7 +97,7 @@ RawSource = Source | CsvFiles
 def read_delivery(
     spark: SparkSession, source: RawSource, tables: Sequence[str] = CORE_TABLES
 ) -> dict[str, CheckedTable]:
-    """Those of ``tables`` that the delivery holds.
+    """Those of ``tables`` that the delivery holds. A file without even a header holds none.
 
     A plain folder is read through its ``csv_records`` table if it has one, else as CSV files.
     """
@@ -87,7 +108,8 @@ def read_delivery(
     found = {table: path for table in tables if (path := source.find(spark, table))}
     if not found:
         raise FileNotFoundError(f"{source.folder} holds no CSV files of {', '.join(tables)}")
-    return map_concurrently(spark, lambda table: _read_files(spark, found[table], table), found)
+    read = map_concurrently(spark, lambda table: _read_files(spark, found[table], table), found)
+    return {table: checked for table, checked in read.items() if checked}
 
 
 def read_records(
@@ -127,6 +149,7 @@ def _column_name(name: Column, place: Column) -> Column:
 
 def _header_cells(headers: DataFrame) -> dict[str, list[Row]]:
     """Per table, every distinct column ``name`` with its ``place`` and its header's ``width``."""
+    limit = int(headers.sparkSession.conf.get(HEADER_CELLS_SETTING, None) or MAX_HEADER_CELLS)
     cells = (
         headers.select(
             "table_name",
@@ -134,10 +157,10 @@ def _header_cells(headers: DataFrame) -> dict[str, list[Row]]:
             F.posexplode("header").alias("place", "name"),
         )
         .distinct()
-        .take(MAX_HEADER_CELLS + 1)
+        .take(limit + 1)
     )
-    if len(cells) > MAX_HEADER_CELLS:
-        raise ValueError("The files' first records differ too much to be headers")
+    if len(cells) > limit:
+        raise ValueError(f"The headers differ too much; see {HEADER_CELLS_SETTING}")
     by_table = defaultdict(list)
     for cell in sorted(cells, key=lambda cell: (cell.place, cell.name)):
         by_table[cell.table_name].append(cell)
@@ -148,69 +171,42 @@ def _parse_records(
     data: DataFrame, headers: DataFrame, cells: list[Row], table: str
 ) -> CheckedTable:
     of_table = F.col("table_name") == table
-    data, names = data.where(of_table), [cell.name for cell in cells]
+    data, headers = data.where(of_table), headers.where(of_table)
+    everything = data.unionByName(headers, allowMissingColumns=True)
+    arrived = everything.groupBy("file_name").agg(F.count("record_no").alias("rows_read"))
+    names = [cell.name for cell in cells]
     if all(cell.width == len(cells) for cell in cells):
         # All files have the same header, so the places are constants and nothing is joined.
         width = F.lit(len(names))
         places = {name: names.index(name) for name in names}
     else:
-        data = lookup(data, headers.where(of_table).select("file_name", "header"), "file_name")
+        data = lookup(data, headers.select("file_name", "header"), "file_name")
         width = or_zero(F.array_size("header"))
         places = {name: F.array_position("header", name).cast("int") - 1 for name in names}
 
     fields, found = F.col("fields"), F.array_size("fields")
-    return _check(
+    checked = _check(
         data,
         CORE_SCHEMAS[table],
         texts={name: F.nullif(F.get(fields, place), F.lit("")) for name, place in places.items()},
-        origin=F.struct("file_name", "record_no", "record_text"),
         malformed=F.when(found != width, F.format_string("%d fields instead of %d", found, width)),
     )
+    return CheckedTable(checked, arrived)
 
 
-def _read_files(spark: SparkSession, path: str, table: str) -> CheckedTable:
-    """Read a table's files in the cheapest way that leaves no large one to a single task."""
+def _read_files(spark: SparkSession, path: str, table: str) -> CheckedTable | None:
     folder, _, file_names = path.rpartition("/")
-
-    def reader() -> DataFrameReader:
-        return spark.read.option("pathGlobFilter", file_names)
-
-    worth_splitting = (F.col("length") > LARGE_FILE_BYTES) & ~F.col("path").endswith(".gz")
-    if reader().load(folder, "binaryFile").where(worth_splitting).isEmpty():
-        return _parse_files(reader().option("multiLine", True), folder, table)
-    if reader().text(folder).where(csv_text.ends_inside_quotes(F.col("value"))).isEmpty():
-        return _parse_files(reader(), folder, table)
-    records = lines_to_records(reader().text(folder, lineSep="\n"))
-    landed = files.store(records.withColumn("table_name", F.lit(table)), scratch_folder(spark))
-    return read_records(landed, [table])[table]
-
-
-def _parse_files(reader: DataFrameReader, folder: str, table: str) -> CheckedTable:
-    reader = reader.options(**csv_text.DIALECT, enforceSchema=False)
-    names = reader.csv(folder).columns
-    as_text = StructType([StructField(name, TEXT) for name in [*names, "_malformed"]])
-    data = reader.csv(folder, as_text, columnNameOfCorruptRecord="_malformed")
-    return _check(
-        data,
-        CORE_SCHEMAS[table],
-        texts={name: column(name) for name in names},
-        origin=F.struct(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("bigint").alias("record_no"),
-            F.col("_malformed").alias("record_text"),
-        ),
-        malformed=F.when(F.col("_malformed").isNotNull(), f"not {len(names)} fields"),
-    )
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=file_names)
+    limit = int(spark.conf.get(RECORD_BYTES_SETTING, None) or MAX_RECORD_BYTES)
+    records = lines_to_records(lines, limit).withColumn("table_name", F.lit(table))
+    return read_records(files.store(records, scratch_folder(spark)), [table]).get(table)
 
 
 def _check(
-    data: DataFrame,
-    schema: StructType,
-    texts: Mapping[str, Column],
-    origin: Column,
-    malformed: Column,
-) -> CheckedTable:
+    data: DataFrame, schema: StructType, texts: Mapping[str, Column], malformed: Column
+) -> DataFrame:
     """Type the ``texts`` of each record, or give the first reason why that is not possible."""
+    origin = F.struct("file_name", "record_no", "record_text")
     kinds = {declared.name: declared.dataType for declared in schema}
     kinds |= {name: TEXT for name in texts if name not in kinds}
     # Filters are not pushed through the generator that ``stack`` makes, so each record is split
@@ -228,17 +224,8 @@ def _check(
         if kind != TEXT
     )
     reason = F.coalesce("_malformed", *misfits)
-    # Spark's reader keeps the raw text only of malformed records; the others are written anew.
-    rewritten = F.to_csv(F.struct(*map(column, texts)), csv_text.DIALECT)
-    rejection = F.struct(
-        "_origin.file_name",
-        "_origin.record_no",
-        F.coalesce("_origin.record_text", rewritten).alias("record_text"),
-        reason.alias("reason"),
-    )
-    return CheckedTable(
-        split.select(
-            *(value.alias(name) for name, value in values.items()),
-            F.when(reason.isNotNull(), rejection).alias(_REJECTION),
-        )
+    return split.select(
+        *(value.alias(name) for name, value in values.items()),
+        F.col("_origin.file_name").alias(_FILE),
+        F.when(reason.isNotNull(), F.col("_origin").withField("reason", reason)).alias(_REJECTION),
     )

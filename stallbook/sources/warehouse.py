@@ -5,6 +5,9 @@ A warehouse is one folder::
     processed/<table>/                 cleaned CSV datasets
     rejected/                          raw records that were set aside
     staging/<table>.parquet            typed tables; catalog schema ``staging``
+    checked/<table>.parquet            the same without copies and orphans; schema ``checked``
+    quarantine/<table>.parquet         the rows left out there, each with its outcome
+    lookups/<table>.parquet            what the streams join to; catalog schema ``lookups``
     analytics/<table>.parquet          star schema and summaries; catalog schema ``analytics``
     reports/<report>/<table>.parquet   result tables and check results
     streams/<stream>/                  checkpoints and running totals of the streams
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stallbook.session import map_concurrently, scratch_folder
-from stallbook.sources.files import names_matching, qualified
+from stallbook.sources.files import exists, names_matching, qualified
 from stallbook.sources.marketplace import table_path
 
 log = logging.getLogger(__name__)
@@ -37,6 +40,10 @@ class Layer:
     folder: str
     schema: str | None = None
 
+    def holds(self, name: str) -> bool:
+        """Whether a table has been stored."""
+        return exists(self.spark, table_path(self.folder, name))
+
     def read(self, name: str) -> DataFrame:
         """A stored table."""
         return self.spark.read.parquet(table_path(self.folder, name))
@@ -114,6 +121,18 @@ class Warehouse:
         """The modelled tables."""
         return self._catalog_layer("analytics")
 
+    def checked(self) -> Layer:
+        """The staged tables without copies and orphans."""
+        return self._catalog_layer("checked")
+
+    def quarantine(self) -> Layer:
+        """The rows that the checked tables leave out."""
+        return Layer(self.spark, self.path("quarantine"))
+
+    def lookups(self) -> Layer:
+        """The bucketed tables that the streams join their batches to."""
+        return self._catalog_layer("lookups")
+
     def report(self, name: str) -> Layer:
         """The result tables of one report."""
         return Layer(self.spark, self.path("reports", name))

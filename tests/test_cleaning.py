@@ -10,17 +10,16 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from stallbook import CsvFiles, Warehouse, queries
 from stallbook.definitions import sql_definition
-from stallbook.plans import refresh
-from stallbook.plans.cleaning import BadRecordError, ingest_table
+from stallbook.plans import cleaning, refresh
+from stallbook.plans.cleaning import AccountError, BadRecordError, MissingTableError, ingest_table
 from stallbook.schemas import CORE_SCHEMAS, CORE_TABLES, DOUBLE, INT, MONEY, TIME
 from stallbook.sources import csv_lines, raw_csv
-from stallbook.sources.processed_csv import read_processed
+from stallbook.sources.processed_csv import read_processed, write_processed
 from tests.messy import csv_line
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, write_tables
 
@@ -161,10 +160,26 @@ def test_strict_mode_fails_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_strict_mode_fails_on_a_missing_table(spark, tmp_path):
+    folder = delivery_of(tmp_path, "sellers", "seller_id", "s1")
+    with pytest.raises(MissingTableError, match="market_orders"):
+        queries.clean_raw_files(spark, folder, tmp_path / "out", strict=True)
+    assert not (tmp_path / "out").exists()
+
+
+def test_account_reveals_a_row_that_was_not_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "write_processed", lambda t, to: write_processed(t.limit(1), to))
+    with pytest.raises(AccountError, match="'rows_read': 2, 'rows_rejected': 0, 'rows_written': 1"):
+        queries.clean_raw_files(spark, delivery_of(tmp_path, "sellers", "seller_id", "s1", "s2"))
+
+
+def test_delivery_without_records_has_an_empty_account(spark, empty):
+    assert queries.clean_raw_files(spark, empty).isEmpty()
+
+
 @pytest.fixture
-def small_blocks(spark, monkeypatch) -> SparkSession:
-    """A session in which every file counts as large and is read in blocks of a few lines."""
-    monkeypatch.setattr(raw_csv, "LARGE_FILE_BYTES", 0)
+def small_blocks(spark) -> SparkSession:
+    """A session in which every file is read in blocks of a few lines."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     return session
@@ -203,11 +218,11 @@ def test_large_files_are_cut_into_exactly_their_records(small_blocks, tmp_path):
     lines = small_blocks.read.text(str(tmp_path), lineSep="\n")
     found = rows_of(csv_lines.lines_to_records(lines))
     assert lines.rdd.getNumPartitions() > 40
-    assert_same_rows(((Path(path).name, *rest) for path, *rest in found), expected)
+    assert_same_rows(found, expected)
 
 
-def test_unclosed_quote_does_not_swallow_a_large_file(small_blocks, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 300)
+def test_unclosed_quote_does_not_swallow_a_large_file(small_blocks, tmp_path):
+    small_blocks.conf.set(raw_csv.RECORD_BYTES_SETTING, 300)
     (tmp_path / "sellers.csv").write_text('seller_id,seller_city\ns,"open\n' + "s,city\n" * 400)
     with pytest.raises(PySparkException, match="never closed"):
         ingest_table(small_blocks, tmp_path, "sellers")
@@ -219,14 +234,14 @@ def test_files_may_have_other_names_and_windows_line_ends(spark, tmp_path):
     assert rows_of(ingest_table(spark, source, "sellers")) == [("s1", None, "VL")]
 
 
-def test_table_may_be_a_folder_but_its_headers_must_agree(spark, tmp_path):
+def test_table_may_be_a_folder_whose_files_each_bind_by_their_header(spark, tmp_path):
     (tmp_path / "sellers").mkdir()
     (tmp_path / "sellers" / "a.csv").write_text("seller_id,seller_state\ns1,VL\n")
     assert rows_of(ingest_table(spark, tmp_path, "sellers")) == [("s1", None, "VL")]
 
     (tmp_path / "sellers" / "b.csv").write_text("seller_state,seller_id\nQR,s2\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        ingest_table(spark, tmp_path, "sellers")
+    both = sorted(rows_of(ingest_table(spark, tmp_path, "sellers")))
+    assert both == [("s1", None, "VL"), ("s2", None, "QR")]
 
 
 def test_folder_without_a_delivery_is_an_error(spark, tmp_path):
@@ -255,10 +270,14 @@ def test_refresh_resumes_after_a_stop(spark, sample, tmp_path, monkeypatch):
         queries.refresh_warehouse(spark, raw, output, run_id="tuesday")
 
 
-def test_refresh_replaces_an_earlier_delivery(spark, messy, empty, tmp_path):
+def test_refresh_replaces_delivered_tables_and_keeps_missing_ones(spark, messy, tmp_path):
     output = tmp_path / "warehouse"
     typed = write_tables(tmp_path / "typed", **read_plainly(messy)[0])
     report = queries.refresh_warehouse(spark, messy, output)
     assert_matches_sql(report, typed, sql_definition(queries.category_revenue))
-    assert queries.refresh_warehouse(spark, empty, output).isEmpty()
+    no_items = delivery_of(tmp_path / "next", "order_items", "order_id")
+    assert queries.refresh_warehouse(spark, no_items, output).isEmpty()
     assert spark.table("analytics.fact_order_items").isEmpty()
+    processed = read_processed(spark, f"{output}/processed/sellers", CORE_SCHEMAS["sellers"])
+    sellers = len(read_rows(typed, "sellers"))
+    assert spark.table("staging.sellers").count() == processed.count() == sellers > 0
