@@ -102,7 +102,7 @@ def order_facts(
     columns: Sequence[str] = ORDER_FACT_COLUMNS,
     months: Sequence[datetime.date] = (),
 ) -> DataFrame:
-    """One row per order, with any of ``ORDER_FACT_COLUMNS``.
+    """One row per order, with any of ``ORDER_FACT_COLUMNS`` and ``customer_id``.
 
     Only the tables that the columns need are read, and with ``months`` only the orders bought
     in them. A marketplace that has been given a table named ``order_facts`` answers from that.
@@ -110,6 +110,8 @@ def order_facts(
     stored = market.provided(ORDER_FACTS)
     if stored is not None:
         in_months = F.col("purchase_month").isin(*months) if months else F.lit(True)
+        if "customer_id" in columns and "customer_id" not in stored.columns:
+            stored = stored.join(distinct_orders(market, "customer_id"), "order_id", "left")
         return stored.where(in_months).select(*columns)
 
     orders = market["market_orders"]
@@ -117,16 +119,27 @@ def order_facts(
         orders = orders.where(bought_in(months))
     own = [derive().alias(name) for name, derive in _OWN_COLUMNS.items() if name in columns]
     facts = collapse_copies(orders, "order_id", "customer_id", *own)
-    for totals, supplied in _CHILD_COLUMNS.items():
+    for child, (totals, supplied) in _CHILD_COLUMNS.items():
         if not supplied.isdisjoint(columns):
-            facts = facts.join(totals(market), "order_id", "left")
-    if from_customer := [name for name in columns if name.startswith("customer_")]:
+            narrowed = of_orders(market, child, orders) if months else market
+            facts = facts.join(totals(narrowed), "order_id", "left")
+    if from_customer := [name for name in columns if name in _CUSTOMER_COLUMNS]:
         facts = with_customer(market, facts, *from_customer)
     if "item_count" in columns:
         facts = facts.withColumn("item_count", or_zero("item_count"))
     return facts.select(*columns)
 
 
+def of_orders(market: Marketplace, child: str, orders: DataFrame) -> Marketplace:
+    """The marketplace with only those rows of table ``child`` that belong to ``orders``.
+
+    Nothing is then summed for other orders, and while the ids are few enough for Spark to
+    broadcast them or a Bloom filter of them, the other rows never leave the scan.
+    """
+    ids = orders.select("order_id").distinct()
+    return market.with_tables(**{child: lookup(market[child], ids, "order_id", "left_semi")})
+
+
 def bought_in(months: Sequence[datetime.date]) -> Column:
     """The purchase lies in one of the months, written as time ranges that reach the scan."""
     purchased = F.col(PURCHASED_AT)
@@ -146,8 +159,10 @@ _OWN_COLUMNS = {
     "is_late": terms.is_late,
 }
 
+_CUSTOMER_COLUMNS = (PERSON, "customer_city", "customer_state")
+
 _CHILD_COLUMNS = {
-    item_totals: {"item_count", "item_total"},
-    payment_totals: {"payment_total"},
-    review_totals: {"avg_review_score"},
+    "order_items": (item_totals, {"item_count", "item_total"}),
+    "order_payments": (payment_totals, {"payment_total"}),
+    "order_reviews": (review_totals, {"avg_review_score"}),
 }

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from stallbook.dashboard import measures
 from stallbook.functions.orders import purchase_month
-from stallbook.model.orders import bought_in, order_facts
+from stallbook.model.orders import bought_in, of_orders, order_facts
 from stallbook.operators.joins import lookup
 from stallbook.operators.salting import hot_keys
 from stallbook.schemas import BIGINT, ORDER_COLUMNS, TIME
 from stallbook.session import cached
 from stallbook.sources.marketplace import Marketplace, Source
-from stallbook.sources.monthly_table import MonthlyTable, distinct_months
+from stallbook.sources.partitioned_table import PartitionedTable, partitions_in
 from stallbook.sources.warehouse import Output, Warehouse
 
 # Of two versions of an order, the one that is greater in these columns is the newer.
@@ -33,7 +33,7 @@ def upsert_order_updates(spark: SparkSession, source: Source, output: Output = N
     """
     market = Marketplace.open(spark, source)
     folder = Warehouse.open(spark, output).path("staging")
-    table = MonthlyTable(spark, folder, "current_orders", "purchase_month")
+    table = PartitionedTable(spark, folder, "current_orders", "purchase_month")
     if not table.exists():
         unchanged = {
             "changed_at": F.lit(None).cast(TIME),
@@ -47,7 +47,7 @@ def upsert_order_updates(spark: SparkSession, source: Source, output: Output = N
     return table.read().select(*ORDER_COLUMNS, "merge_action")
 
 
-def merge_updates(table: MonthlyTable, updates: DataFrame) -> None:
+def merge_updates(table: PartitionedTable, updates: DataFrame) -> None:
     """Apply the updates that are newer than the stored rows.
 
     Finding the stored versions reads a few narrow columns of the whole table. Only the months
@@ -75,9 +75,9 @@ def merge_updates(table: MonthlyTable, updates: DataFrame) -> None:
     )
     with cached(changes):
         both_months = F.explode(F.array("old_month", "purchase_month")).alias("month")
-        months = distinct_months(changes.select(both_months), "month")
+        months = partitions_in(changes.select(both_months), "month")
         untouched = table.read(months).join(changes, "order_id", "left_anti")
-        table.replace_months(months, untouched.unionByName(changes.drop("old_month")))
+        table.replace(months, untouched.unionByName(changes.drop("old_month")))
 
 
 def refresh_changed_months(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -85,15 +85,16 @@ def refresh_changed_months(spark: SparkSession, source: Source, output: Output =
 
     The first run starts the summary from ``market_orders``; ``order_updates`` must hold all
     changes since. Only the months that an updated order had or now has are recomputed, and they
-    are marked as ``refreshed``. The result equals a full rebuild.
+    are marked as ``refreshed``. Of those, only the months whose row differs are written. The
+    result equals a full rebuild.
     """
     market = Marketplace.open(spark, source)
     orders = market["market_orders"].select(*ORDER_COLUMNS)
     folder = Warehouse.open(spark, output).path("analytics")
-    table = MonthlyTable(spark, folder, "monthly_summary", "month")
+    table = PartitionedTable(spark, folder, "monthly_summary", "month")
     if table.exists():
         # An order may since have moved on from a month that an earlier run put it in.
-        refreshed_before = distinct_months(table.read().where("refreshed"), "month")
+        refreshed_before = partitions_in(table.read().where("refreshed"), "month")
     else:
         refreshed_before = set()
         table.create(_monthly_summary(market, orders).withColumn("refreshed", F.lit(False)))
@@ -101,12 +102,17 @@ def refresh_changed_months(spark: SparkSession, source: Source, output: Output =
     latest = latest_updates(market["order_updates"]).select(*ORDER_COLUMNS)
     hot = hot_keys(orders, "order_id")
     versions = lookup(orders, latest, "order_id", "left_semi", hot).unionByName(latest)
-    changed = distinct_months(versions.select(purchase_month().alias("month")), "month") - {None}
+    changed = partitions_in(versions.select(purchase_month().alias("month")), "month") - {None}
     if months := sorted(changed | refreshed_before):
         unchanged = lookup(orders.where(bought_in(months)), latest, "order_id", "left_anti", hot)
-        summary = _monthly_summary(market, unchanged.unionByName(latest.where(bought_in(months))))
-        is_changed = F.col("month").isin(sorted(changed))
-        table.replace_months(months, summary.withColumn("refreshed", is_changed))
+        current = unchanged.unionByName(latest.where(bought_in(months)))
+        summary = _monthly_summary(of_orders(market, "order_payments", current), current)
+        summary = summary.withColumn("refreshed", F.col("month").isin(sorted(changed)))
+        with cached(summary):
+            # Both sides have one row per month at most.
+            differing = set(summary.collect()) ^ set(table.read(months).collect())
+            stale = sorted({row.month for row in differing})
+            table.replace(stale, summary.where(F.col("month").isin(stale)))
     return table.read()
 
 

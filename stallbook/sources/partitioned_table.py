@@ -1,27 +1,31 @@
-"""A Parquet table, partitioned by month, in which single months can be replaced safely."""
+"""A partitioned Parquet table in which single partitions can be replaced safely."""
 
 import datetime
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallbook.operators.reshape import no_rows
 from stallbook.sources import files
 from stallbook.sources.marketplace import table_path
 
-Month = datetime.date | None
+# A month or the number of a hash bucket.
+Partition = datetime.date | int | None
+
+HASH_BUCKETS = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """The table ``name`` in ``folder``, partitioned by the date column ``month``.
+class PartitionedTable:
+    """The table ``name`` in ``folder``, partitioned by the column ``by``.
 
     Overwriting several partitions is not atomic, and the new rows are usually computed from the
-    old ones. So they are first written next to the table, with a note of the months that they
+    old ones. So they are first written next to the table, with a note of the partitions that they
     replace. If the overwrite is stopped, the next ``read`` finds the note and finishes it. One
     job at a time may change the table.
     """
@@ -29,7 +33,7 @@ class MonthlyTable:
     spark: SparkSession
     folder: str
     name: str
-    month: str
+    by: str
 
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
@@ -40,25 +44,36 @@ class MonthlyTable:
         self._write(rows, "STATIC")
         files.write_note(self.spark, self._journal("schema.json"), rows.schema.jsonValue())
 
-    def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """The current rows, or those of some months only; None among them is the null month."""
+    def create_hashed(self, columns: str, key: str, buckets: int) -> Column:
+        """Start an empty table in hash buckets of ``key``, unless it exists; give a row's bucket.
+
+        A table keeps the number of buckets that it was started with.
+        """
+        note = self._journal("buckets.json")
+        if not self.exists():
+            files.write_note(self.spark, note, buckets)
+            self.create(no_rows(self.spark, StructType.fromDDL(f"{columns}, {self.by} int")))
+        return F.pmod(F.xxhash64(key), F.lit(files.read_note(self.spark, note))).cast("int")
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions only; None among them is the null one."""
         self._finish_replacement()
         schema = self._schema()
         rows = self.spark.read.schema(schema).parquet(self._path).select(*schema.names)
-        if months is None:
+        if partitions is None:
             return rows
-        month = F.col(self.month)
-        dated = month.isin([one for one in months if one is not None])
-        return rows.where(dated | month.isNull() if None in months else dated)
+        partition = F.col(self.by)
+        named = partition.isin([one for one in partitions if one is not None])
+        return rows.where(named | partition.isNull() if None in partitions else named)
 
-    def replace_months(self, months: Collection[Month], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``months``. Files of other months are not touched."""
-        if not months:
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``partitions``. Files of others are not touched."""
+        if not partitions:
             return
         self._finish_replacement()
         staged = files.store(rows, self._journal("rows"))
-        emptied = set(months) - distinct_months(staged, self.month)
-        note = {"emptied": [str(month or _NULL_PARTITION) for month in emptied]}
+        emptied = set(partitions) - partitions_in(staged, self.by)
+        note = {"emptied": [_NULL_PARTITION if one is None else str(one) for one in emptied]}
         files.write_note(self.spark, self._journal("pending.json"), note)
         self._finish_replacement()
 
@@ -68,14 +83,14 @@ class MonthlyTable:
             return
         staged = self.spark.read.schema(self._schema()).parquet(self._journal("rows"))
         self._write(staged, "DYNAMIC")
-        # A dynamic overwrite passes over the months that have no rows left.
-        for month in pending["emptied"]:
-            nothing = staged.drop(self.month).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self._path}/{self.month}={month}")
+        # A dynamic overwrite passes over the partitions that have no rows left.
+        for partition in pending["emptied"]:
+            nothing = staged.drop(self.by).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self._path}/{self.by}={partition}")
         files.write_note(self.spark, self._journal("pending.json"), None)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", self.month).write.partitionBy(self.month).mode("overwrite")
+        writer = rows.hint("rebalance", self.by).write.partitionBy(self.by).mode("overwrite")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path)
 
     def _schema(self) -> StructType:
@@ -89,6 +104,6 @@ class MonthlyTable:
         return table_path(self.folder, self.name)
 
 
-def distinct_months(table: DataFrame, month: str) -> set[Month]:
-    """The months that occur in a column. The calendar bounds how many there can be."""
-    return {row[0] for row in table.select(month).distinct().collect()}
+def partitions_in(table: DataFrame, by: str) -> set[Partition]:
+    """The partitions that occur in a column. The calendar or the number of buckets bounds them."""
+    return {row[0] for row in table.select(by).distinct().collect()}

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from stallbook.functions import orders as terms
 from stallbook.functions.numbers import total_or_zero
 from stallbook.operators.joins import left_join_many, lookup
+from stallbook.session import shuffle_partitions
 from stallbook.sources.files import read_or_empty, store
 from stallbook.sources.marketplace import Marketplace, table_path
+from stallbook.sources.partitioned_table import HASH_BUCKETS, PartitionedTable, partitions_in
 from stallbook.sources.warehouse import Output, Warehouse
 from stallbook.streaming.arrivals import CATCH_UP, Pace, for_new_rows, landed, read_stream
 from stallbook.streaming.running_totals import RunningTotals
@@ -26,7 +28,8 @@ DAILY_ORDERS = "purchase_date date, orders bigint, delivered_orders bigint, late
 MONTHLY_SALES = "month date, payment_type string, payments bigint, sales decimal(20,2)"
 ORDER_STATUS = (
     "order_id string, order_status string, update_count bigint,"
-    " first_changed_at timestamp_ntz, last_changed_at timestamp_ntz, last_update_id bigint"
+    " first_changed_at timestamp_ntz, last_changed_at timestamp_ntz, last_update_id bigint,"
+    " batch_id bigint"
 )
 ALERTS = "review_id string, order_id string, review_score int, seller_id string"
 
@@ -75,7 +78,8 @@ def stream_monthly_sales(
     warehouse = Warehouse.open(spark, output)
     folder, analytics = warehouse.path("streams", "monthly_payments"), warehouse.analytics()
     orders = Marketplace.open(spark, source)["market_orders"]
-    months = orders.select("order_id", terms.purchase_month().alias("month"))
+    dated = orders.select("order_id", terms.purchase_month().alias("month"))
+    months = _by_order(warehouse, "order_months", dated)
 
     def per_month(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month", "payment_type").agg(
@@ -97,15 +101,29 @@ def stream_monthly_sales(
 
 
 def stream_order_status(
-    spark: SparkSession, source: Folder, output: Output = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Folder,
+    output: Output = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
-    """Keep each order's latest status current from late, unordered and repeated updates.
+    """Keep ``analytics/order_status`` current from late, unordered and repeated updates.
 
-    The table has a row per order, so a batch writes only the orders that it changes. Other jobs
-    read it through ``order_statuses``.
+    It is a plain Parquet table with one row per order, in ``buckets`` hash partitions, and a batch
+    rewrites only those that it touches. The first run fixes their number; allow one for every
+    few million orders.
     """
     warehouse = Warehouse.open(spark, output)
-    statuses = order_statuses(warehouse)
+    folder = warehouse.path("streams", "order_status")
+    table = PartitionedTable(spark, warehouse.path("analytics"), "order_status", "bucket")
+    bucket = table.create_hashed(ORDER_STATUS, "order_id", buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = landed(spark, batch.withColumn("bucket", bucket), f"{folder}/batch")
+        touched = partitions_in(new, "bucket")
+        both = table.read(touched).unionByName(new, allowMissingColumns=True)
+        table.replace(touched, _latest_statuses(both, batch_id))
+
     updates = read_stream(spark, source, "order_updates", pace).select(
         "order_id",
         "order_status",
@@ -114,26 +132,25 @@ def stream_order_status(
         F.col("changed_at").alias("last_changed_at"),
         F.col("update_id").alias("last_update_id"),
     )
-    checkpoint = warehouse.path("streams", "order_status", "checkpoint")
-    for_new_rows(updates, statuses.add, checkpoint, pace)
-    return statuses.read().drop("last_update_id")
-
-
-def order_statuses(warehouse: Warehouse) -> RunningTotals:
-    """The stored table that ``stream_order_status`` keeps current."""
-
-    def per_order(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("last_changed_at", "last_update_id", "order_status"))
-        return rows.groupBy("order_id").agg(
-            newest["order_status"].alias("order_status"),
-            F.sum("update_count").alias("update_count"),
-            F.min("first_changed_at").alias("first_changed_at"),
-            newest["last_changed_at"].alias("last_changed_at"),
-            newest["last_update_id"].alias("last_update_id"),
-        )
+    for_new_rows(updates, merge, f"{folder}/checkpoint", pace)
+    return table.read().drop("last_update_id", "batch_id", "bucket")
+
 
-    path = warehouse.path("streams", "order_status", "totals")
-    return RunningTotals(warehouse.spark, path, ORDER_STATUS, per_order)
+def _latest_statuses(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Fold stored rows and new updates, which have no ``batch_id``, into one row per order.
+
+    A stored row with this batch's id was written just before a stop, and has counted it already.
+    """
+    newest = F.max(F.struct("last_changed_at", "last_update_id", "order_status"))
+    counted = F.sum(F.when(F.col("batch_id") == batch_id, F.col("update_count")))
+    return rows.groupBy("order_id", "bucket").agg(
+        newest["order_status"].alias("order_status"),
+        F.coalesce(counted, F.sum("update_count")).alias("update_count"),
+        F.min("first_changed_at").alias("first_changed_at"),
+        newest["last_changed_at"].alias("last_changed_at"),
+        newest["last_update_id"].alias("last_update_id"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
 
 
 def stream_negative_reviews(
@@ -147,12 +164,12 @@ def stream_negative_reviews(
     folder = warehouse.path("streams", "review_alerts")
     table = table_path(warehouse.path("analytics"), "review_alerts")
     items = Marketplace.open(spark, source)["order_items"]
-    sellers = items.select("order_id", "seller_id").dropna()
+    sellers = _by_order(warehouse, "order_sellers", items.select("order_id", "seller_id").dropna())
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         new = landed(spark, batch, f"{folder}/batch")
         involved = store(_of_same_orders(sellers, new), f"{folder}/sellers")
-        alerts = left_join_many(new, involved, "order_id")
+        alerts = left_join_many(new, involved, "order_id").select(*new.columns, "seller_id")
         alerts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     negative = (
@@ -164,9 +181,13 @@ def stream_negative_reviews(
     return read_or_empty(spark, table, ALERTS)
 
 
-def _of_same_orders(fixed: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct rows of a fixed table that a batch needs.
+def _by_order(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store the distinct rows once for this run, bucketed and sorted by order."""
+    layer, buckets = warehouse.lookups(), shuffle_partitions(warehouse.spark)
+    layer.replace_bucketed(name, rows.distinct(), "order_id", buckets)
+    return warehouse.spark.table(f"{layer.schema}.{name}")
 
-    While the batch is small enough for Spark to broadcast, the rest never leaves the scan.
-    """
-    return lookup(fixed, batch.select("order_id").distinct(), "order_id", "left_semi").distinct()
+
+def _of_same_orders(bucketed: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows that a batch needs. However large the batch is, only its own ids are shuffled."""
+    return bucketed.join(batch.select("order_id").distinct(), "order_id", "left_semi")

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from stallbook.operators.reshape import no_rows
 from stallbook.sources import files
 
+_FINISHED = "_finished_"
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -18,6 +20,9 @@ class RunningTotals:
     only its own keys, into a folder named after its id, so a repeated batch replaces its first
     attempt. Every ``compact_every`` batches one folder takes over all earlier ones. Folder names
     recur after two such cycles, which bounds both the reading and the space.
+
+    A batch counts once a mark with its id stands in its folder. Only the mark's name is read, so
+    a reader finds this batch or the one before, never a half-written pointer.
     """
 
     spark: SparkSession
@@ -32,11 +37,12 @@ class RunningTotals:
             earlier = self._parts(batch_id - 1)
             rows = rows.select(*earlier.columns).unionByName(earlier)
         self.combine(rows).write.mode("overwrite").parquet(self._folder(batch_id))
-        files.write_note(self.spark, f"{self.path}/_last_batch.json", batch_id)
+        files.write_note(self.spark, f"{self._folder(batch_id)}/{_FINISHED}{batch_id}", True)
 
     def read(self) -> DataFrame:
         """The totals over all finished batches."""
-        last_batch = files.read_note(self.spark, f"{self.path}/_last_batch.json")
+        marks = files.names_matching(self.spark, f"{self.path}/part_*/{_FINISHED}*")
+        last_batch = max((int(mark.removeprefix(_FINISHED)) for mark in marks), default=None)
         if last_batch is None:
             return no_rows(self.spark, StructType.fromDDL(self.schema))
         parts = self._parts(last_batch)

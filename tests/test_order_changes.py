@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallbook import Marketplace, queries
 from stallbook.definitions import sql_definition
-from stallbook.sources.monthly_table import MonthlyTable
+from stallbook.sources.partitioned_table import PartitionedTable
 from tests.support import assert_matches_sql, rows_of, write_tables
 
 JOBS = [queries.upsert_order_updates, queries.refresh_changed_months]
@@ -37,7 +37,7 @@ def with_updates(spark, folder: str, condition) -> Marketplace:
 
 
 def data_files(output: Path, month: str = "*") -> set[Path]:
-    return set(output.glob(f"*/*.parquet/*month={month}/*.parquet"))
+    return set(output.glob(f"*/*.parquet/*={month}/*.parquet"))
 
 
 def test_batches_in_any_order_give_the_same_table(spark, messy, tmp_path):
@@ -51,6 +51,13 @@ def test_batches_in_any_order_give_the_same_table(spark, messy, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_unchanged_refresh_rewrites_no_month(spark, messy, tmp_path):
+    queries.refresh_changed_months(spark, messy, tmp_path)
+    before = data_files(tmp_path)
+    queries.refresh_changed_months(spark, messy, tmp_path)
+    assert before and data_files(tmp_path) == before
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_moved_order_leaves_its_month_and_others_are_not_rewritten(
     spark, moving_order, tmp_path, job
@@ -76,15 +83,15 @@ def test_stop_in_the_middle_of_the_overwrite_loses_nothing(
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(MonthlyTable, "_write", lose_a_month_and_stop)
+        patched.setattr(PartitionedTable, "_write", lose_a_month_and_stop)
         job(spark, messy, tmp_path)
     assert_matches_sql(job(spark, messy, tmp_path), messy, sql_definition(job))
 
 
 def test_null_month_can_be_read_alone_and_emptied(spark, tmp_path):
     january = datetime.date(2018, 1, 1)
-    table = MonthlyTable(spark, str(tmp_path), "rows", "month")
+    table = PartitionedTable(spark, str(tmp_path), "rows", "month")
     table.create(spark.createDataFrame([(january, 1), (None, 2)], "month date, n int"))
     assert rows_of(table.read([None])) == [(None, 2)]
-    table.replace_months([None], table.read([]))
+    table.replace([None], table.read([]))
     assert rows_of(table.read()) == [(january, 1)]

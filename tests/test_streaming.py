@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from stallbook import Pace, queries
@@ -16,7 +16,7 @@ from stallbook.definitions import sql_definition
 from stallbook.schemas import SCHEMAS
 from stallbook.streaming import arrivals, jobs
 from stallbook.streaming.running_totals import RunningTotals
-from tests.support import arrow_table, assert_matches_sql, read_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, read_rows, rows_of, write_tables
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -70,6 +70,40 @@ def test_stream_survives_a_stop_and_resent_files(
     assert_matches_sql(job(spark, source, output, FILE_BY_FILE), messy, sql_definition(job))
     assert_matches_sql(job(spark, source, output), messy, sql_definition(job))
 
+    (table,) = output.glob("analytics/*.parquet")
+    plain_read = spark.read.parquet(str(table)).drop("last_update_id", "batch_id", "bucket")
+    assert_matches_sql(plain_read, messy, sql_definition(job))
+
+
+def test_status_batch_rewrites_only_the_partitions_of_its_orders(spark, messy, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    inbox, rows = with_inbox(messy, "order_updates", source), read_rows(messy, "order_updates")
+    stored = []
+    for name, part in (("many", rows), ("one", [{**rows[0], "update_id": 10**9}])):
+        pq.write_table(arrow_table("order_updates", part), inbox / f"{name}.parquet")
+        queries.stream_order_status(spark, source, output, buckets=4)
+        stored.append(set(output.glob("analytics/order_status.parquet/*/*.parquet")))
+    assert (len(stored[0]), len(stored[0] & stored[1])) == (4, 3)
+
+
+@pytest.mark.parametrize(
+    ("job", "streamed", "fixed"),
+    [
+        (queries.stream_monthly_sales, "order_payments", "market_orders"),
+        (queries.stream_negative_reviews, "order_reviews", "order_items"),
+    ],
+)
+def test_no_batch_reads_the_fixed_table(spark, messy, tmp_path, monkeypatch, job, streamed, fixed):
+    tables = {name: read_rows(messy, name) for name in (streamed, fixed)}
+    source = write_tables(tmp_path / "in", **tables)
+
+    def start_without_the_fixed_table(*arguments):
+        Path(source, f"{fixed}.parquet").write_bytes(b"")
+        arrivals.for_new_rows(*arguments)
+
+    monkeypatch.setattr(jobs, "for_new_rows", start_without_the_fixed_table)
+    assert_matches_sql(job(spark, source, tmp_path / "out"), messy, sql_definition(job))
+
 
 def test_file_with_an_old_timestamp_is_not_skipped(spark, messy, tmp_path):
     job, source, output = queries.stream_order_status, tmp_path / "source", tmp_path / "output"
@@ -115,3 +149,11 @@ def test_running_totals_compact_and_ignore_repeated_batches(spark, tmp_path):
             key: batch_id + 1 - key for key in range(batch_id + 1)
         }
     assert len(list(tmp_path.glob("part_*"))) == 4
+
+
+def test_totals_show_the_batch_before_until_the_next_is_complete(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    totals.add(spark.range(2), 0)
+    with pytest.raises(PySparkException, match="stopped"):
+        totals.add(spark.range(5).where(F.assert_true(F.col("id") < 4, "stopped").isNull()), 1)
+    assert totals.read().count() == 2
