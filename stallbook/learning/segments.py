@@ -20,7 +20,6 @@ from stallbook.session import scratch_folder
 from stallbook.sources.files import store
 from stallbook.sources.marketplace import Marketplace, Source
 
-MAX_PASSES = 25
 # Stop once a pass lowers the squared distance per person by less than this.
 MIN_GAIN = 1e-3
 FIXED_POINT = 1_000_000
@@ -53,11 +52,10 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     by_habit = F.when(orders > 0, 0).when(recency > 0.5, 1).when(spending > 0, 2).otherwise(3)
     best = max(_clustering(buyers, features, start) for start in (by_quartile, by_habit))
 
-    for _ in range(MAX_PASSES):
+    while True:
         previous, best = best, _clustering(buyers, features, _nearest(features, best.centres))
         if best.explained - previous.explained < MIN_GAIN:
-            break
-    return buyers.withColumn("segment", _nearest(features, best.centres))
+            return buyers.withColumn("segment", _nearest(features, best.centres))
 
 
 def _buyers(market: Marketplace) -> DataFrame:

@@ -9,11 +9,13 @@ values are counted before any shuffle, so a value that fills half the table cost
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup, null_safe_join
 
+MOMENTS = ("value_count", "mean", "std", "min", "max")
+BROADCAST_QUANTILES = 100_000
 BUCKETS_PER_E_FOLD = 4096
 # Added to the logarithm so that it is positive for the smallest positive double.
 _LOG_OFFSET = 746
@@ -66,46 +68,76 @@ def with_descending_rank(table: DataFrame, value: str, output: str) -> DataFrame
 
 
 def exact_quantiles(
-    table: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
+    table: DataFrame,
+    value: str,
+    quantiles: Mapping[str, float],
+    by: Sequence[str] = (),
+    groups: int | None = None,
+    interpolate: bool = True,
+    with_moments: bool = False,
 ) -> DataFrame:
-    """Per group, the values at positions ``p * (n - 1)``, interpolated linearly.
+    """Per group, the values at positions ``p * (n - 1)``: interpolated linearly, or the lower.
 
-    ``quantiles`` maps each output column to its ``p``. Nulls and NaNs are skipped. ``by`` must
-    name a short list of groups, such as the columns being profiled.
+    ``quantiles`` maps each output column to its ``p``. Nulls and NaNs are skipped. ``with_moments``
+    adds ``value_count``, ``mean``, ``std``, ``min`` and ``max`` without another scan.
 
     The first scan counts rows per bucket. The second keeps only the at most two buckets per
-    group and quantile that hold a wanted position. Spark's ``percentile`` would instead gather
-    every distinct value of a group in the memory of one task.
+    group and quantile that hold a wanted position. They are broadcast if ``groups``, the most
+    groups there can be, is known and small. Spark's ``percentile`` would instead gather every
+    distinct value of a group in the memory of one task.
     """
-    place = [*by, "_bucket"]
+    place, group = [*by, "_bucket"], Window.partitionBy(*by)
     values = (
         table.select(*by, F.col(value).cast("double").alias("_value"))
         .where(F.col("_value").isNotNull() & ~F.isnan("_value"))
         .withColumn("_bucket", order_bucket("_value"))
     )
     positions = {name: (F.col("_total") - 1) * p for name, p in quantiles.items()}
+    if not interpolate:
+        positions = {name: F.floor(at) for name, at in positions.items()}
     neighbours = F.array(*(side(at) for at in positions.values() for side in (F.floor, F.ceil)))
 
-    wanted_buckets = (
-        values.groupBy(*place)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "_offset": _sum_before("_rows", "_bucket", by),
-                "_total": F.sum("_rows").over(Window.partitionBy(*by)),
-            }
-        )
-        .where(F.exists(neighbours, lambda rank: _holds(rank, "_offset", "_rows")))
-        .drop("_rows")
+    buckets = values.groupBy(*place).agg(
+        F.count("*").alias("_rows"),
+        *(of("_value").alias(f"_{of.__name__}") for of in (F.avg, F.var_pop, F.min, F.max)),
     )
-    candidates = (
-        null_safe_join(values, F.broadcast(wanted_buckets), place, "inner")
-        .groupBy(*place, "_offset", "_total", "_value")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_first", F.col("_offset") + _sum_before("_rows", "_value", place))
+    buckets = buckets.withColumns(
+        {"_offset": _sum_before("_rows", "_bucket", by), "_total": F.sum("_rows").over(group)}
     )
-    return candidates.groupBy(*by).agg(
-        *(_interpolate(at).alias(name) for name, at in positions.items())
+    carried = ["_offset", "_total", *MOMENTS * with_moments]
+    wanted = _with_moments(buckets, group).select(*place, "_rows", *carried)
+    wanted = wanted.where(F.exists(neighbours, lambda rank: _holds(rank, "_offset", "_rows")))
+    wanted = wanted.drop("_rows")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
+
+    if not by or groups is not None and groups * len(quantiles) <= BROADCAST_QUANTILES:
+        candidates = counted(null_safe_join(values, F.broadcast(wanted), place, "inner"))
+    else:
+        candidates = null_safe_join(counted(values), wanted, place, "inner")
+    first = F.col("_offset") + _sum_before("_rows", "_value", place)
+    return (
+        candidates.withColumn("_first", first)
+        .groupBy(*by)
+        .agg(
+            *(_interpolate(at).alias(name) for name, at in positions.items()),
+            *(F.max(name).alias(name) for name in MOMENTS * with_moments),
+        )
+    )
+
+
+def _with_moments(buckets: DataFrame, group: WindowSpec) -> DataFrame:
+    """Add the group's ``MOMENTS``. Its spread is that within the buckets plus that between them."""
+    rows, total = F.col("_rows"), F.col("_total")
+    squares = F.sum(rows * (F.col("_var_pop") + (F.col("_avg") - F.col("mean")) ** 2)).over(group)
+    return buckets.withColumn("mean", F.sum(rows * F.col("_avg")).over(group) / total).withColumns(
+        {
+            "value_count": total,
+            "std": F.sqrt(F.try_divide(squares, total - 1)),
+            "min": F.min("_min").over(group),
+            "max": F.max("_max").over(group),
+        }
     )
 
 

@@ -116,16 +116,10 @@ def audit_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe_numbers(series: Sequence[Series]) -> DataFrame:
     """Per series: count, mean, sample standard deviation, extremes and exact quartiles."""
-    values = _values(series, "double").where(~F.isnan("value"))
-    moments = values.groupBy("series").agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+    summary = exact_quantiles(
+        _values(series, "double"), "value", QUARTILES, ["series"], len(series), with_moments=True
     )
-    quartiles = exact_quantiles(values, "value", QUARTILES, by=["series"])
-    described = _labelled(series, moments, quartiles).fillna({"value_count": 0})
+    described = _labelled(series, summary).fillna({"value_count": 0})
     statistics = ("value_count", "mean", "std", "min", *QUARTILES, "max")
     return described.select(*series[0].labels, *statistics)
 
