@@ -4,11 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, get_args
 
 from stallbook import queries
 from stallbook.dashboard.slicers import Slicers
+from stallbook.schemas import CORE_TABLES
 from stallbook.session import build_session
+from stallbook.sources.raw_csv import CsvFiles
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.arrivals import CATCH_UP, Pace
 
@@ -21,7 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(args.master)
     options = _options(args)
-    result = args.query(spark, args.input, **options)
+    source = CsvFiles(args.input, dict(args.pattern)) if args.pattern else args.input
+    result = args.query(spark, source, **options)
     if args.output and "output" not in options:
         result = Warehouse.open(spark, args.output).report("queries").replace(args.name, result)
     result.show(args.show, truncate=60)
@@ -35,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(query).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.set_defaults(query=query)
+        command.set_defaults(query=query, pattern=None)
         _add_arguments(command, query)
     return parser
 
@@ -47,7 +50,10 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
     add("--master", help="Spark master, if not set by spark-submit")
     add("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     for name, parameter in inspect.signature(query).parameters.items():
-        if name == "slicers":
+        if CsvFiles in get_args(parameter.annotation):
+            about = "the names of a table's CSV files; give it once for each table"
+            add("--pattern", action="append", type=_pattern, metavar="TABLE=GLOB", help=about)
+        elif name == "slicers":
             add("--months", nargs="+", default=(), help="purchase months as yyyy-MM")
             add("--states", nargs="+", default=(), help="customer states")
             add("--categories", nargs="+", default=(), help="English category names")
@@ -55,7 +61,7 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
             add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
             add("--every", help="keep running and look for files this often, e.g. '1 minute'")
         elif name == "strict":
-            add("--strict", action="store_true", help="fail on a bad record")
+            add("--strict", action="store_true", help="fail on a bad record or a missing table")
         elif name == "run_id":
             add("--run-id", help="skip the steps that a stopped run with this id has finished")
         elif parameter.annotation is int:
@@ -63,6 +69,13 @@ def _add_arguments(command: argparse.ArgumentParser, query: Callable) -> None:
             add(flag, type=int, default=parameter.default, help="default: %(default)s")
 
 
+def _pattern(text: str) -> tuple[str, str]:
+    table, _, glob = text.partition("=")
+    if table not in CORE_TABLES or not glob:
+        raise argparse.ArgumentTypeError(f"expected TABLE=GLOB for one of {', '.join(CORE_TABLES)}")
+    return table, glob
+
+
 def _options(args: argparse.Namespace) -> dict[str, Any]:
     """The keyword arguments for the chosen query."""
     accepted = inspect.signature(args.query).parameters

@@ -1,16 +1,18 @@
 """The executive page: headline cards, month-over-month change, leaders and laggards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.dashboard import measures
-from stallbook.dashboard.slicers import EVERYTHING, FOCUS_VIEW, Slicers, sliced_orders
-from stallbook.functions.numbers import amount, change_label, change_percent, total_or_zero
-from stallbook.functions.orders import PERSON, item_revenue
+from stallbook.dashboard.slicers import EVERYTHING, Slicers, sliced_orders
+from stallbook.functions.numbers import amount, change_label, change_percent, or_zero, total_or_zero
+from stallbook.functions.orders import PERSON, PURCHASED_AT, item_revenue
 from stallbook.model.dimensions import CATEGORY, product_categories
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import extremes, previous_month
-from stallbook.operators.reshape import constant_rows, union_labelled
+from stallbook.operators.reshape import constant_rows, summarise, union_labelled
 from stallbook.sources.marketplace import Marketplace, Source
 
 HEADLINE = (measures.sales, measures.orders, measures.customers)
@@ -30,6 +32,43 @@ def kpi_cards(spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING
     )
 
 
+def kpi_card_changes(
+    spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """Each headline card for the selected months, against the same selection one month earlier.
+
+    Without a month slicer, the month of the marketplace's latest purchase is selected. Customers
+    are counted both as persons and, in ``customer_records``, by their id. The previous value and
+    the changes are null if the earlier selection has no order.
+    """
+    market = Marketplace.open(spark, source)
+    if not slicers.months:
+        (latest,) = market["market_orders"].agg(F.max(PURCHASED_AT)).first()
+        slicers = replace(slicers, months=[latest.isoformat()[:7]] if latest else ())
+    cards = (*HEADLINE, measures.customer_records)
+    orders = _orders_by_month(market, slicers, PERSON, "customer_id")
+    periods = (
+        orders.withColumn("ago", F.explode(F.lit([0, 1])))
+        .where(slicers.selects_month(F.add_months("month", "ago")))
+        .groupBy("ago")
+        .agg(*measures.named(*cards))
+    )
+
+    def value(card: measures.Measure, ago: int) -> Column:
+        return amount(F.max(F.when(F.col("ago") == ago, F.col(card.__name__))))
+
+    rows = (
+        {"card": card.__name__, "value": or_zero(value(card, 0)), "previous_value": value(card, 1)}
+        for card in cards
+    )
+    return summarise(periods, rows).withColumns(
+        {
+            "variance": amount(F.col("value") - F.col("previous_value")),
+            "mom_pct": change_percent("value", "previous_value"),
+        }
+    )
+
+
 def executive_page(spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Sales, orders and customers of each month with an order, against the month before.
 
@@ -58,7 +97,7 @@ def executive_page(spark: SparkSession, source: Source, slicers: Slicers = EVERY
     )
 
 
-def sliced_kpis(spark: SparkSession, source: Source, slicers: Slicers = FOCUS_VIEW) -> DataFrame:
+def sliced_kpis(spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING) -> DataFrame:
     """The cards of each selected month, even an empty one, with the change in sales."""
     orders = _orders_by_month(Marketplace.open(spark, source), slicers, PERSON, "order_status")
     if slicers.months:
@@ -128,6 +167,27 @@ def leaders_and_laggards(
     )
 
 
+def product_extremes(
+    spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING, k: int = 5
+) -> DataFrame:
+    """The top and bottom ``k`` single products, by revenue and by units sold.
+
+    All products in the orders of the slice compete, also those that the product table lacks.
+    """
+    market = Marketplace.open(spark, source)
+    orders = sliced_orders(market, slicers, "order_id")
+    sold = (
+        lookup(market["order_items"], orders, "order_id", "left_semi")
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count("*").alias("units_sold"), total_or_zero(item_revenue()).alias("revenue"))
+        .join(product_categories(market), "product_id", "left")
+        .select("product_id", CATEGORY, "units_sold", "revenue")
+    )
+    rankings = {name: extremes(sold, k, name, ["product_id"]) for name in ("revenue", "units_sold")}
+    return union_labelled("ranked_by", rankings)
+
+
 def _orders_by_month(market: Marketplace, slicers: Slicers, *columns: str) -> DataFrame:
     """Paid amounts and ``month`` of the orders in the selected months and those just before."""
     widened = slicers.with_previous_months()

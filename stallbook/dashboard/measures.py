@@ -49,6 +49,11 @@ def customers() -> Column:
     return F.count_distinct(PERSON)
 
 
+def customer_records() -> Column:
+    """The number of customer ids that placed them. A person may have several."""
+    return F.count_distinct("customer_id")
+
+
 def delivered_orders() -> Column:
     """The number of orders with status ``delivered``."""
     return F.count_if(is_delivered())

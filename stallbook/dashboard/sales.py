@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.dashboard import measures
-from stallbook.dashboard.slicers import EVERYTHING, ORDER_TABLE_VIEW, Slicers, sliced_orders
+from stallbook.dashboard.slicers import EVERYTHING, Slicers, sliced_orders
 from stallbook.functions import times
 from stallbook.functions.numbers import amount, or_zero, percent, ratio, total_or_zero
 from stallbook.functions.orders import PERSON, PURCHASED_AT, purchase_date
@@ -12,7 +12,7 @@ from stallbook.model.dimensions import calendar_days
 from stallbook.model.persons import person_months
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import group_total
-from stallbook.operators.reshape import stack
+from stallbook.operators.reshape import RowSpec, stack
 from stallbook.sources.marketplace import Marketplace, Source
 
 
@@ -73,6 +73,43 @@ def payment_mix(spark: SparkSession, source: Source, slicers: Slicers = EVERYTHI
     )
 
 
+def payment_method_trends(
+    spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING
+) -> DataFrame:
+    """Each payment method's sales, orders and share of sales per day, month, quarter and year.
+
+    An order paid in two ways counts under both. ``previous_share_pct`` is the share in the slice's
+    calendar period just before: 0 if the method was absent there, null if nothing was paid.
+    """
+    market = Marketplace.open(spark, source)
+    orders = sliced_orders(market, slicers, "order_id", PURCHASED_AT).dropna()
+    daily = (
+        market["order_payments"]
+        .groupBy("order_id", "payment_type")
+        .agg(F.sum("payment_value").alias("paid"))
+        .join(orders, "order_id")
+        .groupBy(purchase_date().alias("day"), "payment_type")
+        .agg(F.sum("paid").alias("sales"), F.count("*").alias("orders"))
+    )
+
+    def period(grain: str) -> RowSpec:
+        start = times.period_start("day", grain)
+        return {"grain": grain, "period_start": start, "place": times.period_index(start, grain)}
+
+    def sales_before(*by: str) -> Column:
+        return F.sum("sales").over(Window.partitionBy(*by).orderBy("place").rangeBetween(-1, -1))
+
+    own_before = or_zero(sales_before("grain", "payment_type"))
+    return (
+        stack(daily, map(period, times.GRAINS), keep=["payment_type", "sales", "orders"])
+        .groupBy("grain", "period_start", "payment_type", "place")
+        .agg(total_or_zero("sales").alias("sales"), F.sum("orders").alias("orders"))
+        .withColumn("share_pct", percent("sales", group_total("sales", by=["grain", "place"])))
+        .withColumn("previous_share_pct", percent(own_before, sales_before("grain")))
+        .drop("place")
+    )
+
+
 def new_vs_repeat_customers(
     spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING
 ) -> DataFrame:
@@ -124,7 +161,7 @@ def order_spike_days(
 
 
 def order_table_view(
-    spark: SparkSession, source: Source, slicers: Slicers = ORDER_TABLE_VIEW
+    spark: SparkSession, source: Source, slicers: Slicers = EVERYTHING
 ) -> DataFrame:
     """One row per order in the slice with its place, whole sales, delay and mean review score."""
     shown = ("order_id", "order_status", PURCHASED_AT, "customer_city", "customer_state")

@@ -54,14 +54,6 @@ class Slicers:
 
 EVERYTHING = Slicers()
 
-# Saved views: what the sliced cards and the order table show until other slicers are chosen.
-FOCUS_VIEW = Slicers(
-    months=("2018-02", "2018-03", "2018-06"),
-    states=("VL", "QR", "ZM"),
-    categories=("hammocks", "tea_ware", "rain_gear"),
-)
-ORDER_TABLE_VIEW = Slicers(categories=("hammocks", "desk_lamps"))
-
 
 def sliced_orders(market: Marketplace, slicers: Slicers, *columns: str) -> DataFrame:
     """The given order fact columns, one row per order that passes the slicers."""

@@ -36,6 +36,12 @@ def month_index(date: ColumnOrName) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def period_index(date: ColumnOrName, grain: str) -> Column:
+    """A number that rises by one from each day, month, quarter or year to the next."""
+    quarter = F.year(date) * 4 + F.quarter(date)
+    return dict(zip(GRAINS, (F.unix_date(date), month_index(date), quarter, F.year(date))))[grain]
+
+
 def year_month(date: ColumnOrName) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.substring(column(date).cast("string"), 1, 7)

@@ -75,14 +75,17 @@ EXPLORATION_RANKINGS = {
 DASHBOARD_PAGES = {
     "executive": (
         executive.kpi_cards,
+        executive.kpi_card_changes,
         executive.executive_page,
         executive.leaders_and_laggards,
+        executive.product_extremes,
         executive.city_growth,
     ),
     "sales_analysis": (
         executive.kpi_cards,
         sales.sales_analysis_page,
         sales.payment_mix,
+        sales.payment_method_trends,
         sales.new_vs_repeat_customers,
         sales.order_table_view,
     ),

@@ -1,5 +1,6 @@
 """Every query and job in one namespace. Each is called as ``query(spark, source)``."""
 
+from stallbook.analytics.backlog import fulfilment_backlog
 from stallbook.analytics.business import business_summary, status_distribution
 from stallbook.analytics.categories import (
     category_concentration,
@@ -9,6 +10,7 @@ from stallbook.analytics.categories import (
     weighted_category_revenue,
 )
 from stallbook.analytics.charts import category_chart_extremes, exploration_charts
+from stallbook.analytics.coverage import seller_coverage_by_state
 from stallbook.analytics.customers import (
     cohort_retention,
     customer_lifetime_value,
@@ -57,17 +59,21 @@ from stallbook.analytics.sellers import (
 from stallbook.dashboard.executive import (
     city_growth,
     executive_page,
+    kpi_card_changes,
     kpi_cards,
     leaders_and_laggards,
+    product_extremes,
     sliced_kpis,
 )
 from stallbook.dashboard.sales import (
     new_vs_repeat_customers,
     order_spike_days,
     order_table_view,
+    payment_method_trends,
     payment_mix,
     sales_analysis_page,
 )
+from stallbook.dashboard.saved_views import focus_kpis, focus_orders
 from stallbook.dashboard.service import (
     customer_service_page,
     late_cities,
@@ -80,6 +86,7 @@ from stallbook.learning.repeat_purchase import repeat_purchase_model
 from stallbook.learning.segments import customer_segments
 from stallbook.model.dimensions import dim_date, dim_products
 from stallbook.model.items import fact_order_items, items_with_reviews
+from stallbook.plans.checked_layer import build_checked_layer
 from stallbook.plans.cleaning import (
     clean_raw_files,
     ingest_orders_csv,
@@ -87,11 +94,18 @@ from stallbook.plans.cleaning import (
     ingest_reviews_csv,
     rejected_records,
 )
+from stallbook.plans.distances import build_delivery_distances
+from stallbook.plans.export_folder import load_export_folder
 from stallbook.plans.modelling import build_order_facts, build_star_schema
 from stallbook.plans.order_changes import refresh_changed_months, upsert_order_updates
 from stallbook.plans.refresh import refresh_warehouse
 from stallbook.plans.reports import dashboard_refresh, exploration_report, key_metrics_report
-from stallbook.plans.staging import load_staging_tables, publish_staging_database
+from stallbook.plans.staging import (
+    load_staging_tables,
+    publish_staging_database,
+    rehearse_publishing,
+)
+from stallbook.plans.status_history import build_status_history
 from stallbook.quality.duplicates import (
     duplicate_counts,
     flag_duplicate_geolocations,
@@ -102,6 +116,7 @@ from stallbook.quality.duplicates import (
     multi_review_orders,
     repeat_customers,
 )
+from stallbook.quality.filling import fill_missing_product_values
 from stallbook.quality.profiles import (
     approx_distinct_keys,
     approx_quartiles,
@@ -124,111 +139,4 @@ from stallbook.streaming.jobs import (
     stream_order_status,
 )
 
-__all__ = [
-    "approx_customer_rollup",
-    "approx_distinct_keys",
-    "approx_quartiles",
-    "build_order_facts",
-    "build_star_schema",
-    "business_summary",
-    "category_chart_extremes",
-    "category_concentration",
-    "category_performance",
-    "category_revenue",
-    "category_revenue_extremes",
-    "category_review_extremes",
-    "category_reviews",
-    "category_units_extremes",
-    "city_growth",
-    "clean_raw_files",
-    "cohort_retention",
-    "completion_by_payment",
-    "customer_lifetime_value",
-    "customer_record_counts",
-    "customer_segments",
-    "customer_service_page",
-    "customers_by_state",
-    "dashboard_refresh",
-    "data_overview_report",
-    "data_quality_report",
-    "delay_box_stats",
-    "delay_histogram",
-    "delivery_by_state",
-    "delivery_days_distribution",
-    "delivery_detail",
-    "delivery_stats",
-    "describe_delivery_times",
-    "describe_numeric",
-    "describe_text",
-    "dim_date",
-    "dim_products",
-    "duplicate_counts",
-    "executive_page",
-    "exploration_charts",
-    "exploration_report",
-    "fact_order_items",
-    "flag_duplicate_geolocations",
-    "flag_duplicate_products",
-    "flag_multi_reviews",
-    "incomplete_orders_by_status",
-    "ingest_orders_csv",
-    "ingest_products_csv",
-    "ingest_reviews_csv",
-    "items_with_reviews",
-    "join_cardinality_checks",
-    "key_findings",
-    "key_metrics_report",
-    "kpi_cards",
-    "late_cities",
-    "late_delivery_model",
-    "leaders_and_laggards",
-    "linked_review_groups",
-    "load_staging_tables",
-    "monthly_sales",
-    "multi_payment_orders",
-    "multi_review_orders",
-    "new_vs_repeat_customers",
-    "on_time_deliveries",
-    "order_frequency",
-    "order_spike_days",
-    "order_table_view",
-    "orders_by_hour",
-    "orders_by_weekday",
-    "orphan_key_counts",
-    "payment_installments",
-    "payment_mix",
-    "payment_reconciliation",
-    "payment_types",
-    "profile_tables",
-    "publish_staging_database",
-    "quarterly_revenue",
-    "refresh_changed_months",
-    "refresh_warehouse",
-    "rejected_records",
-    "repeat_customers",
-    "repeat_purchase_model",
-    "repeat_rate",
-    "repeat_rate_by_review",
-    "review_score_by_delay",
-    "review_score_distribution",
-    "sales_analysis_page",
-    "seasonal_revenue",
-    "seller_scorecard",
-    "sliced_kpis",
-    "slicer_cube",
-    "state_concentration",
-    "status_distribution",
-    "status_funnel",
-    "stream_daily_orders",
-    "stream_monthly_sales",
-    "stream_negative_reviews",
-    "stream_order_status",
-    "table_previews",
-    "top_cities",
-    "top_sellers_by_orders",
-    "top_sellers_by_sales",
-    "top_states",
-    "undelivered_orders",
-    "upsert_order_updates",
-    "weighted_category_revenue",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

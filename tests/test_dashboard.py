@@ -119,7 +119,7 @@ def test_refresh_returns_every_visual_of_every_page(dashboard):
 
 
 def test_unset_slicers_keep_everything(spark, messy):
-    cards = rows_of(queries.sliced_kpis(spark, messy, Slicers()), "month", "sales", "sales_mom_pct")
+    cards = rows_of(queries.sliced_kpis(spark, messy), "month", "sales", "sales_mom_pct")
     sql = f"SELECT month, sales, sales_mom_pct FROM ({sql_definition(queries.executive_page)})"
     assert_same_rows(cards, run_sql(messy, sql).fetchall())
 

@@ -2,13 +2,14 @@
 
 import inspect
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from stallbook import Marketplace, Slicers, queries
 from stallbook.definitions import sql_definition
 from stallbook.model.orders import order_facts
-from stallbook.session import CHECKPOINT_SETTING, scratch_folder
+from stallbook.session import CHECKPOINT_SETTING, LOCAL_SCRATCH_VARIABLE, scratch_folder
 from tests.support import assert_matches_sql, plan_of
 
 LAZY_QUERIES = [
@@ -40,6 +41,20 @@ def test_single_table_report_scans_once(spark, sample, query):
     assert plan_of(query(spark, sample)).count("FileScan") == 1
 
 
+def test_numeric_profile_scans_each_of_its_three_tables_twice(spark, sample):
+    assert plan_of(queries.describe_numeric(spark, sample)).count("FileScan") == 6
+
+
+@pytest.mark.parametrize("query", [queries.category_performance, queries.duplicate_counts])
+def test_distinct_counts_do_not_multiply_rows(spark, sample, query):
+    assert "Expand" not in plan_of(query(spark, sample))
+
+
+def test_payments_are_narrowed_to_the_selected_months_before_they_are_summed(spark, sample):
+    plan = plan_of(queries.sliced_kpis(spark, sample, Slicers(months=["2018-02"])))
+    assert re.search(r"partial_sum\(.*payment_value.*\n.*Join .*LeftSemi", plan)
+
+
 def test_both_ends_of_a_ranking_share_one_scan(spark, sample):
     ranking = queries.category_revenue_extremes(spark, sample)
     ranking.collect()
@@ -67,6 +82,15 @@ def test_bucketed_staging_joins_orders_without_a_shuffle(spark, sample, tmp_path
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
-    folder = scratch_folder(spark)
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert folder.startswith(shared)
+    assert scratch_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING))
+
+
+def test_only_a_local_session_may_do_without_a_checkpoint_folder(monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"}, sparkContext=context)
+
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
+    assert scratch_folder(session("local[2]")).startswith("/tables/")
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(session("yarn"))

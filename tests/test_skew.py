@@ -1,5 +1,6 @@
 """Hot keys and huge groups of copies: the work is spread, and the results stay the same."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from stallbook.operators.duplicates import flag_repeated
 from stallbook.operators.joins import left_join_many, lookup, lookup_code
 from stallbook.operators.salting import hot_keys
 from stallbook.plans.staging import replace_staging
+from stallbook.session import has_fixed_order
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, write_tables
 
 COPIES = 100_000
@@ -45,7 +47,7 @@ def many_keys_are_hot(monkeypatch) -> None:
         (0, lambda skewed, totals: left_join_many(totals, skewed, "key", hot_keys(skewed, "key"))),
         (None, lambda skewed, totals: flag_repeated(skewed, ["key"])),
     ],
-    ids=["left", "null_key", "semi", "hot_right_side", "hot_on_both_sides", "flagging"],
+    ids=["left", "null_key", "semi", "hot_right_side", "told_of_hot_key", "flagging"],
 )
 def test_copies_that_fill_a_third_of_a_table_are_spread_over_tasks(cluster_like, hot_key, join):
     cluster_like.conf.set("spark.sql.shuffle.partitions", "32")
@@ -58,6 +60,31 @@ def test_copies_that_fill_a_third_of_a_table_are_spread_over_tasks(cluster_like,
     assert per_task.total() >= ROWS and max(per_task.values()) < ROWS / 10
 
 
+@pytest.mark.parametrize(("left_copies", "right_copies"), [(3000, 40), (40, 3000)])
+def test_key_that_is_hot_on_both_sides_is_spread_without_copying_the_left(
+    cluster_like, many_keys_are_hot, left_copies, right_copies
+):
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "32")
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def side(copies: int, name: str):
+        key = F.greatest(F.col("id") - copies + 1, F.lit(0))
+        return cluster_like.range(3 * copies, numPartitions=1).select(key, key).toDF("key", name)
+
+    left, right = side(left_copies, "item"), side(right_copies, "product")
+    joined = left_join_many(left, right, "key")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in rows) == Counter(rows_of(left.join(right, "key", "left")))
+    assert max(Counter(row.task for row in rows).values()) <= len(rows) / 10
+    copied_for_salts = re.findall(r"Generate explode\(sequence.*_salt.*", plan_of(joined))
+    assert copied_for_salts and not any("item#" in line for line in copied_for_salts)
+
+
+def test_only_rows_that_no_shuffle_has_reordered_are_salted_by_position(spark, sample):
+    items = Marketplace.open(spark, sample)["order_items"].where("price > 0").select("order_id")
+    assert has_fixed_order(items) and not has_fixed_order(items.distinct())
+
+
 def test_salted_joins_equal_plain_joins(cluster_like, many_keys_are_hot):
     def table(keys: list, schema: str):
         return cluster_like.createDataFrame([(key, n) for n, key in enumerate(keys)], schema)
@@ -83,12 +110,13 @@ def test_code_list_is_broadcast_only_if_it_is_short(cluster_like):
         queries.items_with_reviews,
         queries.category_performance,
         queries.seller_scorecard,
-        queries.sliced_kpis,
+        queries.focus_kpis,
         queries.leaders_and_laggards,
         queries.flag_multi_reviews,
         queries.flag_duplicate_products,
         queries.linked_review_groups,
         queries.refresh_changed_months,
+        queries.build_delivery_distances,
     ],
 )
 def test_salted_query_matches_its_definition(cluster_like, many_keys_are_hot, messy, query):

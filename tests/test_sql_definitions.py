@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
 
 import pytest
 
@@ -11,6 +12,31 @@ from tests.support import assert_matches_sql
 
 DEFINED = [name for name in queries.__all__ if sql_definition(getattr(queries, name))]
 
+# The test that checks the values of each of the other queries.
+TESTED_BY = {
+    "approx_customer_rollup": "estimates.customer_rollup_is_close_and_needs_only_the_sketches",
+    "approx_distinct_keys": "estimates.distinct_keys_are_close",
+    "approx_quartiles": "estimates.quartiles_lie_within_the_rank_error",
+    "clean_raw_files": "cleaning.cleaning_accounts_for_every_record_and_a_rerun_replaces_it",
+    "customer_segments": "learning.segments_are_tighter_than_spending_quartiles",
+    "dashboard_refresh": "dashboard.refresh_returns_every_visual_of_every_page",
+    "data_overview_report": "small_shop.overview",
+    "exploration_report": "warehouse.exploration_report_delivers_nineteen_tables",
+    "ingest_orders_csv": "cleaning.ingest_returns_good_records_and_keeps_bad_ones",
+    "ingest_products_csv": "cleaning.ingest_returns_good_records_and_keeps_bad_ones",
+    "ingest_reviews_csv": "cleaning.ingest_returns_good_records_and_keeps_bad_ones",
+    "late_delivery_model": "learning.late_delivery_model_beats_the_promised_time",
+    "load_export_folder": "csv_files.export_loads_under_its_own_names_and_accounts_for_every_file",
+    "order_table_view": "small_shop.order_table_shows_every_order_by_default",
+    "profile_tables": "warehouse.profile_covers_every_column_and_previews_every_table",
+    "publish_staging_database": "warehouse.database_keeps_every_value_and_a_rerun_replaces_it",
+    "refresh_warehouse": "cleaning.refresh_resumes_after_a_stop",
+    "rejected_records": "cleaning.rejected_records_name_their_place",
+    "repeat_purchase_model": "learning.repeat_purchase_model_keeps_up_with_the_review_score",
+    "sliced_kpis": "dashboard.unset_slicers_keep_everything",
+    "table_previews": "warehouse.profile_covers_every_column_and_previews_every_table",
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
@@ -21,7 +47,7 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         assert_matches_sql(query(spark, folder), folder, sql_definition(query))
 
     selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(4)
     yield {
@@ -37,3 +63,9 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_every_query_has_a_test_of_its_values():
+    assert sorted([*DEFINED, *TESTED_BY]) == queries.__all__
+    for module, test in (place.split(".") for place in TESTED_BY.values()):
+        assert hasattr(import_module(f"tests.test_{module}"), f"test_{test}")

@@ -1,12 +1,14 @@
 """Staging, publishing, modelling and reports: what is stored, and that a rerun replaces it."""
 
 import json
+import math
 import random
 from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from stallbook import Database, Marketplace, Slicers, Warehouse, queries
 from stallbook.definitions import sql_definition
@@ -49,10 +51,17 @@ def test_processed_csv_survives_any_text(spark, tmp_path):
     assert_same_rows(rows_of(write_processed(table, str(tmp_path / "csv"))), rows)
 
 
+def without_nan(spark, folder: str) -> Marketplace:
+    """The tables with zero for NaN, which the embedded database cannot store."""
+    market = Marketplace.open(spark, folder)
+    finite = {name: F.nanvl(name, F.lit(0.0)) for name in ("geolocation_lat", "geolocation_lng")}
+    return market.with_tables(geolocations=market["geolocations"].withColumns(finite))
+
+
 def test_database_keeps_every_value_and_a_rerun_replaces_it(spark, sample, messy):
     database = Database("jdbc:derby:memory:values;create=true")
     for folder in (sample, messy):
-        queries.publish_staging_database(spark, folder, database)
+        queries.publish_staging_database(spark, without_nan(spark, folder), database)
     for table in ("market_orders", "order_reviews", "order_payments"):
         stored = database.read(spark, table)
         assert stored.dtypes == Marketplace.open(spark, messy)[table].dtypes
@@ -62,17 +71,31 @@ def test_database_keeps_every_value_and_a_rerun_replaces_it(spark, sample, messy
     assert_same_rows(rows_of(halves), (row.values() for row in read_rows(messy, "order_items")))
 
 
-def test_rows_that_a_repeated_task_doubled_are_published_again(spark, messy):
-    doubled = set()
+def test_only_the_chunk_that_a_repeated_task_doubled_is_published_again(spark, messy):
+    loads = Counter()
 
     class DoublesOnce(Database):
         def replace(self, name, table):
-            super().replace(name, table if name in doubled else table.union(table))
-            doubled.add(name)
-
-    query = queries.publish_staging_database
-    result = query(spark, messy, DoublesOnce("jdbc:derby:memory:doubled;create=true"))
-    assert_matches_sql(result, messy, sql_definition(query))
+            assert table.count() <= self.connections * self.transaction_rows
+            super().replace(name, table if loads[name] else table.union(table))
+            loads[name] += 1
+
+    database = DoublesOnce("jdbc:derby:memory:doubled;create=true", {}, "staging", 2, 100)
+    result = queries.publish_staging_database(spark, without_nan(spark, messy), database)
+    assert_matches_sql(result, messy, sql_definition(queries.rehearse_publishing))
+    chunks = sum(math.ceil(len(read_rows(messy, name)) / 200) for name in CORE_TABLES)
+    assert chunks > len(CORE_TABLES) and loads.total() == chunks + len(loads)
+    items = (row.values() for row in read_rows(messy, "order_items"))
+    assert_same_rows(rows_of(database.read(spark, "order_items")), items)
+
+
+def test_publishing_needs_an_address_and_takes_its_sizes_from_settings(spark, messy):
+    with pytest.raises(ValueError, match="spark.stallbook.jdbc.url"):
+        queries.publish_staging_database(spark, messy)
+    session = spark.newSession()
+    session.conf.set("spark.stallbook.jdbc.url", "jdbc:derby:memory:named")
+    session.conf.set("spark.stallbook.jdbc.connections", "32")
+    assert Database.from_session(session) == Database("jdbc:derby:memory:named", connections=32)
 
 
 def test_unreachable_database_fails_before_any_table_is_read(spark):
