@@ -46,7 +46,13 @@ def word_profiles(texts: list[np.ndarray]) -> np.ndarray:
 def calibrate(
     profiles: np.ndarray, logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, clusters: int
 ) -> Calibration:
-    """Platt scaling of held-out logits, with one slope and an intercept for each language."""
+    """Platt scaling of held-out logits, with one slope and an intercept for each language.
+
+    As in Platt's paper, few examples do not count as certainty. Where the labels are cleanly
+    separated the threshold thus falls into the gap, which leaves room for longer texts.
+    """
+    doubt = 1 / (np.bincount(labels, minlength=2) + 2)
+    labels = np.where(labels == 1, 1 - doubt[1], doubt[0])
     centres = _cluster(profiles, clusters)
     member = np.eye(len(centres))[(profiles @ centres.T).argmax(axis=1)]
     inputs = np.column_stack([logits, np.ones(len(logits)), member])

@@ -88,7 +88,7 @@ class TextCnn(NamedTuple):
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> TextCnn:
-    """Fit a network: Adam for the layers, and plain gradient steps for the embeddings."""
+    """Fit a network: Adam at a falling rate for the layers, and plain steps for the embeddings."""
     random = np.random.default_rng(seed)
     network = _initial(texts, labels, random)
     layers = network[1:]
@@ -100,7 +100,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Tex
         change = (EMBEDDING_RATE * word_slope[..., None, :]).astype(np.float32)
         np.subtract.at(network.embeddings, rows, change)
         network.embeddings[0] = 0
-        rate = LAYER_RATE * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        rate = LAYER_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for layer, slope, mean, square in zip(layers, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
