@@ -7,12 +7,12 @@ content: another version of the same page is no partner, and text that the page
 article stays even if a neighbour quotes it.
 
 Differencing cannot see an advert or a comment that is on one page only. So lines that the markup
-sets apart, or that lie outside a declared article, are deleted afterwards.
+sets apart, or that lie outside the element that holds the article, are deleted afterwards.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, islice, repeat
+from itertools import accumulate, chain, groupby, islice, repeat
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.columns import column
 from stallbook.llm.alignment import shared_lines
 from stallbook.llm.batches import map_rows
-from stallbook.llm.html_lines import MAIN, UNMARKED, Line, read_lines
+from stallbook.llm.html_lines import MAIN, UNMARKED, Layout, read_layout
 from stallbook.llm.neighbours import RANGE_ROWS, with_neighbours
 from stallbook.llm.rows import id_of, text_of
 from stallbook.llm.url_filter import url_host, url_path
@@ -38,8 +38,7 @@ class _Page(NamedTuple):
     url: str | None
     path: str
     copies: int
-    title: str
-    lines: list[Line]
+    layout: Layout
 
 
 def extract_main_text(
@@ -90,21 +89,37 @@ def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _read(site: Iterator[tuple]) -> Iterator[_Page]:
     """Each distinct page once. ``copies`` is 0 for one that is here only as a neighbour."""
     for (_, _, page_id, url, path, at_home, html), copies in groupby(site):
-        yield _Page(page_id, url, path, sum(at_home for _ in copies), *read_lines(html))
+        yield _Page(page_id, url, path, sum(at_home for _ in copies), read_layout(html))
 
 
 def _main_text(page: _Page, around: Sequence[_Page]) -> tuple[str, int, int]:
-    zone = max([UNMARKED, *(line.zone for line in page.lines)])
-    content = {
-        place
-        for place, line in enumerate(page.lines)
-        if line.zone == zone and (zone >= MAIN or not line.only_links)
-    }
-    declared = {place for place in content if zone >= MAIN and not page.lines[place].only_links}
-    alignments = list(islice(_alignments(page, around, content), PARTNERS))
-    shared = set.intersection(*alignments) - declared if alignments else set()
-    kept = [page.lines[place].text for place in sorted(content - shared)]
-    return "\n".join(kept), len(shared), len(page.lines) - len(shared) - len(kept)
+    lines = page.layout.lines
+    zone = max([UNMARKED, *(line.zone for line in lines)])
+    prose = {place for place, line in enumerate(lines) if line.zone == zone and not line.only_links}
+    alignments = list(islice(_alignments(page, around, prose), PARTNERS))
+    shared = set.intersection(*alignments) if alignments else set()
+    if zone >= MAIN:
+        shared -= prose
+        kept = {place for place, line in enumerate(lines) if line.zone == zone} - shared
+    else:
+        kept = _in_container(page.layout, prose - shared)
+    text = "\n".join(lines[place].text for place in sorted(kept))
+    return text, len(shared), len(lines) - len(shared) - len(kept)
+
+
+def _in_container(layout: Layout, places: set[int]) -> set[int]:
+    """The places in the smallest likely container that has the headline and most other text."""
+    body = places - {layout.headline}
+    lengths = (len(line.text) * (place in body) for place, line in enumerate(layout.lines))
+    before = list(accumulate(lengths, initial=0))
+    fitting = (
+        container
+        for container in layout.containers
+        if 2 * (before[container.stop] - before[container.start]) > before[-1]
+        and layout.headline in places
+        and layout.headline in container
+    )
+    return places.intersection(min(fitting, key=len, default=places))
 
 
 def _alignments(page: _Page, around: Sequence[_Page], content: set[int]) -> Iterator[set[int]]:
@@ -116,9 +131,9 @@ def _alignments(page: _Page, around: Sequence[_Page], content: set[int]) -> Iter
     def chars(places: set[int]) -> int:
         return sum(len(ours[place]) for place in places)
 
-    ours = [line.text for line in page.lines]
+    ours, title = [line.text for line in page.layout.lines], page.layout.title
     for other in sorted(around, key=distance):
-        shared = shared_lines(ours, [line.text for line in other.lines])
-        share = VERSION_SHARE if page.title and page.title == other.title else 1
+        shared = shared_lines(ours, [line.text for line in other.layout.lines])
+        share = VERSION_SHARE if title and title == other.layout.title else 1
         if chars(shared & content) < share * chars(content):
             yield shared

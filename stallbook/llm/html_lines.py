@@ -23,11 +23,13 @@ FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav object select svg template".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar sponsor sponsored
-    subscribe""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Words in a class or id that suggest, but do not prove, that an element holds the article.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,6 +42,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as has-sidebar or tag-cookies describe a page, not the element that carries them.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
@@ -52,61 +55,86 @@ class Line(NamedTuple):
     only_links: bool
 
 
-def read_lines(html: str) -> tuple[str, list[Line]]:
-    """The title and the non-empty lines of a page. Missing and stray end tags are tolerated."""
-    title, lines, at = "", [], 0
-    pieces, line_zone, only_links = [], UNMARKED, True
-    stack, open_tags = [("", UNMARKED)], Counter()
+class Layout(NamedTuple):
+    """A page's title and lines, the place of its headline, and the lines of likely containers."""
+
+    title: str
+    lines: list[Line]
+    headline: int | None
+    containers: list[range]
+
+
+class _Element(NamedTuple):
+    tag: str
+    zone: int
+    is_container: bool
+    first_line: int
+
+
+def read_layout(html: str) -> Layout:
+    """Cut a page into its non-empty lines. Missing and stray end tags are tolerated."""
+    title, lines, headline, containers = "", [], None, []
+    at, pieces, linked, line_zone = 0, [], set(), UNMARKED
+    stack, open_tags = [_Element("", UNMARKED, False, 0)], Counter()
 
     def close(tag: str) -> None:
-        wanted = open_tags[tag] - 1
-        while open_tags[tag] > max(wanted, 0):
-            open_tags[stack.pop()[0]] -= 1
+        wanted = max(open_tags[tag] - 1, 0)
+        while open_tags[tag] > wanted:
+            element = stack.pop()
+            open_tags[element.tag] -= 1
+            if element.is_container:
+                containers.append(range(element.first_line, len(lines)))
 
     for markup in _MARKUP.finditer(html):
         text, at = html[at : markup.start()], markup.end()
-        if text and (stack[-1][1] != FURNITURE or line_zone == FURNITURE):
+        if text and (stack[-1].zone != FURNITURE or line_zone == FURNITURE):
             pieces.append(unescape(text))
-            only_links = only_links and (open_tags["a"] > 0 or text.isspace())
+            if any(map(str.isalnum, pieces[-1])):
+                linked.add(open_tags["a"] > 0)
         tag = (markup["tag"] or "").lower()
         ends_line = tag in BLOCK_TAGS or not markup[0]
         if ends_line:
             if words := "".join(pieces).split():
-                lines.append(Line(" ".join(words), line_zone, only_links))
-            pieces, only_links = [], True
+                lines.append(Line(" ".join(words), line_zone, linked == {True}))
+            pieces, linked = [], set()
 
         if markup["end"]:
             close(tag)
         elif tag and tag not in VOID_TAGS:
             if tag in BLOCK_TAGS:
                 close("p")
-            if tag == "a" or tag in ITEM_TAGS and stack[-1][0] == tag:
+            if tag == "a" or tag in ITEM_TAGS and stack[-1].tag == tag:
                 close(tag)
             if tag in BLOCK_TAGS or tag == "a" or not markup["attributes"].endswith("/"):
-                stack.append((tag, _zone(tag, markup["attributes"], stack[-1][1])))
+                role = _role(tag, markup["attributes"], stack[-1].zone)
+                stack.append(_Element(tag, *role, len(lines)))
                 open_tags[tag] += 1
+            if tag == "h1" and headline is None and stack[-1].zone != FURNITURE:
+                headline = len(lines)
         elif not title and (markup["raw"] or "").lower() == "title":
             title = markup["content"].strip()
         if ends_line:
-            line_zone = stack[-1][1]
-    return title, lines
+            line_zone = stack[-1].zone
+    return Layout(title, lines, headline, containers)
 
 
-def _zone(tag: str, attribute_text: str, around: int) -> int:
-    found = _ATTRIBUTE.findall(attribute_text.lower())
-    attributes = {name: "".join(value) for name, *value in found}
+def _role(tag: str, attribute_text: str, around: int) -> tuple[int, bool]:
+    """The zone inside an element, and whether its names suggest that it holds the article."""
+    found = _ATTRIBUTE.findall(attribute_text)
+    attributes = {name.lower(): "".join(value) for name, *value in found}
     if tag == "main" or attributes.get("role") == "main":
-        return max(around, MAIN)
+        return max(around, MAIN), False
     if around == FURNITURE or tag in ("html", "body"):
-        return around
+        return around, False
 
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", names)) if names else ()
-    marks = FURNITURE_WORDS.intersection(words) | FURNITURE_TAGS.intersection([tag])
-    if around == ARTICLE:
-        # An article's own header holds its headline.
+    words = set(map(str.lower, _WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+    marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+    if around >= MAIN or words & CONTENT_WORDS - {"main"}:
+        # The header of an article holds its headline.
         marks -= {"header"}
     style = attributes.get("style", "").replace(" ", "")
     if marks or "hidden" in attributes or "display:none" in style:
-        return FURNITURE
-    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else around
+        return FURNITURE, False
+    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+    return ARTICLE if is_article else around, bool(words & CONTENT_WORDS)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from stallbook.llm.alignment import shared_lines
 from stallbook.llm.html_extraction import extract_main_text
-from stallbook.llm.html_lines import read_lines
+from stallbook.llm.html_lines import read_layout
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -23,6 +23,11 @@ MARKED_UP = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style>
 <section id="comments"><article><p>First!</p></article></section></article>
 <aside>Related</aside></main><footer>&copy; Site"""
 
+NAMED_PARTS = """<div><a href="/">Home</a> &raquo; <a href="/n">News</a></div>
+<div class="cookieBanner">Agree?</div><div id="content"><div class="post">
+<div class="post-header"><h1 class="post-title">Headline</h1></div>
+<div class="post-text">The body of the article<p>* * *</div></div><div>Teaser</div></div>"""
+
 
 def pages(spark, rows):
     return table(spark, "page_id long, url string, html string", rows)
@@ -52,7 +57,7 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     "piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</b>", "<!["]
 )
 def test_endless_broken_markup_is_read_in_one_pass(piece):
-    assert read_lines("<p>Text</p>" + piece * 50_000)[1][0].text == "Text"
+    assert read_layout("<p>Text</p>" + piece * 50_000).lines[0].text == "Text"
 
 
 def test_lines_shared_with_the_nearest_pages_are_deleted_wherever_ranges_are_cut(spark):
@@ -85,6 +90,7 @@ def test_markup_decides_where_differencing_cannot_and_odd_rows_stay(spark):
         (None, None, "<p>Same</p>first", "Same\nfirst"),
         (None, None, "<p>Same</p>second", "Same\nsecond"),
         (5, "no address", "", ""),
+        (6, "http://classes.test/", NAMED_PARTS, "Headline\nThe body of the article\n* * *"),
     ]
     found = extract_main_text(pages(spark, [case[:3] for case in cases]))
     assert_same_rows(rows_of(found, "page_id", "url", "text"), [(*c[:2], c[3]) for c in cases])
