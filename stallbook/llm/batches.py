@@ -1,7 +1,7 @@
 """Running Python inside tasks on pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ Batches = Iterator[pa.RecordBatch]
 
 BLOCK_BYTES = 1 << 18
 ROWS_AT_ONCE = 256
+RESULT_CHARS = 4 << 20
 
 
 def text_blocks(batches: Batches, max_bytes: int = BLOCK_BYTES) -> Batches:
@@ -53,13 +54,25 @@ def map_rows(
                 yield from zip(*batch.slice(start, ROWS_AT_ONCE).to_pydict().values())
 
     def run(batches: Batches) -> Batches:
-        results = function(rows(batches))
-        while some := list(islice(results, ROWS_AT_ONCE)):
+        for some in portions(function(rows(batches)), ROWS_AT_ONCE, RESULT_CHARS):
             yield pa.record_batch(list(zip(*some)), schema=columns)
 
     return table.mapInArrow(run, schema)
 
 
+def portions(rows: Iterable[tuple], max_rows: int, max_chars: int) -> Iterator[list[tuple]]:
+    """Runs of at most ``max_rows`` rows, each ending early once its texts reach ``max_chars``."""
+    portion, chars = [], 0
+    for row in rows:
+        portion.append(row)
+        chars += sum(len(value) for value in row if isinstance(value, str | bytes))
+        if len(portion) == max_rows or chars >= max_chars:
+            yield portion
+            portion, chars = [], 0
+    if portion:
+        yield portion
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

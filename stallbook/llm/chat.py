@@ -17,7 +17,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.batches import map_rows
+from stallbook.llm.batches import map_rows, portions
 from stallbook.llm.chat_grammar import INSTRUCTION_TAGS, ChatTemplate
 from stallbook.llm.rows import id_of, text_of
 
@@ -43,7 +43,8 @@ def format_conversations(
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
         for place, section in groupby(rows, itemgetter(0, 1)):
-            for number, part in enumerate(_parts(row[2:] for row in section)):
+            parts = portions((row[2:] for row in section), PART_TURNS, PART_CHARS)
+            for number, part in enumerate(parts):
                 text, found, escaped = template.render(part)
                 spans = [
                     (turn.start, turn.after if loss_on_closing else turn.end)
@@ -100,14 +101,3 @@ def conversation_digests(
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
         " formatted_chars long",
     )
-
-
-def _parts(turns: Iterator[tuple[str, str]]) -> Iterator[list[tuple[str, str]]]:
-    part, chars = [], 0
-    for role, content in turns:
-        if len(part) == PART_TURNS or chars >= PART_CHARS:
-            yield part
-            part, chars = [], 0
-        part.append((role, content))
-        chars += len(content)
-    yield part
