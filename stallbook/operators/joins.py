@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import ColumnOrName, column
-from stallbook.operators.salting import NO_HOT_KEYS, HotKeys, hot_keys, repeat_rows, salt
+from stallbook.operators.salting import (
+    NO_HOT_KEYS,
+    HotKeys,
+    hot_join_keys,
+    hot_keys,
+    repeat_rows,
+    salt,
+)
 from stallbook.session import input_bytes, scratch_folder
 from stallbook.sources.files import store
 
@@ -48,7 +55,8 @@ def lookup(
     ``rows`` is sampled for hot keys. If it is costly to compute, pass as ``hot`` the
     ``hot_keys`` of the stored table that it comes from.
     """
-    rows, table, salts = salt(rows, table, [key], hot_keys(rows, key) if hot is None else hot)
+    hot = hot_join_keys(rows, table, key) if hot is None else hot
+    rows, table, salts = salt(rows, table, [key], hot)
     joined = rows.join(table, [key, *salts], how)
     return joined.drop(*salts) if salts else joined
 
@@ -70,7 +78,7 @@ def left_join_many(
     very many different right rows has these spread instead.
     """
     right = right.where(column(key).isNotNull())
-    hot_left = hot_keys(left, key) if hot is None else hot
+    hot_left = hot_join_keys(left, right, key) if hot is None else hot
     hot_right = hot_keys(right, key)
     if not hot_right:
         return lookup(left, right, key, "left", hot_left)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
-from stallbook.session import has_fixed_order, input_bytes, shuffle_partitions
+from stallbook.session import has_fixed_order, input_bytes, shuffle_partitions, will_be_broadcast
 
 # Inputs this small are little work even for a single task, and are not sampled.
 SMALL_INPUT_BYTES = 8 << 20
@@ -43,6 +43,13 @@ def hot_keys(table: DataFrame, *keys: str, partitions: int | None = None) -> Hot
     return frozenset(row.hash for row in hot.collect())
 
 
+def hot_join_keys(rows: DataFrame, partner: DataFrame, key: str) -> HotKeys:
+    """The ``hot_keys`` of rows that a join shuffles. If it will not, they are not sampled."""
+    if input_bytes(rows) <= SMALL_INPUT_BYTES or will_be_broadcast(partner):
+        return NO_HOT_KEYS
+    return hot_keys(rows, key)
+
+
 def salt(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str = "_salt"
 ) -> tuple[DataFrame, DataFrame, list[str]]:

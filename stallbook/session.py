@@ -52,6 +52,12 @@ def input_bytes(table: DataFrame) -> int:
     return sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table is under its threshold for a broadcast."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def has_fixed_order(table: DataFrame) -> bool:
     """Whether a task that is run again sees its rows in the same order: no shuffle came before."""
     plan = table._jdf.queryExecution().optimizedPlan()

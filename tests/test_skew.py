@@ -98,6 +98,11 @@ def test_salted_joins_equal_plain_joins(cluster_like, many_keys_are_hot):
     assert_same_rows(rows_of(left_join_many(left, right, "k")), expected)
 
 
+def test_rows_are_not_sampled_for_a_join_that_will_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(salting, "hot_keys", lambda *_: pytest.fail("sampled"))
+    assert "Broadcast" in plan_of(lookup(spark.range(10**9), spark.range(100), "id"))
+
+
 def test_code_list_is_broadcast_only_if_it_is_short(cluster_like):
     for codes, is_short in ((100, True), (1_000_000, False)):
         joined = lookup_code(cluster_like.range(5), cluster_like.range(codes), "id")
