@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from stallbook.llm.pivots import bounded_cells, close_pairs, surviving_pairs
+from stallbook.llm.pivots import bounded_cells, close_pairs, spanning_links, surviving_pairs
 from stallbook.llm.simhash import drop_near_duplicates, near_duplicates
 from tests.llm.corpus import documents, kept_documents, odd_documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -96,5 +96,14 @@ def test_dense_cluster_is_split_into_small_cells_that_keep_every_link(spark):
         assert cells_of[one] & cells_of[other]
 
 
+def test_edges_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    values = clustered_values(300).view(np.int64)
+    forwards, backwards = (
+        sorted(rows_of(spanning_links(spark.createDataFrame(pa.table({"fingerprint": each})), 3)))
+        for each in (values, values[::-1])
+    )
+    assert forwards == backwards and 0 < len(forwards) < len(values)
+
+
 def test_empty_table_stays_empty(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()

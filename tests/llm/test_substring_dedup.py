@@ -60,7 +60,7 @@ def test_words_of_windows_that_start_earlier_are_removed(spark, monkeypatch, fan
 def test_intervals_are_maximal_and_other_white_space_stays(spark):
     docs = documents(spark, [(1, "a b c . d e"), (2, "x\n\ny a b c d e  z\tw d e")])
     assert sorted(rows_of(repeated_intervals(docs, window_words=2))) == [(2, 2, 7), (2, 9, 11)]
-    left = remove_repeats(docs, window_words=2).where("doc_id = 2")
+    left = remove_repeats(docs.repartition(3), window_words=2).where("doc_id = 2")
     assert rows_of(left) == [(2, "x\n\ny z\tw ", 11, 7)]
 
 
