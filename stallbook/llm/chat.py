@@ -14,10 +14,11 @@ from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import map_rows, portions
+from stallbook.llm.bloom import BloomFilter
 from stallbook.llm.chat_grammar import INSTRUCTION_TAGS, ChatTemplate
 from stallbook.llm.rows import id_of, text_of
 
@@ -53,9 +54,8 @@ def format_conversations(
                 ]
                 yield *place, number, text, spans, escaped
 
-    section = F.coalesce(F.shiftright(id_of("turn"), SECTION_BITS), F.lit(LAST_SECTION))
     ordered = (
-        turns.select(id_of("conv_id"), section, "turn", text_of("role"), text_of("text"))
+        turns.select(id_of("conv_id"), _section(), "turn", text_of("role"), text_of("text"))
         .toDF("conv_id", "section", "turn", "role", "text")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
@@ -78,7 +78,27 @@ def conversation_digests(
     ``formatted_chars`` the whole text. A digest takes its input in order, so the parts of one
     conversation stream through one task, which holds a few at a time.
     """
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _digests_in_order(ordered, template)
+
+
+def audit_formatting(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TAGS) -> DataFrame:
+    """Format conversations and give their ``conversation_digests``, with hardly a second shuffle.
+
+    A conversation of one section is read back by the task that rendered it.
+    """
+    sections = turns.groupBy("conv_id").agg((F.min(_section()) < F.max(_section())).alias("many"))
+    hashed = F.xxhash64("conv_id")
+    spread, whole = BloomFilter.of(sections.where("many"), hashed).split(turns, hashed)
+    in_place = _digests_in_order(format_conversations(whole, template), template)
+    return in_place.union(conversation_digests(format_conversations(spread, template), template))
 
+
+def _section() -> Column:
+    return F.coalesce(F.shiftright(id_of("turn"), SECTION_BITS), F.lit(LAST_SECTION))
+
+
+def _digests_in_order(ordered: DataFrame, template: ChatTemplate) -> DataFrame:
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
             turns, loss = sha256(), sha256()
@@ -94,7 +114,6 @@ def conversation_digests(
                     loss.update(learned.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return map_rows(
         ordered.select("conv_id", "text", "loss_spans"),
         digest,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import bpe
-from stallbook.llm.chat import conversation_digests, format_conversations
+from stallbook.llm.chat import format_conversations
 from stallbook.llm.decontamination import contamination
 from stallbook.llm.exact_dedup import exact_duplicates
 from stallbook.llm.html_extraction import extract_main_text
@@ -107,11 +107,6 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return format_conversations(read_table(spark, folder, "conversations"))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report each one's turns and loss mask as they are read back."""
-    return conversation_digests(format_conversations(turns))
-
-
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page, by ``URL_POLICY`` or else by rules mined from ``labelled_urls``."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")

@@ -4,7 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallbook.llm.chat import PART_TURNS, conversation_digests, format_conversations
+from stallbook.llm.chat import (
+    PART_TURNS,
+    audit_formatting,
+    conversation_digests,
+    format_conversations,
+)
 from stallbook.llm.chat_grammar import CHATML, INSTRUCTION_TAGS
 from tests.llm.corpus import digest, prose, table
 from tests.support import assert_same_rows, rows_of
@@ -72,8 +77,9 @@ def test_digests_follow_the_turns_in_order_whatever_is_null_or_repeated(spark):
         summary(2, [("user", book), ("assistant", FORGERY)]),
         summary(None, [("assistant", "")]),
     ]
-    found = conversation_digests(format_conversations(turns_table(spark, rows)))
-    assert_same_rows(rows_of(found), expected)
+    turns = turns_table(spark, rows)
+    assert_same_rows(rows_of(conversation_digests(format_conversations(turns))), expected)
+    assert_same_rows(rows_of(audit_formatting(turns)), expected)
 
 
 def test_huge_conversation_is_rendered_in_bounded_parts(spark):
@@ -84,4 +90,4 @@ def test_huge_conversation_is_rendered_in_bounded_parts(spark):
 
 
 def test_empty_table_stays_empty(spark):
-    assert conversation_digests(format_conversations(turns_table(spark, []))).isEmpty()
+    assert audit_formatting(turns_table(spark, [])).isEmpty()
