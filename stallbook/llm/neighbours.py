@@ -54,4 +54,4 @@ def with_neighbours(rows: DataFrame, reach: int, range_rows: int = RANGE_ROWS) -
 
     dealt = rows.select("*", F.posexplode(ranges_of("key")).alias("visit", "range"))
     dealt = dealt.withColumn("at_home", F.col("visit") == 0).drop("visit")
-    return dealt.repartition(count, "range").sortWithinPartitions("range", "key")
+    return dealt.repartitionById(count, "range").sortWithinPartitions("range", "key")
