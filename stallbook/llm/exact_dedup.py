@@ -9,13 +9,15 @@ Texts are equal if their bytes are, and null counts as empty. Of equal texts the
 a null id counts as the smallest. An empty table gives an empty result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
 from stallbook.llm.bloom import MAX_WORDS, BloomFilter
 from stallbook.llm.rows import bytes_of, id_of, saved
-from stallbook.operators.joins import lookup
+
+# Copies meet their group's figures lane by lane, and a lane has at most 2**16 rows of one task.
+LANE_BITS = 16
 
 
 def drop_exact_duplicates(
@@ -54,9 +56,13 @@ def exact_duplicates(
     )
     # The serial number separates repeated rows. Once saved, a retried task cannot change it.
     suspects = saved(suspects.withColumn("serial", F.monotonically_increasing_id()))
-    rank = F.struct("doc_id", "serial")
-    groups = suspects.groupBy("digest").agg(F.max(rank).alias("last"), F.count("*").alias("size"))
-    judged = lookup(suspects, groups, "digest", "inner").select(
+    suspects = suspects.withColumn("lane", F.shiftright("serial", LANE_BITS))
+    rank, same_text = F.struct("doc_id", "serial"), Window.partitionBy("digest")
+    lanes = suspects.groupBy("digest", "lane").agg(
+        F.max(F.max(rank)).over(same_text).alias("last"),
+        F.sum(F.count("*")).over(same_text).alias("size"),
+    )
+    judged = suspects.join(lanes, ["digest", "lane"]).select(
         "doc_id", "last.doc_id", "size", rank == F.col("last"), "digest"
     )
     alone = unique.select("doc_id", "doc_id", F.lit(1).cast("long"), F.lit(True), "digest")
