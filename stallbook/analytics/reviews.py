@@ -15,9 +15,9 @@ from stallbook.functions.numbers import (
 )
 from stallbook.functions.orders import delay_days, is_delivered, is_negative_review
 from stallbook.model.dimensions import CATEGORY, ENGLISH_CATEGORY, product_categories
-from stallbook.operators.joins import collapse_copies, lookup, spread_left_join
+from stallbook.operators.joins import collapse_copies, left_join_many, lookup
 from stallbook.operators.ranking import extremes, group_total, largest_first
-from stallbook.operators.salting import NO_HOT_KEYS, hot_keys
+from stallbook.operators.salting import NO_HOT_KEYS
 from stallbook.sources.marketplace import Marketplace, Source
 
 
@@ -77,26 +77,21 @@ def category_performance(spark: SparkSession, source: Source) -> DataFrame:
     both effects, see ``category_revenue`` and ``category_reviews``.
     """
     market = Marketplace.open(spark, source)
-    reviews = market["order_reviews"].where(F.col("order_id").isNotNull())
-    # Each order meets one row of review totals, if it has reviews, and one row per review id. The
-    # latter add to no figure but the only distinct count, so the items are read and joined once.
-    totals = reviews.groupBy("order_id").agg(
-        F.count("*").alias("reviews"), F.sum("review_score").alias("scores")
-    )
-    review_ids = reviews.select("order_id", "review_id", F.lit(0).alias("reviews"))
-    partners = totals.unionByName(review_ids, allowMissingColumns=True)
-    hot = hot_keys(market["order_reviews"], "order_id")
-    weight = F.coalesce("reviews", F.lit(1))
-    units, revenue = weighted_sum("units", weight), weighted_sum("price_sum", weight)
+    sold = _order_categories(market)
+    reviews = market["order_reviews"].select("order_id", "review_id", "review_score")
+    joined = left_join_many(sold, reviews, "order_id", NO_HOT_KEYS).withColumn("weight", F.lit(1))
+    units, revenue = weighted_sum("units", "weight"), weighted_sum("price_sum", "weight")
+    score_sum = weighted_sum(or_zero("review_score"), "units")
+    # Orders are counted on the unjoined rows, which weigh nothing. One distinct count is left.
     return (
-        spread_left_join(_order_categories(market), partners, "order_id", NO_HOT_KEYS, hot)
+        joined.unionByName(sold, allowMissingColumns=True)
         .groupBy(F.col(CATEGORY).alias(ENGLISH_CATEGORY))
         .agg(
-            F.count_if(weight > 0).alias("orders_containing_category"),
+            F.count_if(F.isnull("weight")).alias("orders_containing_category"),
             units.alias("units_sold"),
             amount(revenue).alias("product_revenue"),
-            rounded_mean(revenue, weighted_sum("priced_units", weight)).alias("avg_price"),
-            rounded_mean(or_zero(weighted_sum("scores", "units")), units).alias("avg_review_score"),
+            rounded_mean(revenue, weighted_sum("priced_units", "weight")).alias("avg_price"),
+            rounded_mean(score_sum, units).alias("avg_review_score"),
             F.count_distinct("review_id").alias("total_reviews"),
         )
         .orderBy(*largest_first("product_revenue", ENGLISH_CATEGORY))

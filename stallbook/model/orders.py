@@ -18,7 +18,9 @@ from stallbook.functions.columns import ColumnOrName
 from stallbook.functions.numbers import or_zero, total
 from stallbook.functions.orders import PERSON, PURCHASED_AT
 from stallbook.operators.joins import collapse_copies, lookup
-from stallbook.operators.salting import hot_keys
+from stallbook.operators.salting import hot_keys, is_small
+from stallbook.session import scratch_folder, will_be_broadcast
+from stallbook.sources.files import store
 from stallbook.sources.marketplace import Marketplace
 
 ORDER_FACTS = "order_facts"
@@ -131,13 +133,17 @@ def order_facts(
 
 
 def of_orders(market: Marketplace, child: str, orders: DataFrame) -> Marketplace:
-    """The marketplace with only those rows of table ``child`` that belong to ``orders``.
+    """The marketplace with table ``child`` narrowed to ``orders``, ahead of a join with them.
 
-    Nothing is then summed for other orders, and while the ids are few enough for Spark to
-    broadcast them or a Bloom filter of them, the other rows never leave the scan.
+    The ids are stored, so that their size is known. If Spark can broadcast them, the rows of other
+    orders never leave the scan. If not, or if the table is small, it is quicker to sum it whole.
     """
-    ids = orders.select("order_id").distinct()
-    return market.with_tables(**{child: lookup(market[child], ids, "order_id", "left_semi")})
+    if is_small(market[child]):
+        return market
+    ids = store(orders.select("order_id").distinct(), scratch_folder(orders.sparkSession))
+    if not will_be_broadcast(ids):
+        return market
+    return market.with_tables(**{child: market[child].join(ids, "order_id", "left_semi")})
 
 
 def bought_in(months: Sequence[datetime.date]) -> Column:

@@ -85,11 +85,11 @@ def left_join_many(
 
     counted = right.groupBy(*map(column, right.columns)).agg(F.count("*").alias("_copies"))
     counted = store(counted, scratch_folder(right.sparkSession))
-    joined = spread_left_join(left, counted, key, hot_left | hot_right, hot_keys(counted, key))
+    joined = _spread_left_join(left, counted, key, hot_left | hot_right, hot_keys(counted, key))
     return repeat_rows(joined.fillna({"_copies": 1})).drop("_copy")
 
 
-def spread_left_join(
+def _spread_left_join(
     left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
     """A left join that spreads the right rows of ``hot_right`` and the left rows of other hot keys.

@@ -104,10 +104,11 @@ def exact_quantiles(
     buckets = buckets.withColumns(
         {"_offset": _sum_before("_rows", "_bucket", by), "_total": F.sum("_rows").over(group)}
     )
-    carried = ["_offset", "_total", *MOMENTS * with_moments]
-    wanted = _with_moments(buckets, group).select(*place, "_rows", *carried)
-    wanted = wanted.where(F.exists(neighbours, lambda rank: _holds(rank, "_offset", "_rows")))
-    wanted = wanted.drop("_rows")
+    if with_moments:
+        buckets = _with_moments(buckets, group)
+    moments = MOMENTS if with_moments else ()
+    wanted = buckets.where(F.exists(neighbours, lambda rank: _holds(rank, "_offset", "_rows")))
+    wanted = wanted.select(*place, "_offset", "_total", *moments)
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))
@@ -122,7 +123,7 @@ def exact_quantiles(
         .groupBy(*by)
         .agg(
             *(_interpolate(at).alias(name) for name, at in positions.items()),
-            *(F.max(name).alias(name) for name in MOMENTS * with_moments),
+            *(F.max(name).alias(name) for name in moments),
         )
     )
 

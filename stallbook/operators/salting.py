@@ -25,6 +25,11 @@ HotKeys = frozenset[int]
 NO_HOT_KEYS: HotKeys = frozenset()
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table reads so little that no extra step to lighten its work would pay."""
+    return input_bytes(table) <= SMALL_INPUT_BYTES
+
+
 @lru_cache(maxsize=32)
 def hot_keys(table: DataFrame, *keys: str, partitions: int | None = None) -> HotKeys:
     """The keys, null included, that would each fill half a partition, estimated from a sample.
@@ -33,7 +38,7 @@ def hot_keys(table: DataFrame, *keys: str, partitions: int | None = None) -> Hot
     session's shuffle partitions. The answer decides only how work is spread, never what a join
     returns. It is remembered for the DataFrame, so the queries of a report sample a table once.
     """
-    if input_bytes(table) <= SMALL_INPUT_BYTES:
+    if is_small(table):
         return NO_HOT_KEYS
     sample = table.select(*map(column, keys)).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(*map(column, keys)).alias("hash")).count()
@@ -45,7 +50,7 @@ def hot_keys(table: DataFrame, *keys: str, partitions: int | None = None) -> Hot
 
 def hot_join_keys(rows: DataFrame, partner: DataFrame, key: str) -> HotKeys:
     """The ``hot_keys`` of rows that a join shuffles. If it will not, they are not sampled."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES or will_be_broadcast(partner):
+    if is_small(rows) or will_be_broadcast(partner):
         return NO_HOT_KEYS
     return hot_keys(rows, key)
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.orders import PERSON
 from stallbook.operators.components import connected_components
-from stallbook.operators.duplicates import count_surplus, flag_repeated, flag_surplus
+from stallbook.operators.duplicates import flag_repeated, flag_surplus, surplus_rows
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import largest_first, top_k
-from stallbook.operators.reshape import stack, union_labelled
+from stallbook.operators.reshape import summarise, union_labelled
 from stallbook.operators.salting import hot_keys
 from stallbook.sources.marketplace import Marketplace, Source
 
@@ -38,16 +38,16 @@ def duplicate_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def surplus_report(table: DataFrame, *column_sets: str) -> DataFrame:
-    """Total and surplus rows of one table for nested comma-separated sets of columns, or ``*``."""
-    names = {one: table.columns if one == WHOLE_ROW else one.split(",") for one in column_sets}
-    widest_first = sorted(names, key=lambda one: -len(names[one]))
-    return stack(
-        count_surplus(table, *map(names.get, widest_first)),
+    """Total and surplus rows of one table for each comma-separated set of columns, or ``*``."""
+    return summarise(
+        table,
         (
             {
                 "compared": compared,
-                "total_rows": F.col("total_rows"),
-                "surplus_rows": F.col("surplus")[widest_first.index(compared)],
+                "total_rows": F.count("*"),
+                "surplus_rows": surplus_rows(
+                    table.columns if compared == WHOLE_ROW else compared.split(",")
+                ),
             }
             for compared in column_sets
         ),

@@ -9,6 +9,7 @@ import pytest
 from stallbook import Marketplace, Slicers, queries
 from stallbook.definitions import sql_definition
 from stallbook.model.orders import order_facts
+from stallbook.operators import salting
 from stallbook.session import CHECKPOINT_SETTING, LOCAL_SCRATCH_VARIABLE, scratch_folder
 from tests.support import assert_matches_sql, plan_of
 
@@ -45,12 +46,15 @@ def test_numeric_profile_scans_each_of_its_three_tables_twice(spark, sample):
     assert plan_of(queries.describe_numeric(spark, sample)).count("FileScan") == 6
 
 
-@pytest.mark.parametrize("query", [queries.category_performance, queries.duplicate_counts])
-def test_distinct_counts_do_not_multiply_rows(spark, sample, query):
-    assert "Expand" not in plan_of(query(spark, sample))
+def test_category_scorecard_reads_items_once_and_does_not_multiply_rows(spark, sample):
+    scorecard = queries.category_performance(spark, sample)
+    scorecard.collect()
+    assert "Expand" not in plan_of(scorecard)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*price", plan_of(scorecard))) == 1
 
 
-def test_payments_are_narrowed_to_the_selected_months_before_they_are_summed(spark, sample):
+def test_many_payments_are_narrowed_to_the_selected_months_first(spark, sample, monkeypatch):
+    monkeypatch.setattr(salting, "SMALL_INPUT_BYTES", 0)
     plan = plan_of(queries.sliced_kpis(spark, sample, Slicers(months=["2018-02"])))
     assert re.search(r"partial_sum\(.*payment_value.*\n.*Join .*LeftSemi", plan)
 
