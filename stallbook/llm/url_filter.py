@@ -9,7 +9,9 @@ path follows, up to ``?`` or ``#``. A null URL or one without ``://`` has neithe
 and is allowed. All work is done once per distinct URL.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
@@ -35,8 +37,9 @@ class Mining:
     ``min_urls`` and make up ``min_support`` of all labelled ones. Their share among the labelled
     URLs that it fits is at least ``min_confidence``, and ``min_lift`` times the overall share.
 
-    FP-growth lists every subset of a frequent set, so it is given the ``basket_tokens`` most
-    telling tokens of each URL. Support and confidence are then counted on all tokens.
+    FP-growth lists every subset of a frequent set, however long. So a URL with more than
+    ``basket_tokens`` frequent tokens has its short subsets counted level by level instead. That
+    bounds the work and has no effect on the rules.
     """
 
     min_support: float = 0.0005
@@ -57,20 +60,18 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = saved(distinct.withColumn("tokens", url_tokens(F.col("url"))))
     total, unwanted = examples.agg(F.count("*"), F.count_if("unwanted")).first()
     least = max(mining.min_urls, ceil(mining.min_support * total))
+    enough = max(mining.min_confidence, mining.min_lift * unwanted / max(total, 1))
 
     counts = F.count("*").alias("urls"), F.count_if("unwanted").alias("hits")
-    fitting = _fitting_rules(examples, _candidates(examples, least, mining))
-    measured = fitting.groupBy("needed", "anchor").agg(*counts).select(
+    fitting = _fitting_rules(examples, _candidates(examples, least, enough, mining))
+    frequent = fitting.groupBy("needed", "anchor").agg(*counts).where(F.col("hits") >= least)
+    measured = frequent.select(
         "needed",
         "anchor",
         (F.col("hits") / max(total, 1)).alias("support"),
         (F.col("hits") / F.col("urls")).alias("confidence"),
     )
-    enough = max(mining.min_confidence, mining.min_lift * unwanted / max(total, 1))
-    rules = saved(measured.where(F.col("confidence") >= enough))
-    narrower = _fitting_rules(rules.select(F.col("needed").alias("tokens")), rules)
-    narrower = narrower.where("size(tokens) > size(needed)").select(F.col("tokens").alias("needed"))
-    return saved(rules.join(narrower, "needed", "left_anti"))
+    return saved(_shortest(saved(measured.where(F.col("confidence") >= enough))))
 
 
 def judge_urls(
@@ -132,8 +133,12 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _candidates(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The short token sets that ``least`` unwanted URLs share, each with its rarest token."""
+def _candidates(examples: DataFrame, least: int, enough: float, mining: Mining) -> DataFrame:
+    """Short token sets, each with its rarest token. Every rule is among them.
+
+    A set that ``least`` unwanted URLs share is either in more than ``allowance`` long baskets, or
+    in all the more short ones, so one of the two searches finds it (Savasere et al., 1995).
+    """
     spark = examples.sparkSession
     postings = examples.select(
         F.xxhash64("url").alias("example"), "unwanted", F.explode("tokens").alias("token")
@@ -145,21 +150,56 @@ def _candidates(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
     if frequent.isEmpty():
         return no_rows(spark, StructType.fromDDL(MINED_RULES)).select("needed", "anchor")
 
-    telling = F.struct((F.col("hits") / F.col("urls")).alias("confidence"), "token")
-    ranked = F.sort_array(F.collect_list(telling), asc=False)["token"]
     known = lookup_code(postings.where("unwanted"), frequent, "token").where("hits IS NOT NULL")
-    baskets = saved(
-        known.groupBy("example").agg(F.slice(ranked, 1, mining.basket_tokens).alias("items"))
-    )
-    growth = FPGrowth(
-        minSupport=(least - 0.5) / baskets.count(), numPartitions=shuffle_partitions(spark)
-    )
-    sets = growth.fit(baskets).freqItemsets.where(F.size("items") <= mining.max_rule_tokens)
-    members = sets.select(F.sort_array("items").alias("needed"), F.explode("items").alias("token"))
+    weak = F.when(F.col("hits") / F.col("urls") < enough, F.col("token"))
+    contents = F.collect_set("token").alias("items"), F.collect_set(weak).alias("weak")
+    baskets = saved(known.groupBy("example").agg(*contents))
+    is_long = F.size("items") > mining.basket_tokens
+    n_long, n_short = baskets.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    allowance = min(n_long, least // 2)
+
+    found = []
+    if n_short >= least - allowance:
+        share = (least - allowance - 0.5) / n_short
+        growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(spark))
+        sets = growth.fit(baskets.where(~is_long)).freqItemsets
+        short_sets = sets.where(F.size("items") <= mining.max_rule_tokens)
+        found.append(short_sets.select(F.sort_array("items").alias("needed")))
+    if n_long > allowance:
+        found.extend(_level_by_level(baskets.where(is_long), allowance + 1, mining.max_rule_tokens))
+
+    members = reduce(DataFrame.union, found).withColumn("token", F.explode("needed"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     return saved(lookup_code(saved(members), frequent, "token").groupBy("needed").agg(rarest))
 
 
+def _level_by_level(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The sorted sets of one, two and more tokens that ``least`` baskets share.
+
+    Only ``weak`` tokens are combined. Any other is a rule by itself, which more would only narrow.
+    """
+    growing = baskets.select(F.array().cast("array<string>").alias("needed"), "items", "weak")
+    later = F.filter("weak", lambda token: token > F.col("token"))
+    for _ in range(max_tokens):
+        longer = growing.withColumn("token", F.explode("items")).select(
+            F.array_append("needed", F.col("token")).alias("needed"),
+            F.when(F.array_contains("weak", F.col("token")), later).alias("weak"),
+        )
+        sets = saved(longer.groupBy("needed").count().where(F.col("count") >= least).drop("count"))
+        yield sets
+        growing = lookup(longer, sets, "needed", "left_semi").withColumn("items", F.col("weak"))
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules of whose tokens no part is a rule too."""
+    choices = F.explode(F.expr("sequence(1, shiftleft(1, size(needed)) - 2)"))
+    part = F.filter("needed", lambda _, place: F.bit_get("choice", place) == 1)
+    parts = rules.where("size(needed) > 1").withColumn("choice", choices)
+    wider = rules.select(F.col("needed").alias("part"))
+    narrower = lookup(parts.select("needed", part.alias("part")), wider, "part", "left_semi")
+    return rules.join(narrower, "needed", "left_anti")
+
+
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose ``needed`` tokens are all among its ``tokens``."""
     probes = rows.withColumn("anchor", F.explode("tokens"))

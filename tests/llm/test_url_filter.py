@@ -1,7 +1,13 @@
 """Listed and mined URL rules. All addresses are made up."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
+import pytest
+
 from stallbook.llm.queries import URL_POLICY
-from stallbook.llm.url_filter import MINED_RULES, judge_urls, mine_rules
+from stallbook.llm.url_filter import MINED_RULES, Mining, judge_urls, mine_rules
 from tests.llm.corpus import CLASHING_NAMES, prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -68,7 +74,32 @@ def test_mined_rules_are_the_shortest_frequent_and_confident_combinations(spark)
 def test_frequent_url_of_many_tokens_does_not_list_all_their_subsets(spark):
     path = prose(1, 60).replace(" ", "/")
     rows = [(f"http://a.test/{path if n % 3 == 0 else 'fine'}/{n}", n % 3 == 0) for n in range(30)]
-    assert [len(rule.needed) for rule in mine_rules(labelled(spark, rows)).collect()] == [1] * 10
+    expected = [([f"path:{word}"],) for word in set(path.split("/"))]
+    assert_same_rows(rows_of(mine_rules(labelled(spark, rows)), "needed"), expected)
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 6, 12])
+def test_rules_equal_brute_force_however_long_the_urls_are(spark, basket_tokens):
+    chance = random.Random(8)
+    baskets = [sorted(chance.sample("abcdefghijkl", chance.randint(1, 9))) for _ in range(160)]
+    verdicts = [any({*bad} <= {*basket} for bad in ("a", "bc", "def")) for basket in baskets]
+    urls, hits = Counter(), Counter()
+    for basket, unwanted in zip(baskets, verdicts):
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(basket, size)]
+        urls.update(subsets)
+        hits.update(subsets * unwanted)
+    rules = [rule for rule in hits if hits[rule] >= 12 and hits[rule] / urls[rule] >= 0.9]
+    expected = [
+        ([f"path:{token}" for token in rule], hits[rule] / len(baskets), hits[rule] / urls[rule])
+        for rule in rules
+        if not any({*other} < {*rule} for other in rules)
+    ]
+    assert {len(needed) for needed, _, _ in expected} == {1, 2, 3}
+
+    addresses = [f"http://{n}/{'/'.join(basket)}" for n, basket in enumerate(baskets)]
+    mining = Mining(min_urls=12, min_lift=1, basket_tokens=basket_tokens)
+    mined = mine_rules(labelled(spark, zip(addresses, verdicts)), mining)
+    assert_same_rows(rows_of(mined, "needed", "support", "confidence"), expected)
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
