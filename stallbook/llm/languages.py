@@ -16,6 +16,15 @@ LANGUAGE_PRIOR = 1.0
 COMMON_PRIOR = 0.5
 
 
+class Evidence(NamedTuple):
+    """Parallel arrays: how many texts of a language and label got a logit, unseen in training."""
+
+    languages: np.ndarray
+    logits: np.ndarray
+    labels: np.ndarray
+    counts: np.ndarray
+
+
 class Calibration(NamedTuple):
     """The languages' profiles, and the line that turns a logit into a probability in each."""
 
@@ -25,7 +34,7 @@ class Calibration(NamedTuple):
 
     def languages(self, profiles: np.ndarray) -> np.ndarray:
         """The number of the nearest language for each of the ``word_profiles``."""
-        return (profiles @ self.centres.T).argmax(axis=1)
+        return nearest_languages(profiles, self.centres)
 
     def probabilities(self, logits: np.ndarray, languages: np.ndarray) -> np.ndarray:
         """The calibrated probability of label 1."""
@@ -43,18 +52,21 @@ def word_profiles(texts: list[np.ndarray]) -> np.ndarray:
     return _unit(counts - counts.mean(axis=1, keepdims=True))
 
 
-def calibrate(
-    profiles: np.ndarray, logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, clusters: int
-) -> Calibration:
+def nearest_languages(profiles: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each of the ``word_profiles``, the number of the nearest of the ``language_centres``."""
+    return (profiles @ centres.T).argmax(axis=1)
+
+
+def calibrate(centres: np.ndarray, evidence: Evidence) -> Calibration:
     """Platt scaling of held-out logits, with one slope and an intercept for each language.
 
     As in Platt's paper, few examples do not count as certainty. Where the labels are cleanly
     separated the threshold thus falls into the gap, which leaves room for longer texts.
     """
-    doubt = 1 / (np.bincount(labels, minlength=2) + 2)
+    languages, logits, labels, weights = evidence
+    doubt = 1 / (np.bincount(labels, weights, minlength=2) + 2)
     labels = np.where(labels == 1, 1 - doubt[1], doubt[0])
-    centres = _cluster(profiles, clusters)
-    member = np.eye(len(centres))[(profiles @ centres.T).argmax(axis=1)]
+    member = np.eye(len(centres))[languages]
     inputs = np.column_stack([logits, np.ones(len(logits)), member])
     prior = np.array([COMMON_PRIOR, COMMON_PRIOR] + [LANGUAGE_PRIOR] * len(centres))
     unchanged = np.eye(len(prior))[0]
@@ -75,7 +87,7 @@ def calibrate(
     return Calibration(centres, float(line[0]), line[1] + line[2:])
 
 
-def _cluster(profiles: np.ndarray, clusters: int) -> np.ndarray:
+def language_centres(profiles: np.ndarray, clusters: int) -> np.ndarray:
     """Spherical k-means. Each start is the text that most improves the fit of the earlier ones."""
     if not len(profiles):
         return np.zeros((1, PROFILE_BINS), np.float32)

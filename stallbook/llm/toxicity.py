@@ -1,9 +1,10 @@
 """Toxicity scores from a convolutional classifier, calibrated by language.
 
 The network (see ``text_cnn``) is fitted on a bounded sample of labelled documents. It is surer in
-languages with many examples, so its logits are calibrated for each language on examples that it
-has not seen (see ``languages``). One cut on the resulting probability is then a different
-threshold on the logit in every language. A score depends on the text alone, even for the language.
+languages with many examples, so its logits are calibrated for each language (see ``languages``).
+That uses every labelled document: those in the sample by cross-validation, and all others through
+a histogram that Spark counts. One cut on the resulting probability is then a different threshold
+on the logit in every language. A score depends on the text alone, even for the language.
 
 The model has a fixed size of about 17 MB. It is broadcast, and scoring needs no shuffle.
 """
@@ -18,19 +19,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
-from stallbook.llm.batches import text_blocks
-from stallbook.llm.languages import Calibration, calibrate, word_profiles
+from stallbook.llm.batches import map_blocks, text_blocks
+from stallbook.llm.bloom import BloomFilter
+from stallbook.llm.languages import (
+    Calibration,
+    Evidence,
+    calibrate,
+    language_centres,
+    nearest_languages,
+    word_profiles,
+)
 from stallbook.llm.rows import id_of, saved, spare_name, text_of
 from stallbook.llm.text_cnn import BATCH_TEXTS, TextCnn, embedding_rows, train
 from stallbook.llm.words import Words
+from stallbook.operators.joins import lookup
 
 THRESHOLD = 0.3
 FOLDS = 3
+# Max pooling bounds the logits, so their histogram in such steps does not grow with the corpus.
+LOGIT_STEP = 1 / 64
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the sample, and how many clusters of languages are told apart.
+    """The bounds of the network's sample, and how many clusters of languages are told apart.
 
     At most ``max_per_label`` documents of each label are drawn, by hash. They are used whole, in
     the order of their texts' hashes, as far as ``max_bytes`` go.
@@ -77,12 +89,16 @@ def fit_toxicity(
     sample = _sample(texts, known, training)
     rows = [each for block in _blocks(sample) for each in embedding_rows(Words(block))]
     toxic = sample["label"].to_numpy()
-    totals = dict(known.groupBy("label").count().collect())
-    shares = np.array([totals.get(0, 0), totals.get(1, 0)]) / max(sum(totals.values()), 1)
-    weights = shares[toxic] * len(toxic) / np.bincount(toxic)[toxic]
-    held_out = _held_out_logits(rows, toxic)
-    calibration = calibrate(word_profiles(rows), held_out, toxic, weights, training.languages)
-    return ToxicityModel(train(rows, toxic), calibration)
+    profiles = word_profiles(rows)
+    network, centres = train(rows, toxic), language_centres(profiles, training.languages)
+    languages = nearest_languages(profiles, centres)
+    inside = Evidence(languages, _held_out_logits(rows, toxic), toxic, np.ones(len(rows)))
+
+    learned = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["hash"])))
+    others = texts.withColumn("hash", F.xxhash64("text")).join(learned, "hash", "left_anti")
+    outside = _logit_histogram(others, known, network, centres)
+    evidence = Evidence(*map(np.concatenate, zip(inside, outside)))
+    return ToxicityModel(network, calibrate(centres, evidence))
 
 
 def score_toxicity(
@@ -118,11 +134,34 @@ def _sample(texts: DataFrame, known: DataFrame, training: Training) -> pa.Table:
     drawn = texts.join(F.broadcast(clean.union(toxic)), "id")
     distinct = drawn.groupBy("text").agg(F.max("label").alias("label"))
     size = F.octet_length("text")
-    running = F.sum(size).over(Window.orderBy(F.xxhash64("text")))
-    ranked = distinct.where(size <= training.max_bytes).withColumn("bytes", running)
+    fitting = distinct.where(size <= training.max_bytes).withColumn("hash", F.xxhash64("text"))
+    ranked = fitting.withColumn("bytes", F.sum(size).over(Window.orderBy("hash")))
     return ranked.where(F.col("bytes") <= training.max_bytes).toArrow()
 
 
+def _logit_histogram(
+    texts: DataFrame, known: DataFrame, network: TextCnn, centres: np.ndarray
+) -> Evidence:
+    """Count the distinct labelled texts. They are judged where they are read, and not shuffled."""
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(network), centres))
+
+    def judge(block: pa.RecordBatch) -> Iterator[list]:
+        weights, profiles = shared.value
+        rows = embedding_rows(Words(block["text"].to_pylist()))
+        steps = np.rint(TextCnn(*weights).logits(rows) / LOGIT_STEP).astype(np.int64)
+        yield [block["id"], block["hash"], nearest_languages(word_profiles(rows), profiles), steps]
+
+    likely, _ = BloomFilter.of(known, F.xxhash64("id")).split(texts, F.xxhash64("id"))
+    judged = saved(map_blocks(likely, judge, "id long, hash long, language long, step long"))
+    labelled = lookup(judged, known, "id", "inner")
+    bins = "language", "step", "label"
+    distinct = labelled.groupBy("hash").agg(*(F.max(name).alias(name) for name in bins))
+    counted = distinct.groupBy(*bins).count().toArrow().sort_by([(by, "ascending") for by in bins])
+    shared.unpersist()
+    languages, steps, labels, counts = (values.to_numpy() for values in counted.columns)
+    return Evidence(languages, steps * LOGIT_STEP, labels, counts)
+
+
 def _blocks(texts: pa.Table) -> Iterator[list[str]]:
     return (block["text"].to_pylist() for block in text_blocks(texts.to_batches()))
 

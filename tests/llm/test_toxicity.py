@@ -4,10 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.llm import text_cnn
-from stallbook.llm.languages import calibrate, word_profiles
+from stallbook.llm import text_cnn, toxicity
+from stallbook.llm.languages import (
+    Evidence,
+    calibrate,
+    language_centres,
+    nearest_languages,
+    word_profiles,
+)
 from stallbook.llm.queries import read_table, toxicity_scores
-from stallbook.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from stallbook.llm.toxicity import THRESHOLD, Training, drop_toxic, fit_toxicity, score_toxicity
 from stallbook.llm.words import Words
 from tests.llm.corpus import documents, kept_documents, odd_documents, prose, table
 from tests.support import assert_same_rows, rows_of
@@ -60,6 +66,22 @@ def test_without_labels_nothing_is_rejected(spark):
     assert score_toxicity(documents(spark, []), blank).isEmpty()
 
 
+@pytest.mark.parametrize("training", [Training(max_per_label=10), Training(max_bytes=4000)])
+def test_thresholds_rest_on_every_labelled_text_once(spark, monkeypatch, training):
+    texts = [(n, f"{prose(n, 40)} {insult(n) if n % 5 == 0 else ''}") for n in range(200)]
+    copies = [(1000 + n, text) for n, text in texts[:50]] + texts[:50]
+    known = [(n, int(n % 5 == 0)) for n, _ in texts[:150] + copies]
+    given = []
+
+    def recording(centres, evidence):
+        given.append(evidence)
+        return calibrate(centres, evidence)
+
+    monkeypatch.setattr(toxicity, "calibrate", recording)
+    fit_toxicity(documents(spark, texts + copies + odd_documents()), labels(spark, known), training)
+    assert np.bincount(given[0].labels, given[0].counts).tolist() == [120, 30]
+
+
 def test_gradients_match_finite_differences():
     texts, toxic = rows_for([prose(n, 9) for n in range(4)]), np.array([0, 1, 1, 0])
     random = np.random.default_rng(1)
@@ -84,8 +106,9 @@ def test_language_with_weaker_logits_gets_a_lower_threshold():
     frequent, toxic = ["the of and " * 9, "der die und " * 9], np.arange(400) // 2 % 2
     profiles = word_profiles(rows_for([frequent[n % 2] + prose(n, 20) for n in range(400)]))
     logits = 4.0 * toxic - 5 * (np.arange(400) % 2)
-    calibration = calibrate(profiles, logits, toxic, np.ones(400), clusters=2)
-    languages = calibration.languages(profiles)
+    centres = language_centres(profiles, clusters=2)
+    languages = nearest_languages(profiles, centres)
+    calibration = calibrate(centres, Evidence(languages, logits, toxic, np.ones(400)))
     first, second = calibration.thresholds(THRESHOLD)[languages[:2]]
     assert 0 < first < 4 and -5 < second < -1
     assert np.array_equal(calibration.probabilities(logits, languages) >= THRESHOLD, toxic == 1)
