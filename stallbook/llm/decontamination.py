@@ -6,24 +6,27 @@ Hits that put the same item at the same place of a document form a match. It cou
 are consistent: where the item repeats a value the document repeats one too, and the reverse.
 
 Case and punctuation are ignored. An item shorter than a window must match whole, and one shorter
-than ``min_tokens`` is no evidence and is ignored, like a null one. A window that several items
-share is credited to the one with the smallest id. A verdict depends on the row's text alone, so
-null ids and repeated rows need no care. A null text is clean, and so is everything if the
-benchmark is empty.
+than ``min_tokens`` is no evidence and is ignored, like a null one. A hit is checked against
+every item that has its window. Items with the same template and the same pattern of repeated values
+have one ``shape`` and are checked together. A verdict depends on the row's text alone, so null ids
+and repeated rows need no care. A null text is clean, and so is everything if the benchmark is
+empty.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from stallbook.llm.batches import map_blocks
 from stallbook.llm.bloom import MAX_WORDS, BloomFilter, may_hold
 from stallbook.llm.rows import id_of, row_key, saved, spare_name, text_of
-from stallbook.llm.templates import templates
+from stallbook.llm.templates import Template, templates
 from stallbook.operators.joins import lookup
 from stallbook.operators.salting import hot_keys
 
@@ -53,8 +56,8 @@ def contamination(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` found and ``n_changed_slots``.
 
-    The last is the most values that one match replaced; 0 for a plain copy. ``benchmark`` has the
-    columns ``item_id`` and ``text``. Other columns are ignored.
+    The last is the most values that one match replaced; 0 if all are plain copies. ``benchmark``
+    has the columns ``item_id`` and ``text``. Other columns are ignored.
     """
     matches = benchmark_matches(docs, benchmark, matching, id_column, text_column)
     leaks = matches.groupBy("key").agg(
@@ -78,7 +81,7 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows without a match, with all their columns. Hardly any of them is shuffled."""
-    matches = benchmark_matches(docs, benchmark, matching, id_column, text_column)
+    matches = _shape_matches(docs, benchmark, matching, id_column, text_column)
     key = spare_name(docs, "key")
     leaks = saved(matches.select(F.col("key").alias(key)).distinct())
     keyed = docs.withColumn(key, row_key(id_column, text_column))
@@ -98,6 +101,17 @@ def benchmark_matches(
 
     ``shift`` is the document's token at which the item would begin, in the given ``reading``.
     """
+    matches = _shape_matches(docs, benchmark, matching, id_column, text_column)
+    credited = lookup(matches, saved(_shape_members(benchmark)), "shape", "inner")
+    changed = F.filter("pairs", lambda p: F.get("item_values", p["item_slots"]) != p["slots"])
+    counted = credited.withColumn("n_changed_slots", F.size(changed))
+    return counted.select("key", "item_id", "reading", "shift", "consistency", "n_changed_slots")
+
+
+def _shape_matches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, id_column: str, text_column: str
+) -> DataFrame:
+    """Each consistent match of a shape, with its ``pairs`` of slot number and document's value."""
     items = saved(_item_windows(benchmark, matching))
     texts = docs.select(
         row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text")
@@ -105,24 +119,50 @@ def benchmark_matches(
     hits = lookup(saved(_likely_windows(texts, items)), items, "window", "inner")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    aligned = hits.groupBy("key", "item_id", "reading", shift).agg(pairs.alias("pairs"))
+    aligned = hits.groupBy("key", "shape", "reading", shift).agg(pairs.alias("pairs"))
 
     def distinct(side: str) -> Column:
         return F.size(F.array_distinct(f"pairs.{side}"))
 
     consistency = F.try_divide(F.least(distinct("item_slots"), distinct("slots")), F.size("pairs"))
-    changed = F.size(F.filter("pairs", lambda pair: pair["item_slots"] != pair["slots"]))
-    judged = aligned.withColumns(
-        {"consistency": F.coalesce(consistency, F.lit(1.0)), "n_changed_slots": changed}
-    )
-    return judged.where(F.col("consistency") >= matching.min_consistency).drop("pairs")
+    judged = aligned.withColumn("consistency", F.coalesce(consistency, F.lit(1.0)))
+    return judged.where(F.col("consistency") >= matching.min_consistency)
+
+
+def _shapes(template: Template) -> tuple[pa.Array, Template, list[list[int]]]:
+    """Each text's shape, the template with numbered slots, and the values the numbers stand for."""
+    numbers, shapes, values = np.zeros(len(template.values), np.int64), [], []
+    worded = np.flatnonzero(np.diff(template.offsets))
+    wholes = np.zeros(len(template.offsets) - 1, np.uint64)
+    wholes[worded] = template.rolling.spans(template.offsets[worded], template.offsets[worded + 1])
+    for whole, (first, end) in zip(wholes.tolist(), pairwise(template.offsets)):
+        slots, seen = first + np.flatnonzero(template.is_slot[first:end]), {}
+        filling = template.values[slots].view(np.int64).tolist()
+        numbers[slots] = [seen.setdefault(value, len(seen)) for value in filling]
+        shapes.append(xxh3_64_digest(numbers[first:end].tobytes(), seed=whole))
+        values.append(list(seen))
+    return pa.array(shapes, pa.binary()), template._replace(values=numbers), values
+
+
+def _shape_members(benchmark: DataFrame) -> DataFrame:
+    """Each item under its shape in every reading, with the distinct values of its slots."""
+
+    def classify(block: pa.RecordBatch) -> Iterator[list]:
+        for template in templates(block["text"].to_pylist()):
+            shapes, _, values = _shapes(template)
+            yield [shapes, block["item_id"], values]
+
+    items = benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text"))
+    members = map_blocks(items, classify, "shape binary, item_id long, item_values array<long>")
+    return members.distinct()
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct window that is at least half literal, once for each pattern of its slots."""
+    """Each shape's windows that are at least half literal, with the numbers of their slots."""
 
     def cut(block: pa.RecordBatch) -> Iterator[list]:
         for template in templates(block["text"].to_pylist()):
+            shapes, numbered, _ = _shapes(template)
             places = np.arange(template.offsets[-1])
             items = template.texts_at(places)
             firsts, ends = template.offsets[items], template.offsets[items + 1]
@@ -133,22 +173,18 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
                     template.rolling.spans(starts, starts + width).view(np.int64),
                     np.full(len(starts), template.reading),
                     widths[starts],
-                    block["item_id"].take(items[starts]),
+                    shapes.take(items[starts]),
                     starts - firsts[starts],
-                    template.slots(starts, width),
+                    numbered.slots(starts, width),
                 ]
 
     windows = map_blocks(
-        benchmark.select(id_of("item_id").alias("item_id"), text_of("text").alias("text")),
+        benchmark.select(text_of("text").alias("text")),
         cut,
-        "window long, reading long, width long, item_id long, item_place long,"
+        "window long, reading long, width long, shape binary, item_place long,"
         " item_slots array<long>",
     ).where("2 * size(item_slots) <= width")
-    pattern = F.transform("item_slots", lambda value: F.array_position("item_slots", value))
-    first = F.min(F.struct("item_id", "item_place", "item_slots")).alias("first")
-    same = "window", "reading", "width"
-    distinct = windows.withColumn("pattern", pattern).groupBy(*same, "pattern")
-    return distinct.agg(first).select(*same, "first.*")
+    return windows.distinct()
 
 
 def _likely_windows(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -62,6 +62,28 @@ def test_leaks_are_dropped_by_their_text_even_under_a_shared_or_null_id(spark):
     assert_same_rows(kept_documents(kept), CLEAN_ROWS)
 
 
+def test_hit_is_checked_against_every_item_of_its_template(spark):
+    sale = "sells {} pens and {} books"
+    shop = f"a shop {sale} on the first morning and then {sale}"
+    values = {1: (4, 6, 4, 6), 2: (3, 5, 7, 9), 3: (11, 12, 13, 8)}
+    items = benchmark(spark, [(n, shop.format(*slots)) for n, slots in values.items()])
+    rows = [
+        (1, shop.format(11, 12, 13, 14)),
+        (2, shop.format(4, 6, 4, 6)),
+        (3, shop.format(2, 2, 2, 2)),
+    ]
+    expected = [(1, True, [2, 3], 4), (2, True, [1], 0), (3, False, [], 0)]
+    assert_same_rows(rows_of(contamination(documents(spark, rows), items)), expected)
+    assert_same_rows(kept_documents(drop_contaminated(documents(spark, rows), items)), rows[2:])
+
+
+def test_passage_of_several_items_is_credited_to_all(spark):
+    passage = prose(1, 12)
+    items = benchmark(spark, [(1, f"{passage} {prose(2, 5)}"), (2, f"{prose(3, 5)} {passage}")])
+    found = contamination(documents(spark, [(1, passage)]), items)
+    assert rows_of(found) == [(1, True, [1, 2], 0)]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     found = contamination(documents(spark, [(1, ITEM), (2, None)]), benchmark(spark, []))
