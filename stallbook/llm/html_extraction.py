@@ -6,39 +6,53 @@ with all partners are deleted. That needs no hint in the markup. Two rules keep
 content: another version of the same page is no partner, and text that the page declares to be its
 article stays even if a neighbour quotes it.
 
+Adjacent copies and versions form a run, for which its first page stands as a partner. A page looks
+at the runs around its own, and further out until it has its partners or the host ends. That search
+moves only outlines, in which a line is a 64-bit hash.
+
 Differencing cannot see an advert or a comment that is on one page only. So lines that the markup
 sets apart, or that lie outside the element that holds the article, are deleted afterwards.
 """
 
-from collections import deque
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, groupby, islice, repeat
+from array import array
+from collections.abc import Iterator
+from functools import reduce
+from itertools import accumulate, groupby
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from stallbook.functions.columns import column
 from stallbook.llm.alignment import shared_lines
-from stallbook.llm.batches import map_rows
+from stallbook.llm.batches import arrow_schema, map_rows, offsets_of
 from stallbook.llm.html_lines import MAIN, UNMARKED, Layout, read_layout
 from stallbook.llm.neighbours import RANGE_ROWS, with_neighbours
-from stallbook.llm.rows import id_of, text_of
+from stallbook.llm.rows import id_of, saved, text_of
 from stallbook.llm.url_filter import url_host, url_path
+from stallbook.operators.joins import lookup, lookup_code
+from stallbook.session import shuffle_partitions
 
 PARTNERS = 2
 # A page with the same title that holds this share of a page's text is a version of it.
 VERSION_SHARE = 0.8
+# How many times further each step of the search for partners reaches than the one before.
+WIDENING = 4
+
+_OUTLINES = "key binary, host string, path string, title binary, lines binary, weights binary"
 
 
-class _Page(NamedTuple):
-    page_id: int | None
-    url: str | None
+class _Outline(NamedTuple):
+    """A page's path, the hashes of its title and lines, and each line's characters of prose."""
+
     path: str
-    copies: int
-    layout: Layout
+    title: bytes
+    lines: bytes
+    weights: bytes
 
 
 def extract_main_text(
@@ -68,41 +82,130 @@ def extract_main_text(
     )
     content = F.xxhash64("url", F.isnull("url"), "html")
     key = F.concat_ws("\0", "host", "path", "page_id", content).cast("binary")
-    ordered = with_neighbours(located.withColumn("key", key), PARTNERS, range_rows)
+    keyed = located.withColumn("key", key)
+    hosted = keyed.where("host != ''").select("key", "host", "path", "html")
+    outlines = saved(map_rows(hosted, _outline, _OUTLINES).distinct())
+    differenced = lookup(keyed, _template_lines(_in_runs(outlines, range_rows)), "key")
     return map_rows(
-        ordered.select("range", "host", "page_id", "url", "path", "at_home", "html"),
+        differenced.select("page_id", "url", "html", "shared"),
         _extract,
         "page_id long, url string, text string, n_shared_lines int, n_marked_lines int",
     )
 
 
-def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (_, host), site in groupby(rows, itemgetter(0, 1)):
-        window = deque([None] * PARTNERS * 2, 2 * PARTNERS + 1)
-        for arrived in chain(_read(site), [None] * PARTNERS):
-            window.append(arrived)
-            if (page := window[PARTNERS]) and page.copies:
-                around = [other for other in window if host and other and other is not page]
-                yield from repeat((page.page_id, page.url, *_main_text(page, around)), page.copies)
+def _outline(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for key, host, path, html in rows:
+        layout = read_layout(html)
+        _, prose = _prose(layout)
+        title = xxh3_64_digest(layout.title.encode()) if layout.title else b""
+        lines = b"".join(xxh3_64_digest(line.text.encode()) for line in layout.lines)
+        weights = (len(line.text) * (place in prose) for place, line in enumerate(layout.lines))
+        yield key, host, path, title, lines, array("I", weights).tobytes()
+
+
+def _in_runs(outlines: DataFrame, range_rows: int) -> DataFrame:
+    """Add each outline's ``run``, numbered in the order of the keys, and whether it ``leads``."""
+
+    def number(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for part, members in groupby(rows, itemgetter(0)):
+            run = 0
+            for host, site in groupby(members, itemgetter(1)):
+                before = None
+                for _, _, key, at_home, *fields in site:
+                    page = _Outline(*fields)
+                    if at_home:
+                        leads = before is None or not _are_versions(page, before)
+                        run += leads
+                        yield key, host, *page, part, run, leads
+                    before = page
+
+    ordered = with_neighbours(outlines, 1, range_rows)
+    rows = ordered.select("range", "host", "key", "at_home", *_Outline._fields)
+    numbered = saved(map_rows(rows, number, f"{_OUTLINES}, range int, run long, leads boolean"))
+    counts = dict(sorted(numbered.groupBy("range").agg(F.max("run")).collect()))
+    earlier = pa.table(
+        [list(counts), offsets_of(list(counts.values()))[:-1]],
+        schema=arrow_schema("range int, earlier long"),
+    )
+    placed = lookup_code(numbered, saved(outlines.sparkSession.createDataFrame(earlier)), "range")
+    return placed.withColumn("run", F.col("run") + F.col("earlier")).drop("range", "earlier")
+
+
+def _template_lines(runs: DataFrame) -> DataFrame:
+    """By ``key``, the places of the lines that a page has ``shared`` with all its partners."""
+    theirs = [F.col(name).alias(f"their_{name}") for name in ("host", *_Outline._fields)]
+    leaders = runs.where("leads").select(F.col("run").alias("their_run"), *theirs)
+    steps, seen, reach = [], 0, PARTNERS
+    seeking = runs.withColumn("missing", F.lit(PARTNERS))
+    while True:
+        steps.append(saved(_partners(seeking, leaders, seen, reach)))
+        lacking = steps[-1].where("missing > 0 AND goes_on").select("key", "missing")
+        if lacking.isEmpty():
+            break
+        seeking, seen, reach = saved(runs.join(lacking, "key")), reach, reach * WIDENING
+
+    found = reduce(DataFrame.union, steps).select("key", F.explode("alignments").alias("places"))
+    each = found.groupBy("key").agg(F.collect_list("places").alias("alignments"))
+    shared = F.aggregate("alignments", F.col("alignments")[0], lambda a, b: F.array_intersect(a, b))
+    return saved(each.select("key", shared.alias("shared")).where("size(shared) > 0"))
+
+
+def _partners(seeking: DataFrame, leaders: DataFrame, seen: int, reach: int) -> DataFrame:
+    """Each page's ``alignments`` with the partners over ``seen`` and up to ``reach`` runs away.
+
+    Those nearest by path are taken. ``missing`` is how many the page still lacks, and ``goes_on``
+    whether its host extends that far. A page without prose can have no partner and is left out.
+    """
+
+    def align(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, missing, step, *fields in rows:
+            half = len(fields) // 2
+            page, other = _Outline(*fields[:half]), _Outline(*fields[half:])
+            if any(page.weights):
+                prefix = len(commonprefix([page.path, other.path]))
+                gap = abs(len(page.path) - len(other.path))
+                yield key, missing, -prefix, gap, step, _alignment(page, other)
+
+    steps = F.expr(f"concat(sequence({-reach}, {-seen - 1}), sequence({seen + 1}, {reach}))")
+    spread = seeking.repartition(shuffle_partitions(seeking.sparkSession), "key")
+    probes = spread.withColumn("step", F.explode(steps))
+    probes = probes.withColumn("their_run", F.col("run") + F.col("step"))
+    pairs = lookup(probes, leaders, "their_run", "inner").where("host = their_host")
+    both = [side + name for side in ("", "their_") for name in _Outline._fields]
+    aligned = map_rows(
+        pairs.select("key", "missing", "step", *both),
+        align,
+        "key binary, missing int, distance int, gap int, step long, places array<int>",
+    )
+    partner = F.when(F.isnotnull("places"), F.struct("distance", "gap", "step", "places"))
+    nearest = F.slice(F.sort_array(F.collect_list(partner)), 1, F.col("missing"))
+    chosen = aligned.groupBy("key", "missing").agg(
+        nearest["places"].alias("alignments"), (F.max(F.abs("step")) == reach).alias("goes_on")
+    )
+    return chosen.withColumn("missing", F.col("missing") - F.size("alignments"))
 
 
-def _read(site: Iterator[tuple]) -> Iterator[_Page]:
-    """Each distinct page once. ``copies`` is 0 for one that is here only as a neighbour."""
-    for (_, _, page_id, url, path, at_home, html), copies in groupby(site):
-        yield _Page(page_id, url, path, sum(at_home for _ in copies), read_layout(html))
+def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for page_id, url, html, shared in rows:
+        yield page_id, url, *_main_text(read_layout(html), set(shared or ()))
 
 
-def _main_text(page: _Page, around: Sequence[_Page]) -> tuple[str, int, int]:
-    lines = page.layout.lines
+def _prose(layout: Layout) -> tuple[int, set[int]]:
+    """The zone with the best claim to be the content, and its lines that are not only links."""
+    lines = layout.lines
     zone = max([UNMARKED, *(line.zone for line in lines)])
     prose = {place for place, line in enumerate(lines) if line.zone == zone and not line.only_links}
-    alignments = list(islice(_alignments(page, around, prose), PARTNERS))
-    shared = set.intersection(*alignments) if alignments else set()
+    return zone, prose
+
+
+def _main_text(layout: Layout, shared: set[int]) -> tuple[str, int, int]:
+    lines = layout.lines
+    zone, prose = _prose(layout)
     if zone >= MAIN:
         shared -= prose
         kept = {place for place, line in enumerate(lines) if line.zone == zone} - shared
     else:
-        kept = _in_container(page.layout, prose - shared)
+        kept = _in_container(layout, prose - shared)
     text = "\n".join(lines[place].text for place in sorted(kept))
     return text, len(shared), len(lines) - len(shared) - len(kept)
 
@@ -122,18 +225,14 @@ def _in_container(layout: Layout, places: set[int]) -> set[int]:
     return places.intersection(min(fitting, key=len, default=places))
 
 
-def _alignments(page: _Page, around: Sequence[_Page], content: set[int]) -> Iterator[set[int]]:
-    """The lines that the page shares with each partner, the nearest by path first."""
-
-    def distance(other: _Page) -> tuple[int, int]:
-        return -len(commonprefix([page.path, other.path])), abs(len(page.path) - len(other.path))
+def _alignment(page: _Outline, other: _Outline) -> list[int] | None:
+    """The places of the lines that the page shares with the other; None if that is its version."""
+    shared = shared_lines(array("Q", page.lines), array("Q", other.lines))
+    weights = array("I", page.weights)
+    share = VERSION_SHARE if page.title and page.title == other.title else 1
+    differs = sum(weights[place] for place in shared) < share * sum(weights)
+    return sorted(shared) if differs else None
 
-    def chars(places: set[int]) -> int:
-        return sum(len(ours[place]) for place in places)
 
-    ours, title = [line.text for line in page.layout.lines], page.layout.title
-    for other in sorted(around, key=distance):
-        shared = shared_lines(ours, [line.text for line in other.layout.lines])
-        share = VERSION_SHARE if title and title == other.layout.title else 1
-        if chars(shared & content) < share * chars(content):
-            yield shared
+def _are_versions(one: _Outline, other: _Outline) -> bool:
+    return _alignment(one, other) is None and _alignment(other, one) is None

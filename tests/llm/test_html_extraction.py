@@ -77,6 +77,32 @@ def test_lines_shared_with_the_nearest_pages_are_deleted_wherever_ranges_are_cut
         assert_same_rows(rows_of(found.drop("url")), expected)
 
 
+@pytest.mark.parametrize("range_rows", [7, 1000])
+def test_every_page_of_a_long_run_of_copies_or_versions_has_partners(spark, range_rows):
+    articles = {n: [prose(n, 12), prose(1000 + n, 60)] for n in range(100, 210)}
+    articles |= {n: articles[103] for n in range(103, 153)}
+    articles |= {n: [*articles[160], f"Seen {n} times"] for n in range(160, 210)}
+    rows = [
+        (n, f"http://a.test/news/{min(n, 160)}?v={n}", plain_page("a.test", blocks[0], *blocks))
+        for n, blocks in articles.items()
+    ]
+    found = extract_main_text(pages(spark, rows), range_rows=range_rows)
+    expected = [(n, "\n".join(blocks), 4, 0) for n, blocks in articles.items()]
+    assert_same_rows(rows_of(found.drop("url")), expected)
+
+
+def test_search_goes_past_different_pages_that_quote_all_of_a_page_but_not_past_the_host(spark):
+    quote = prose(1, 20)
+    articles = {n: [prose(n, 30)] + [quote] * (11 < n < 29) for n in range(10, 31)} | {20: [quote]}
+    rows = [
+        (n, f"http://a.test/{n}", plain_page("a.test", f"Title {n}", *blocks))
+        for n, blocks in articles.items()
+    ]
+    rows += [(n, f"http://b.test/{n}", plain_page("a.test", "Copy", "Text")) for n in (1, 2)]
+    found = extract_main_text(pages(spark, rows)).where("page_id IN (1, 2, 20)")
+    assert_same_rows(rows_of(found, "page_id", "n_shared_lines"), [(1, 0), (2, 0), (20, 4)])
+
+
 def test_markup_decides_where_differencing_cannot_and_odd_rows_stay(spark):
     article = "Fish & chips\nOne line, split <b> here!\nUnclosed\nTwice\nTwice\nLast"
     book = prose(1, 60_000)
