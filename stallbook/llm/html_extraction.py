@@ -4,7 +4,7 @@ Pages of one host that are close in path share a template. Each page is paired w
 nearest, its lines are aligned with theirs by longest common subsequence, and the lines shared
 with all partners are deleted. That needs no hint in the markup. Two rules keep it from deleting
 content: another version of the same page is no partner, and text that the page declares to be its
-article stays even if a neighbour quotes it.
+article stays even if a neighbour quotes it. A mere ``<main>`` declares no article.
 
 Adjacent copies and versions form a run, for which its first page stands as a partner. A page looks
 at the runs around its own, and further out until it has its partners or the host ends. That search
@@ -30,7 +30,7 @@ from xxhash import xxh3_64_digest
 from stallbook.functions.columns import column
 from stallbook.llm.alignment import shared_lines
 from stallbook.llm.batches import arrow_schema, map_rows, offsets_of
-from stallbook.llm.html_lines import MAIN, UNMARKED, Layout, read_layout
+from stallbook.llm.html_lines import ARTICLE, MAIN, UNMARKED, Layout, read_layout
 from stallbook.llm.neighbours import RANGE_ROWS, with_neighbours
 from stallbook.llm.rows import id_of, saved, text_of
 from stallbook.llm.url_filter import url_host, url_path
@@ -201,8 +201,9 @@ def _prose(layout: Layout) -> tuple[int, set[int]]:
 def _main_text(layout: Layout, shared: set[int]) -> tuple[str, int, int]:
     lines = layout.lines
     zone, prose = _prose(layout)
-    if zone >= MAIN:
+    if zone == ARTICLE:
         shared -= prose
+    if zone >= MAIN:
         kept = {place for place, line in enumerate(lines) if line.zone == zone} - shared
     else:
         kept = _in_container(layout, prose - shared)

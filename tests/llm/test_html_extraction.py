@@ -103,6 +103,17 @@ def test_search_goes_past_different_pages_that_quote_all_of_a_page_but_not_past_
     assert_same_rows(rows_of(found, "page_id", "n_shared_lines"), [(1, 0), (2, 0), (20, 4)])
 
 
+def test_notice_on_every_page_is_deleted_inside_main_and_stays_inside_an_article(spark):
+    notice = "Prices may change"
+    rows = [
+        (n, f"http://{tag}.test/{n}", f"<{tag}><p>{prose(n, 30)}<p>{notice}</{tag}>")
+        for n, tag in enumerate(["main"] * 3 + ["article"] * 3)
+    ]
+    expected = [(n, prose(n, 30), 1, 0) for n in range(3)]
+    expected += [(n, f"{prose(n, 30)}\n{notice}", 0, 0) for n in range(3, 6)]
+    assert_same_rows(rows_of(extract_main_text(pages(spark, rows)).drop("url")), expected)
+
+
 def test_markup_decides_where_differencing_cannot_and_odd_rows_stay(spark):
     article = "Fish & chips\nOne line, split <b> here!\nUnclosed\nTwice\nTwice\nLast"
     book = prose(1, 60_000)
