@@ -33,20 +33,19 @@ _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 class Mining:
     """Which token combinations become rules.
 
-    A rule has at most ``max_rule_tokens``. The unwanted URLs that it fits number at least
+    A rule has any number of tokens. The unwanted URLs that it fits number at least
     ``min_urls`` and make up ``min_support`` of all labelled ones. Their share among the labelled
     URLs that it fits is at least ``min_confidence``, and ``min_lift`` times the overall share.
 
     FP-growth lists every subset of a frequent set, however long. So a URL with more than
-    ``basket_tokens`` frequent tokens has its short subsets counted level by level instead. That
-    bounds the work and has no effect on the rules.
+    ``basket_tokens`` frequent tokens has its subsets counted level by level instead. That
+    saves work and has no effect on the rules.
     """
 
     min_support: float = 0.0005
     min_urls: int = 5
     min_confidence: float = 0.9
     min_lift: float = 1.2
-    max_rule_tokens: int = 3
     basket_tokens: int = 10
 
 
@@ -134,7 +133,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _candidates(examples: DataFrame, least: int, enough: float, mining: Mining) -> DataFrame:
-    """Short token sets, each with its rarest token. Every rule is among them.
+    """Token sets, each with its rarest token. Every rule is among them.
 
     A set that ``least`` unwanted URLs share is either in more than ``allowance`` long baskets, or
     in all the more short ones, so one of the two searches finds it (Savasere et al., 1995).
@@ -150,44 +149,67 @@ def _candidates(examples: DataFrame, least: int, enough: float, mining: Mining)
     if frequent.isEmpty():
         return no_rows(spark, StructType.fromDDL(MINED_RULES)).select("needed", "anchor")
 
-    known = lookup_code(postings.where("unwanted"), frequent, "token").where("hits IS NOT NULL")
-    weak = F.when(F.col("hits") / F.col("urls") < enough, F.col("token"))
-    contents = F.collect_set("token").alias("items"), F.collect_set(weak).alias("weak")
-    baskets = saved(known.groupBy("example").agg(*contents))
-    is_long = F.size("items") > mining.basket_tokens
-    n_long, n_short = baskets.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    known = lookup_code(postings, frequent, "token").where("hits IS NOT NULL")
+    baskets = saved(known.groupBy("example", "unwanted").agg(F.collect_set("token").alias("items")))
+    is_long = F.col("unwanted") & (F.size("items") > mining.basket_tokens)
+    is_short = F.col("unwanted") & ~is_long
+    n_long, n_short = baskets.agg(F.count_if(is_long), F.count_if(is_short)).first()
     allowance = min(n_long, least // 2)
 
     found = []
     if n_short >= least - allowance:
         share = (least - allowance - 0.5) / n_short
         growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(spark))
-        sets = growth.fit(baskets.where(~is_long)).freqItemsets
-        short_sets = sets.where(F.size("items") <= mining.max_rule_tokens)
-        found.append(short_sets.select(F.sort_array("items").alias("needed")))
+        sets = growth.fit(baskets.where(is_short)).freqItemsets
+        found.append(sets.select(F.sort_array("items").alias("needed")))
     if n_long > allowance:
-        found.extend(_level_by_level(baskets.where(is_long), allowance + 1, mining.max_rule_tokens))
+        marked = baskets.withColumn("is_long", is_long)
+        found.extend(_level_by_level(marked, least, allowance + 1, enough))
 
     members = reduce(DataFrame.union, found).withColumn("token", F.explode("needed"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     return saved(lookup_code(saved(members), frequent, "token").groupBy("needed").agg(rarest))
 
 
-def _level_by_level(baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
-    """The sorted sets of one, two and more tokens that ``least`` baskets share.
+def _level_by_level(
+    baskets: DataFrame, least: int, least_long: int, enough: float
+) -> Iterator[DataFrame]:
+    """Sorted sets in ``least`` unwanted baskets, ``least_long`` of them long, until none is left.
 
-    Only ``weak`` tokens are combined. Any other is a rule by itself, which more would only narrow.
+    A set grows only if a shortest rule could hold it. That rules out one that is a rule already,
+    and one with a token whose absence would let no further basket in.
     """
-    growing = baskets.select(F.array().cast("array<string>").alias("needed"), "items", "weak")
-    later = F.filter("weak", lambda token: token > F.col("token"))
-    for _ in range(max_tokens):
-        longer = growing.withColumn("token", F.explode("items")).select(
-            F.array_append("needed", F.col("token")).alias("needed"),
-            F.when(F.array_contains("weak", F.col("token")), later).alias("weak"),
+    counts = (
+        F.count("*").alias("urls"),
+        F.count_if("unwanted").alias("hits"),
+        F.count_if("is_long").alias("long_hits"),
+    )
+    is_frequent = (F.col("hits") >= least) & (F.col("long_hits") >= least_long)
+    later = F.filter("items", lambda token: token > F.col("token"))
+    growing, shorter = baskets.withColumn("stem", F.array().cast("array<string>")), None
+    while True:
+        longer = growing.withColumn("token", F.explode("items"))
+        longer = longer.withColumn("needed", F.array_append("stem", F.col("token")))
+        sets = saved(longer.groupBy("needed").agg(*counts).where(is_frequent))
+        if shorter is not None:
+            sets = saved(_narrowing(sets, shorter))
+        yield sets.select("needed")
+        shorter = sets.where(F.col("hits") / F.col("urls") < enough)
+        if shorter.isEmpty():
+            return
+        growing = lookup(longer, shorter.select("needed"), "needed", "left_semi").select(
+            "unwanted", "is_long", F.col("needed").alias("stem"), later.alias("items")
         )
-        sets = saved(longer.groupBy("needed").count().where(F.col("count") >= least).drop("count"))
-        yield sets
-        growing = lookup(longer, sets, "needed", "left_semi").withColumn("items", F.col("weak"))
+
+
+def _narrowing(sets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, without any one of their tokens, are among ``shorter`` and fit more URLs."""
+    each_part = F.transform("needed", lambda token: F.array_remove("needed", token))
+    parts = sets.withColumn("part", F.explode(each_part))
+    wider = shorter.select(F.col("needed").alias("part"), F.col("urls").alias("part_urls"))
+    narrowed = lookup(parts, wider, "part", "inner").where("urls < part_urls")
+    counted = narrowed.groupBy(*sets.columns).count()
+    return counted.where(F.col("count") == F.size("needed")).drop("count")
 
 
 def _shortest(rules: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def test_rules_equal_brute_force_however_long_the_urls_are(spark, basket_tokens)
     verdicts = [any({*bad} <= {*basket} for bad in ("a", "bc", "def")) for basket in baskets]
     urls, hits = Counter(), Counter()
     for basket, unwanted in zip(baskets, verdicts):
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(basket, size)]
+        subsets = [subset for size in range(1, 10) for subset in combinations(basket, size)]
         urls.update(subsets)
         hits.update(subsets * unwanted)
     rules = [rule for rule in hits if hits[rule] >= 12 and hits[rule] / urls[rule] >= 0.9]
@@ -102,6 +102,20 @@ def test_rules_equal_brute_force_however_long_the_urls_are(spark, basket_tokens)
     assert_same_rows(rows_of(mined, "needed", "support", "confidence"), expected)
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_rule_may_need_many_tokens(spark, basket_tokens):
+    paths = ["/".join(tokens) for size in (4, 5) for tokens in combinations("abcde", size)]
+    rows = [(f"http://{n}/{path}", path == "a/b/c/d/e") for path in paths for n in range(6)]
+    rules = mine_rules(labelled(spark, rows), Mining(basket_tokens=basket_tokens))
+    assert rows_of(rules, "needed", "confidence") == [([f"path:{token}" for token in "abcde"], 1.0)]
+
+
+def test_search_ends_on_many_tokens_that_both_labels_share(spark):
+    path = prose(1, 60).replace(" ", "/")
+    rows = [(f"http://a.test/{path}/{n}", n % 2 == 0) for n in range(20)]
+    assert mine_rules(labelled(spark, rows)).isEmpty()
+
+
 def test_empty_tables_give_no_rules_and_no_rows(spark):
     rules = mine_rules(labelled(spark, []))
     assert rules.isEmpty() and judge_urls(pages(spark, []), listed(spark, []), rules).isEmpty()
