@@ -11,8 +11,12 @@ every item that has its window. Items with the same template and the same patter
 have one ``shape`` and are checked together. A verdict depends on the row's text alone, so null ids
 and repeated rows need no care. A null text is clean, and so is everything if the benchmark is
 empty.
+
+A window that is mostly placeholders is no evidence by itself. An item that has only such windows
+must match by its whole template, and one without any literal word must match with its own values.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from stallbook.llm.batches import map_blocks
+from stallbook.llm.batches import map_blocks, offsets_of
 from stallbook.llm.bloom import MAX_WORDS, BloomFilter, may_hold
 from stallbook.llm.rows import id_of, row_key, saved, spare_name, text_of
 from stallbook.llm.templates import Template, templates
@@ -116,7 +120,7 @@ def _shape_matches(
     texts = docs.select(
         row_key(id_column, text_column).alias("key"), text_of(text_column).alias("text")
     )
-    hits = lookup(saved(_likely_windows(texts, items)), items, "window", "inner")
+    hits = lookup(saved(_likely_windows(texts, items, matching)), items, "window", "inner")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
     aligned = hits.groupBy("key", "shape", "reading", shift).agg(pairs.alias("pairs"))
@@ -157,57 +161,83 @@ def _shape_members(benchmark: DataFrame) -> DataFrame:
     return members.distinct()
 
 
+def _telling_spans(template: Template, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and widths of the half-literal windows, and of the whole texts that have none."""
+    offsets, lengths = template.offsets, np.diff(template.offsets)
+    literals = offsets_of(~template.is_slot)
+    places = np.arange(offsets[-1])
+    items = template.texts_at(places)
+    widths = np.minimum(lengths[items], matching.window_tokens)
+    starts = places[(widths >= matching.min_tokens) & (places + widths <= offsets[items + 1])]
+    starts = starts[2 * (literals[starts + widths[starts]] - literals[starts]) >= widths[starts]]
+    whole = (lengths >= matching.min_tokens) & (np.diff(literals[offsets]) > 0)
+    whole[items[starts]] = False
+    return np.append(starts, offsets[:-1][whole]), np.append(widths[starts], lengths[whole])
+
+
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each shape's windows that are at least half literal, with the numbers of their slots."""
+    """Each shape's ``_telling_spans`` as windows, with the numbers of their slots.
+
+    ``opening`` is the hash of a window's first ``window_tokens`` tokens.
+    """
 
     def cut(block: pa.RecordBatch) -> Iterator[list]:
         for template in templates(block["text"].to_pylist()):
             shapes, numbered, _ = _shapes(template)
-            places = np.arange(template.offsets[-1])
-            items = template.texts_at(places)
-            firsts, ends = template.offsets[items], template.offsets[items + 1]
-            widths = np.minimum(ends - firsts, matching.window_tokens)
-            for width in np.unique(widths[widths >= matching.min_tokens]):
-                starts = places[(widths == width) & (places + width <= ends)]
+            places, widths = _telling_spans(template, matching)
+            for width in np.unique(widths):
+                starts, opening = places[widths == width], min(width, matching.window_tokens)
+                items = template.texts_at(starts)
                 yield [
                     template.rolling.spans(starts, starts + width).view(np.int64),
+                    template.rolling.spans(starts, starts + opening).view(np.int64),
                     np.full(len(starts), template.reading),
-                    widths[starts],
-                    shapes.take(items[starts]),
-                    starts - firsts[starts],
+                    np.full(len(starts), width),
+                    shapes.take(items),
+                    starts - template.offsets[items],
                     numbered.slots(starts, width),
                 ]
 
     windows = map_blocks(
         benchmark.select(text_of("text").alias("text")),
         cut,
-        "window long, reading long, width long, shape binary, item_place long,"
+        "window long, opening long, reading long, width long, shape binary, item_place long,"
         " item_slots array<long>",
-    ).where("2 * size(item_slots) <= width")
+    )
     return windows.distinct()
 
 
-def _likely_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of the documents that pass a Bloom filter of the items' windows."""
+def _likely_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of the documents that pass a Bloom filter of the items' windows.
+
+    Long windows are tried only where their opening passes, so they cost no further scan.
+    """
     windows_by_width = dict(items.groupBy("width").count().collect())
+    widths_by_opening = defaultdict(list)
+    for width in windows_by_width:
+        widths_by_opening[min(width, matching.window_tokens)].append(width)
     size = min(FILTER_WORDS_PER_WINDOW * sum(windows_by_width.values()) + 1, MAX_WORDS)
-    bloom = BloomFilter.of(items, F.col("window"), size).to_array()
+    known = items.select(F.explode(F.array("window", "opening")).alias("hash"))
+    bloom = BloomFilter.of(known, F.col("hash"), size).to_array()
     shared = texts.sparkSession.sparkContext.broadcast(bloom)
 
     def probe(block: pa.RecordBatch) -> Iterator[list]:
         for template in templates(block["text"].to_pylist()):
-            for width in windows_by_width:
-                hashes = template.rolling.windows(width).view(np.int64)
-                starts = may_hold(shared.value, hashes)
-                starts = starts[template.texts_at(starts) == template.texts_at(starts + width - 1)]
-                if len(starts):
-                    rows = template.texts_at(starts)
-                    yield [
-                        block["key"].take(rows),
-                        hashes[starts],
-                        starts - template.offsets[rows],
-                        template.slots(starts, width),
-                    ]
+            for opening, widths in widths_by_opening.items():
+                opened = may_hold(shared.value, template.rolling.windows(opening).view(np.int64))
+                room = template.offsets[template.texts_at(opened) + 1] - opened
+                for width in widths:
+                    starts = opened[room >= width]
+                    hashes = template.rolling.spans(starts, starts + width).view(np.int64)
+                    likely = may_hold(shared.value, hashes)
+                    if len(starts := starts[likely]):
+                        rows = template.texts_at(starts)
+                        yield [
+                            block["key"].take(rows),
+                            hashes[likely],
+                            starts - template.offsets[rows],
+                            template.slots(starts, width),
+                        ]
 
     key = texts.schema["key"].dataType.simpleString()
     return map_blocks(texts, probe, f"key {key}, window long, place long, slots array<long>")

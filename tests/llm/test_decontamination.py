@@ -84,6 +84,26 @@ def test_passage_of_several_items_is_credited_to_all(spark):
     assert rows_of(found) == [(1, True, [1, 2], 0)]
 
 
+def test_item_of_mostly_slots_is_matched_by_its_whole_template(spark):
+    items = [
+        (1, "Convert 5 km to miles and 3 kg to pounds"),
+        (2, "add 1 kg 2 g and 3 kg 4 g and 5 kg 6 g"),
+        (3, "1 kg 2 g 3 mg"),
+    ]
+    cases = [
+        ("so Convert 8 km to miles and 9 kg to pounds please", [1], 2),
+        ("Convert 8 km to miles and 8 km to miles", [], 0),
+        ("add 11 kg 12 g and 13 kg 14 g and 15 kg 16 g", [2], 6),
+        ("add 11 kg 12 g and 13 kg 14 g", [], 0),
+        ("and 15 kg 16 g", [], 0),
+        ("1 kg 2 g 3 mg", [3], 0),
+        ("4 hours 5 minutes 6 seconds", [], 0),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)]).coalesce(1)
+    expected = [(n, bool(held), held, changed) for n, (_, held, changed) in enumerate(cases)]
+    assert_same_rows(rows_of(contamination(docs, benchmark(spark, items))), expected)
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     found = contamination(documents(spark, [(1, ITEM), (2, None)]), benchmark(spark, []))
