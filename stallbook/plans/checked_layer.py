@@ -1,15 +1,27 @@
-"""Acting on the quality checks: tables without copies and orphans, and a quarantine."""
+"""Acting on the quality checks: tables without copies and orphans, and a quarantine.
+
+The checks shuffle row hashes and keys. Whole rows are shuffled only if they may be copies or
+orphans, and are then compared exactly. All others go straight from the input to the checked tables.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.columns import column
 from stallbook.functions.numbers import amount, total_or_zero
 from stallbook.operators.joins import lookup
-from stallbook.operators.reshape import union_labelled
-from stallbook.operators.salting import hot_keys, repeat_rows
+from stallbook.operators.keys import KEY, key_counts
+from stallbook.operators.reshape import union_all, union_labelled
+from stallbook.operators.salting import hot_join_keys, repeat_rows
+from stallbook.operators.screening import (
+    HASH,
+    build_screens,
+    repeated_hashes,
+    row_hash,
+    screen_rows,
+)
 from stallbook.plans.cleaning import AccountError
 from stallbook.session import map_concurrently, scratch_folder
 from stallbook.sources.files import store
@@ -31,6 +43,7 @@ REFERENCES = {
     "order_payments": (_ORDER,),
     "order_reviews": (_ORDER,),
 }
+PARENTS = {key: parent for references in REFERENCES.values() for key, parent, _ in references}
 AMOUNTS = {"order_items": "price", "order_payments": "payment_value"}
 
 
@@ -46,36 +59,97 @@ def build_checked_layer(spark: SparkSession, source: Source, output: Output = No
     checked, quarantine = warehouse.checked(), warehouse.quarantine()
     given = map_concurrently(spark, market.whole, REFERENCES)
     expected = _totals(_account({name: _with_outcome(rows, KEPT) for name, rows in given.items()}))
-    judged = map_concurrently(
-        spark, lambda name: store(_judge(given, name), scratch_folder(spark)), given
-    )
-
-    is_kept = F.col("_outcome") == KEPT
-    kept = checked.replace_all(
-        {name: rows.where(is_kept).drop("_outcome", "_copies") for name, rows in judged.items()}
+    if any(layer.holds(name) for layer in (checked, quarantine) for name in given):
+        # The input may be the earlier output, which cannot be read while it is replaced.
+        given = _store_all(spark, given)
+    unknown = _store_all(spark, _unknown_keys(given))
+    screens = build_screens({name: _suspect_hashes(given[name], name, unknown) for name in given})
+    sifted = map_concurrently(
+        spark, lambda name: _sift(given[name], name, unknown, screens[name]), given
     )
-    set_aside = quarantine.replace_all({name: _set_aside(rows) for name, rows in judged.items()})
 
-    def is_clean(name: str) -> bool:
-        return _judge(kept, name).where(~is_kept | (F.col("_copies") > 1)).isEmpty()
+    kept = checked.replace_all({name: rows for name, (rows, _) in sifted.items()})
+    set_aside = quarantine.replace_all({name: rows for name, (_, rows) in sifted.items()})
 
     stored = {name: _with_outcome(kept[name], KEPT).unionByName(set_aside[name]) for name in kept}
     account = warehouse.report("checked_layer").replace("account", _account(stored))
-    if _totals(account) != expected or not all(map_concurrently(spark, is_clean, kept).values()):
+    if _totals(account) != expected or not _are_clean(kept):
         raise AccountError("The checked tables and the quarantine do not match the input")
     return account
 
 
-def _judge(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """The distinct rows of a table, with their number of ``_copies`` and first ``_outcome``."""
-    table = tables[name]
-    columns = [column(one) for one in table.columns]
-    rows, outcomes = table.groupBy(*columns).agg(F.count("*").alias("_copies")), []
-    for key, parent, outcome in REFERENCES[name]:
-        known = tables[parent].select(key, F.lit(True).alias(f"_{parent}")).distinct()
-        rows = lookup(rows, known, key, hot=hot_keys(table, key))
-        outcomes.append(F.when(F.col(key).isNotNull() & F.isnull(f"_{parent}"), outcome))
-    return rows.select(*columns, "_copies", F.coalesce(*outcomes, F.lit(KEPT)).alias("_outcome"))
+def _store_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return map_concurrently(spark, lambda name: store(tables[name], scratch_folder(spark)), tables)
+
+
+def _keys(name: str) -> list[str]:
+    return [key for key, _, _ in REFERENCES[name]]
+
+
+def _unknown_keys(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each referring column, the values that some table uses and its parent does not know."""
+
+    def unknown(key: str, parent: str) -> DataFrame:
+        users = {name: tables[name] for name in tables if key in _keys(name)}
+        counts = key_counts({parent: tables[parent], **users}, key)
+        return counts.where(F.col(KEY).isNotNull() & (F.col(parent) == 0)).select(KEY).toDF(key)
+
+    return {key: unknown(key, parent) for key, parent in PARENTS.items()}
+
+
+def _key_hash(key: str, unknown: Mapping[str, DataFrame]) -> Column:
+    # Equal values hash alike only if they have the same type.
+    return F.xxhash64(F.col(key).cast(unknown[key].schema[key].dataType))
+
+
+def _suspect_hashes(table: DataFrame, name: str, unknown: Mapping[str, DataFrame]) -> DataFrame:
+    orphans = (unknown[key].select(_key_hash(key, unknown).alias(HASH)) for key in _keys(name))
+    return union_all([repeated_hashes(table), *orphans])
+
+
+def _sift(
+    table: DataFrame, name: str, unknown: Mapping[str, DataFrame], screen: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table to keep, and the others with their ``outcome``."""
+    key_hashes = (_key_hash(key, unknown) for key in _keys(name))
+    suspects, cleared = screen_rows(table, screen, row_hash(table), *key_hashes)
+    judged = store(_judge(suspects, table, name, unknown), scratch_folder(table.sparkSession))
+    kept = judged.where(F.col("_outcome") == KEPT).drop("_outcome", "_copies")
+    return cleared.union(kept), _set_aside(judged)
+
+
+def _judge(
+    suspects: DataFrame, table: DataFrame, name: str, unknown: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The distinct suspects of a table, with their number of ``_copies`` and first ``_outcome``."""
+    rows, outcomes = _count_copies(suspects), []
+    for key, _, outcome in REFERENCES[name]:
+        marked = unknown[key].withColumn(f"_{outcome}", F.lit(outcome))
+        rows = lookup(rows, marked, key, hot=hot_join_keys(table, marked, key))
+        outcomes.append(F.col(f"_{outcome}"))
+    first = F.coalesce(*outcomes, F.lit(KEPT))
+    return rows.select(*map(column, table.columns), "_copies", first.alias("_outcome"))
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+
+
+def _are_clean(tables: Mapping[str, DataFrame]) -> bool:
+    """Whether the tables hold no copies and no orphans."""
+    repeats = {name: repeated_hashes(table) for name, table in tables.items()}
+    checks = union_all(
+        found.select(F.lit(name).alias("name"))
+        for name, found in (repeats | _unknown_keys(tables)).items()
+    )
+    doubtful = {row.name for row in checks.distinct().collect()}
+
+    def has_no_copies(name: str) -> bool:
+        screen = build_screens({name: repeats[name]})[name]
+        suspects, _ = screen_rows(tables[name], screen, row_hash(tables[name]))
+        return _count_copies(suspects).where("_copies > 1").isEmpty()
+
+    return doubtful.isdisjoint(PARENTS) and all(map(has_no_copies, doubtful))
 
 
 def _set_aside(judged: DataFrame) -> DataFrame:
